@@ -122,7 +122,7 @@ def rolling_consumption_avg(live: DataFrame, window_seconds: int = 3600) -> Data
     both = own.unionByName(ctx)
     micros = F.unix_micros("getdatadatetime")
     w = Window.partitionBy("zone", "_b").orderBy(micros).rangeBetween(-(window_seconds * 1_000_000 - 1), 0)
-    out = both.select("zone", "id", "getdatadatetime", "_context",
+    out = both.select("id", "zone", "getdatadatetime", "_context",
                       F.count(F.lit(1)).over(w).alias("rolling_readings"),
                       F.avg("consumption_total").over(w).alias("rolling_avg"))
     return out.where(~F.col("_context")).drop("_context")
@@ -251,3 +251,49 @@ def rolling_consumption_avg_job(spark: SparkSession, tables_dir: str) -> DataFra
 def zone_pair_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return zone_pair_correlation(read_live(spark, tables_dir))
+
+
+# SQL oracles over the tables as views, for tests (a plain window per zone states the result).
+READING_GAPS_SQL = """
+SELECT zone, prev AS gap_start, getdatadatetime AS gap_end,
+       CAST(floor(epoch_us(getdatadatetime) - epoch_us(prev)) // 1000000 AS BIGINT) AS gap_seconds
+FROM (SELECT zone, getdatadatetime,
+             lag(getdatadatetime) OVER (PARTITION BY zone ORDER BY getdatadatetime, id) AS prev
+      FROM live_readings WHERE zone IS NOT NULL AND getdatadatetime IS NOT NULL)
+WHERE epoch_us(getdatadatetime) - epoch_us(prev) > 900000000
+"""
+
+DAILY_ENERGY_ESTIMATE_SQL = """
+WITH p AS (
+  SELECT zone, getdatadatetime AS t2, consumption_total AS x2,
+         lag(getdatadatetime) OVER w AS t1, lag(consumption_total) OVER w AS x1
+  FROM live_readings
+  WHERE zone IS NOT NULL AND getdatadatetime IS NOT NULL AND consumption_total IS NOT NULL
+  WINDOW w AS (PARTITION BY zone ORDER BY getdatadatetime, id))
+SELECT zone, CAST(t2 AS DATE) AS day, count(*) AS pairs,
+       sum((epoch_us(t2) - epoch_us(t1)) / 3600000000.0) AS covered_hours,
+       sum((x1 + x2) / 2.0 * (epoch_us(t2) - epoch_us(t1)) / 3600000000.0) AS consumption_mwh
+FROM p WHERE t1 IS NOT NULL AND CAST(t1 AS DATE) = CAST(t2 AS DATE) AND epoch_us(t2) - epoch_us(t1) <= 3600000000
+GROUP BY 1, 2
+"""
+
+ROLLING_CONSUMPTION_AVG_SQL = """
+SELECT a.id, a.zone, a.getdatadatetime, count(*) AS rolling_readings, avg(b.consumption_total) AS rolling_avg
+FROM live_readings a JOIN live_readings b
+  ON a.zone = b.zone AND b.getdatadatetime <= a.getdatadatetime
+ AND b.getdatadatetime > a.getdatadatetime - INTERVAL 1 HOUR
+WHERE a.zone IS NOT NULL AND a.getdatadatetime IS NOT NULL
+GROUP BY a.id, a.zone, a.getdatadatetime
+"""
+
+POLLING_SESSIONS_SQL = """
+WITH o AS (
+  SELECT zone, getdatadatetime AS t,
+         CASE WHEN lag(getdatadatetime) OVER w IS NULL
+                OR epoch_us(getdatadatetime) - epoch_us(lag(getdatadatetime) OVER w) > 900000000 THEN 1 ELSE 0 END
+           AS opens
+  FROM live_readings WHERE zone IS NOT NULL AND getdatadatetime IS NOT NULL
+  WINDOW w AS (PARTITION BY zone ORDER BY getdatadatetime, id)),
+s AS (SELECT zone, t, sum(opens) OVER (PARTITION BY zone ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT zone, min(t) AS session_start, max(t) AS session_end, count(*) AS readings FROM s GROUP BY zone, sid
+"""

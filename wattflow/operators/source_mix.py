@@ -145,3 +145,47 @@ def mix_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def carbon_intensity_estimate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return carbon_intensity_estimate(read_live(spark, tables_dir))
+
+
+# SQL oracles over the tables as views, for tests.
+SOURCE_MIX_SQL = (
+    "WITH s AS (SELECT zone, "
+    + ", ".join(f"CAST(coalesce(sum({p}_{s}), 0) AS BIGINT) AS {p}_{s}" for p in ("cons", "prod") for s in S.SOURCES)
+    + " FROM live_readings WHERE zone IS NOT NULL GROUP BY zone), l AS ("
+    + " UNION ALL ".join(
+        f"SELECT zone, '{d}' AS direction, '{s}' AS source, {p}_{s} AS mw FROM s"
+        for d, p in DIRECTIONS.items() for s in S.SOURCES)
+    + ") SELECT zone, direction, source, mw, CASE WHEN sum(mw) OVER (PARTITION BY zone, direction) <> 0 "
+    "THEN mw / sum(mw) OVER (PARTITION BY zone, direction) END AS share FROM l"
+)
+
+CLEAN_ENERGY_SHARE_SQL = (
+    "WITH a AS (SELECT zone, "
+    + " + ".join(f"CAST(coalesce(sum(cons_{s}), 0) AS BIGINT)" for s in S.RENEWABLE_SOURCES)
+    + " AS renewable_mw, CAST(coalesce(sum(cons_nuclear), 0) AS BIGINT) AS nuclear_mw, "
+    "CAST(coalesce(sum(consumption_total), 0) AS BIGINT) AS consumption_mw "
+    "FROM live_readings WHERE zone IS NOT NULL GROUP BY zone) "
+    "SELECT *, CASE WHEN consumption_mw <> 0 THEN renewable_mw / consumption_mw END AS renewable_share, "
+    "CASE WHEN consumption_mw <> 0 THEN (renewable_mw + nuclear_mw) / consumption_mw END AS fossil_free_share FROM a"
+)
+
+SOURCE_SHARE_RANKING_SQL = (
+    "WITH l AS ("
+    + " UNION ALL ".join(
+        f"SELECT zone, CAST(getdatadatetime AS DATE) AS day, '{s}' AS source, cons_{s} AS v FROM live_readings "
+        "WHERE zone IS NOT NULL AND getdatadatetime IS NOT NULL" for s in S.SOURCES)
+    + "), a AS (SELECT zone, day, source, CAST(coalesce(sum(v), 0) AS BIGINT) AS mw FROM l GROUP BY 1, 2, 3) "
+    "SELECT zone, day, source, mw, CAST(row_number() OVER (PARTITION BY zone, day ORDER BY mw DESC, source) "
+    "AS INTEGER) AS rank FROM a"
+)
+
+SOURCE_LONG_FORMAT_SQL = " UNION ALL ".join(
+    f"SELECT id, zone, getdatadatetime, '{d}' AS direction, '{s}' AS source, {p}_{s} AS mw FROM live_readings"
+    for d, p in DIRECTIONS.items() for s in S.SOURCES)
+
+MIX_CUBE_SQL = (
+    "WITH l AS ("
+    + " UNION ALL ".join(f"SELECT zone, '{s}' AS source, cons_{s} AS v FROM live_readings WHERE zone IS NOT NULL"
+                         for s in S.SOURCES)
+    + ") SELECT zone, source, CAST(coalesce(sum(v), 0) AS BIGINT) AS mw FROM l GROUP BY CUBE (zone, source)"
+)

@@ -181,3 +181,12 @@ replayed_messages_job = _job(replayed_messages)
 content_duplicates_job = _job(content_duplicates)
 percentage_check_job = _job(percentage_check)
 keyed_rejects_job = _job(keyed_rejects)
+
+
+# SQL oracle over the topic as a view, for tests.
+TOPIC_PARTITION_SUMMARY_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
+       count(*) FILTER (WHERE value IS NULL) AS null_values, count(key) AS keyed_records
+FROM power_topic GROUP BY 1, 2
+"""

@@ -206,3 +206,111 @@ def net_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def totals_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return totals_consistency(read_live(spark, tables_dir))
+
+
+def consumption_quantiles_approx(live: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per zone: exact count and approximate 50th, 90th and 99th percentile of consumption.
+
+    ``percentile_approx`` keeps a bounded sketch per zone (rank error at most
+    n / accuracy) and merges sketches across tasks, so a hot zone never needs
+    its values in one place.
+    """
+    kept = live.where(F.col("zone").isNotNull() & F.col("consumption_total").isNotNull())
+    agg = kept.groupBy("zone").agg(F.count(F.lit(1)).alias("readings"),
+                                   F.percentile_approx("consumption_total", [0.5, 0.9, 0.99], accuracy).alias("q"))
+    return agg.select("zone", "readings", *[F.col("q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def consumption_quantiles_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return consumption_quantiles_approx(read_live(spark, tables_dir))
+
+
+# SQL oracles: the same results stated in DuckDB SQL over the tables as views, for tests.
+_KEPT = "zone IS NOT NULL AND getdatadatetime IS NOT NULL"
+_COLS = ", ".join(S.FLAT_COLUMNS)
+
+LATEST_ZONE_STATUS_SQL = f"""
+SELECT {_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY zone ORDER BY getdatadatetime DESC, id DESC) AS rn
+  FROM live_readings WHERE {_KEPT}) WHERE rn = 1
+"""
+
+ZONE_TREND_SQL = f"""
+SELECT zone, date_trunc('hour', getdatadatetime) AS bucket_start, count(*) AS readings,
+       avg(consumption_total) AS consumption_avg, avg(production_total) AS production_avg
+FROM live_readings WHERE {_KEPT} GROUP BY 1, 2
+"""
+
+HOURLY_LOAD_PROFILE_SQL = f"""
+SELECT zone, CAST(hour(getdatadatetime) AS INTEGER) AS hour_of_day, count(*) AS readings,
+       avg(consumption_total) AS consumption_avg, avg(production_total) AS production_avg
+FROM live_readings WHERE {_KEPT} GROUP BY 1, 2
+"""
+
+DAILY_ZONE_PROFILE_SQL = f"""
+WITH k AS (SELECT * FROM live_readings WHERE {_KEPT} AND consumption_total IS NOT NULL),
+peak AS (SELECT zone, CAST(getdatadatetime AS DATE) AS day, getdatadatetime AS peak_time,
+           row_number() OVER (PARTITION BY zone, CAST(getdatadatetime AS DATE)
+                              ORDER BY consumption_total DESC, getdatadatetime, id) AS rn FROM k)
+SELECT k.zone, CAST(k.getdatadatetime AS DATE) AS day, count(*) AS readings,
+       min(consumption_total) AS consumption_min, avg(consumption_total) AS consumption_avg,
+       max(consumption_total) AS consumption_max, any_value(peak.peak_time) AS peak_time
+FROM k JOIN peak ON peak.zone = k.zone AND peak.day = CAST(k.getdatadatetime AS DATE) AND peak.rn = 1
+GROUP BY 1, 2
+"""
+
+ZONE_DAY_ROLLUP_SQL = f"""
+SELECT CASE grouping(zone, CAST(getdatadatetime AS DATE)) WHEN 0 THEN 'zone_day' WHEN 1 THEN 'zone' ELSE 'all' END
+         AS level,
+       zone, CAST(getdatadatetime AS DATE) AS day, count(*) AS readings,
+       CAST(coalesce(sum(consumption_total), 0) AS BIGINT) AS consumption_sum
+FROM live_readings WHERE {_KEPT}
+GROUP BY ROLLUP (zone, CAST(getdatadatetime AS DATE))
+"""
+
+HOURLY_MIX_PIVOT_SQL = (
+    "SELECT zone, date_trunc('hour', getdatadatetime) AS hour_start, count(*) AS readings, "
+    + ", ".join(f"avg(cons_{s}) AS cons_{s}_avg" for s in S.SOURCES)
+    + f" FROM live_readings WHERE {_KEPT} GROUP BY 1, 2"
+)
+
+NET_EXPORTER_HOURS_SQL = f"""
+WITH h AS (
+  SELECT zone, date_trunc('hour', getdatadatetime) AS hour,
+         avg(CAST(production_total AS BIGINT) - CAST(consumption_total AS BIGINT)) AS net
+  FROM live_readings
+  WHERE {_KEPT} AND production_total IS NOT NULL AND consumption_total IS NOT NULL GROUP BY 1, 2)
+SELECT zone, CAST(hour AS DATE) AS day, CAST(count(*) AS INTEGER) AS observed_hours,
+       CAST(count(*) FILTER (WHERE net > 0) AS INTEGER) AS exporter_hours
+FROM h GROUP BY 1, 2
+"""
+
+PEAK_READINGS_TOP_K_SQL = """
+SELECT zone, CAST(rn AS INTEGER) AS rank, id, getdatadatetime, consumption_total FROM (
+  SELECT *, row_number() OVER (PARTITION BY zone ORDER BY consumption_total DESC, id) AS rn
+  FROM live_readings WHERE zone IS NOT NULL AND consumption_total IS NOT NULL) WHERE rn <= 10
+"""
+
+NET_BALANCE_SQL = """
+SELECT id, zone, getdatadatetime,
+       CAST(production_total AS BIGINT) - CAST(consumption_total AS BIGINT) AS net_generation_mw,
+       CAST(import_total AS BIGINT) - CAST(export_total AS BIGINT) AS net_import_mw
+FROM live_readings
+"""
+
+TOTALS_CONSISTENCY_SQL = (
+    "SELECT id, zone, consumption_gap, production_gap FROM (SELECT id, zone, "
+    "CAST(consumption_total AS BIGINT) - (" + " + ".join(f"CAST({c} AS BIGINT)" for c in S.CONS_COLUMNS)
+    + ") AS consumption_gap, CAST(production_total AS BIGINT) - ("
+    + " + ".join(f"CAST({c} AS BIGINT)" for c in S.PROD_COLUMNS)
+    + ") AS production_gap FROM live_readings) "
+    "WHERE coalesce(consumption_gap <> 0, false) OR coalesce(production_gap <> 0, false)"
+)
+
+CONSUMPTION_QUANTILES_EXACT_SQL = """
+SELECT zone, count(*) AS readings,
+       quantile_disc(consumption_total, 0.5) AS p50, quantile_disc(consumption_total, 0.9) AS p90,
+       quantile_disc(consumption_total, 0.99) AS p99
+FROM live_readings WHERE zone IS NOT NULL AND consumption_total IS NOT NULL GROUP BY 1
+"""

@@ -159,3 +159,10 @@ def warehouse_subtables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     prefix = f"t{uuid.uuid4().hex[:10]}_"
     names = write_subtables(spark, read_warehouse(spark, tables_dir), base, prefix=prefix)
     return _cast_bigint(spark.table(names["zone_daily_consumption"]))
+
+
+# SQL oracle for a reload from the live table, for tests.
+WAREHOUSE_RELOAD_SQL = (
+    "SELECT lower(id) AS id, CAST(zoneid AS BIGINT) AS zoneid, zone, getdatadatetime, "
+    + ", ".join(f"CAST({c} AS BIGINT) AS {c}" for c in S.COUNT_COLUMNS) + " FROM live_readings"
+)

@@ -35,3 +35,13 @@ def manifest_entries(manifest: DataFrame, with_token: bool = False) -> DataFrame
 def zone_manifest_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return manifest_entries(read_manifest(spark, tables_dir))
+
+
+# SQL oracle over the manifest as a view, for tests.
+ZONE_MANIFEST_SCAN_SQL = """
+SELECT id AS manifest_id,
+       CASE WHEN regexp_full_match(id, '-?[0-9]+') THEN TRY_CAST(id AS INTEGER) END AS zoneid,
+       headers.zone AS zone,
+       coalesce(params."auth-token" <> '', false) AS has_token
+FROM zone_manifest
+"""
