@@ -43,9 +43,13 @@ def flatten_messages(
     ``fill`` turns every NULL int into 0 as the archive and keyed table store
     them; ``legacy`` reproduces the strict zoneid parse that turns quoted ids into 0.
     """
-    m = parsed("value", S.FLAT_MESSAGE_FIELDS)
-    zid = legacy_zoneid("value") if legacy else None
-    flat = topic.select(*keep, *flat_columns(m, fetch_as, zid))
+    # Parse once into a struct column, then take fields from it.  Taking each field from
+    # its own from_json would let the optimizer prune each to a one-field parse: one
+    # JSON parse per output column instead of one per message.
+    extra = [legacy_zoneid("value").alias("_zid")] if legacy else []
+    x = topic.select(*keep, parsed("value", S.FLAT_MESSAGE_FIELDS).alias("_m"), *extra)
+    zid = F.col("_zid") if legacy else None
+    flat = x.select(*keep, *flat_columns(F.col("_m"), fetch_as, zid))
     return fill_counts(flat) if fill else flat
 
 

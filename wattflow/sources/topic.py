@@ -12,16 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from wattflow.schemas import TOPIC_SCHEMA
 
 
-def read_topic(spark: SparkSession, path: str | None = None, fmt: str = "parquet", **options) -> DataFrame:
+def read_topic(spark: SparkSession, path: str | None = None, fmt: str = "parquet", min_partitions: int | None = None,
+               **options) -> DataFrame:
     """Bounded read of every retained record.
 
     For ``fmt="kafka"`` pass e.g. ``subscribe`` and ``kafka.bootstrap.servers``;
     the read starts at the earliest offset and tolerates expired offsets.
+    ``min_partitions`` (default: the cluster's parallelism) plays the role of the
+    Kafka source's ``minPartitions`` for file-backed topics: a topic stored in
+    fewer splits than that is spread out before decoding, since decoding JSON is
+    the expensive step.  Large topics already have more splits and are left as read.
     """
+    wanted = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
     if fmt == "kafka":
-        opts = {"startingOffsets": "earliest", "failOnDataLoss": "false", **options}
+        opts = {"startingOffsets": "earliest", "failOnDataLoss": "false", "minPartitions": str(wanted), **options}
         return spark.read.format("kafka").options(**opts).load()
-    return spark.read.options(**options).schema(TOPIC_SCHEMA).format(fmt).load(path)
+    df = spark.read.options(**options).schema(TOPIC_SCHEMA).format(fmt).load(path)
+    if df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted)
+    return df
 
 
 def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
