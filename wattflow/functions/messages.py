@@ -61,10 +61,22 @@ def message_fields(struct: Column, fields=None) -> list[Column]:
     return out
 
 
+def decoded_once(df: DataFrame, keep, columns: list[Column]) -> DataFrame:
+    """Select ``keep`` and ``columns`` so that each message is decoded exactly once.
+
+    The columns are emitted through a one-row ``inline`` generator.  A later
+    filter on a decoded field (``zone IS NOT NULL``) then stays above the decode;
+    otherwise the optimizer pushes it down to the scan by substituting the
+    ``from_json`` into the filter, which parses the message again per field.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def parse_messages(topic: DataFrame, keep=tuple(S.TOPIC_POSITION), fields=None) -> DataFrame:
     """One row per record: the kept topic columns, then the declared message fields."""
     m = parsed("value", fields)
-    return topic.select(*keep, m.alias("_m")).select(*keep, *message_fields(F.col("_m"), fields))
+    x = topic.select(*keep, m.alias("_m"))
+    return decoded_once(x, keep, message_fields(F.col("_m"), fields))
 
 
 def legacy_zoneid(value="value") -> Column:

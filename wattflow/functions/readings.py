@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattflow import schemas as S
 from wattflow.functions.checks import fetch_time, int_text
-from wattflow.functions.messages import legacy_zoneid, parsed
+from wattflow.functions.messages import decoded_once, legacy_zoneid, parsed
 
 
 def flat_columns(m: Column, fetch_as: str = "text", zoneid: Column | None = None) -> list[Column]:
@@ -49,7 +49,7 @@ def flatten_messages(
     extra = [legacy_zoneid("value").alias("_zid")] if legacy else []
     x = topic.select(*keep, parsed("value", S.FLAT_MESSAGE_FIELDS).alias("_m"), *extra)
     zid = F.col("_zid") if legacy else None
-    flat = x.select(*keep, *flat_columns(F.col("_m"), fetch_as, zid))
+    flat = decoded_once(x, keep, flat_columns(F.col("_m"), fetch_as, zid))
     return fill_counts(flat) if fill else flat
 
 
