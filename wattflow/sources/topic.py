@@ -27,9 +27,18 @@ def read_topic(spark: SparkSession, path: str | None = None, fmt: str = "parquet
     if fmt == "kafka":
         opts = {"startingOffsets": "earliest", "failOnDataLoss": "false", "minPartitions": str(wanted), **options}
         return spark.read.format("kafka").options(**opts).load()
-    df = spark.read.options(**options).schema(TOPIC_SCHEMA).format(fmt).load(path)
+    return spread(spark.read.options(**options).schema(TOPIC_SCHEMA).format(fmt).load(path), wanted)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """A batch of records in at least ``min_partitions`` partitions (default: the cluster's parallelism).
+
+    Decoding JSON dominates the cost, so a batch read in fewer splits than there
+    are cores is spread out first; larger batches are left as read.
+    """
+    wanted = min_partitions if min_partitions is not None else df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < wanted:
-        df = df.repartition(wanted)
+        return df.repartition(wanted)
     return df
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattflow.plans.keyed import create_keyed_table, read_keyed, write_batch
 from wattflow.session import run_dir, use_utc
 from wattflow.sources.stores import read_live
-from wattflow.sources.topic import stream_topic
+from wattflow.sources.topic import spread, stream_topic
 from wattflow.streaming.runner import run_to_end
 
 
@@ -19,11 +19,11 @@ def upsert_stream(topic_stream: DataFrame, root: str, checkpoint: str, bounded:
     rewrites the same partition, and readers resolve ids across partitions.
     """
     def upsert(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        batch = spread(df).persist()
         try:
-            write_batch(df, root, f"b{batch_id:012d}")
+            write_batch(batch, root, f"b{batch_id:012d}")
         finally:
-            df.unpersist()
+            batch.unpersist()
 
     writer = topic_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if processing_time and not bounded:

@@ -12,14 +12,14 @@ from wattflow.functions.validation import validated
 from wattflow.plans.quarantine import QUARANTINE_COLUMNS
 from wattflow.session import run_dir, use_utc
 from wattflow.sources.stores import read_manifest
-from wattflow.sources.topic import _split_file, stream_topic
+from wattflow.sources.topic import _split_file, spread, stream_topic
 from wattflow.streaming.runner import batch_partition, run_to_end
 
 
 def quarantine_stream(topic_stream: DataFrame, manifest: DataFrame, root: str, checkpoint: str):
     """Valid records to ``root/clean`` as archive rows, invalid ones to ``root/quarantine``, per batch."""
     def split(df: DataFrame, batch_id: int) -> None:
-        v = validated(df, manifest).persist()
+        v = validated(spread(df), manifest).persist()
         try:
             v.where(F.col("reason").isNull()).select(*S.FLAT_COLUMNS).write.mode("overwrite").parquet(
                 batch_partition(f"{root}/clean", batch_id))
