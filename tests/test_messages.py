@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.reference_parse import decode, flat_row
+from tests.message_rules import decode, flat_row
 from wattflow import schemas as S
 from wattflow.functions.messages import parse_messages
 from wattflow.plans.archive import archive_rows, unfilled_rows

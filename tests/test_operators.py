@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.reference_parse import decode, flat_row
+from tests.message_rules import decode, flat_row
 from wattflow.operators import flows, imputation, models, topic_stats, zone_stats
 from wattflow.operators.ordered import carry, with_position
 from wattflow.plans import ingest, warehouse
