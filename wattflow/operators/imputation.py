@@ -27,8 +27,7 @@ def interpolate(rows: DataFrame, keys: list[str], ts: str, order: list[str], col
                   for c in columns}
     next_items = {f"_n_{c}": F.when(F.col(c).isNotNull(), F.struct(secs.alias("t"), F.col(c).cast("bigint").alias("v")))
                   for c in columns}
-    x = carry(rows, keys, ts, order, prev_items, "previous")
-    x = carry(x, keys, ts, order, next_items, "next")
+    x = carry(rows, keys, ts, order, prev_items, "previous", following=next_items)
     t = F.unix_seconds(F.col(ts))
     out = []
     for c in columns:

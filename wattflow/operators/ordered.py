@@ -31,46 +31,49 @@ def carry(
     keys: list[str],
     ts: str,
     order: list[str],
-    items: dict[str, Column],
+    items: dict[str, Column] | None = None,
     direction: str = "previous",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    following: dict[str, Column] | None = None,
 ) -> DataFrame:
     """For each row, the closest non-NULL value of each item strictly before or after it.
 
     Rows are ordered by ``ts`` then ``order`` within each ``keys`` group.  Each
     item is a column expression that is NULL where a row should not count, so
     ``F.struct(...)`` carries the neighbouring row and a bare column carries the
-    nearest non-NULL value.  ``direction`` is "previous" or "next".  Adds one
-    column per item name.
+    nearest non-NULL value.  ``items`` look in ``direction`` ("previous" or
+    "next"); ``following`` items always look at later rows, so one call (one
+    shuffle) can serve both directions.  Adds one column per item name.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
-    names = list(items)
-    tmp = {n: f"_item_{i}" for i, n in enumerate(names)}
+    items = dict(items or {})
+    plan = [(n, c, direction == "previous") for n, c in items.items()]
+    plan += [(n, c, False) for n, c in (following or {}).items()]
+    tmp = {n: f"_item_{i}" for i, (n, _, _) in enumerate(plan)}
     x = df.withColumn(_B, bucket_of(F.col(ts), bucket_seconds))
-    x = x.select("*", *[items[n].alias(tmp[n]) for n in names])
+    x = x.select("*", *[c.alias(tmp[n]) for n, c, _ in plan])
 
     ordering = [F.col(ts)] + [F.col(c) for c in order]
-    if direction == "next":
-        ordering = [c.desc() for c in ordering]
-    w = Window.partitionBy(*keys, _B).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-    x = x.select("*", *[F.last(F.col(tmp[n]), ignorenulls=True).over(w).alias(f"_in_{tmp[n]}") for n in names])
+    w_up = Window.partitionBy(*keys, _B).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+    w_down = Window.partitionBy(*keys, _B).orderBy(*[c.desc() for c in ordering]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    x = x.select("*", *[F.last(F.col(tmp[n]), ignorenulls=True).over(w_up if back else w_down).alias(f"_in_{tmp[n]}")
+                        for n, _, back in plan])
 
     rank = F.struct(F.col(ts), *[F.col(c) for c in order])
-    pick = F.max_by if direction == "previous" else F.min_by
-    summary = x.groupBy(*keys, _B).agg(
-        *[pick(F.col(tmp[n]), F.when(F.col(tmp[n]).isNotNull(), rank)).alias(f"_edge_{tmp[n]}") for n in names]
-    )
-    border = Window.partitionBy(*keys).orderBy(F.col(_B) if direction == "previous" else F.col(_B).desc())
-    border = border.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
-        *keys, _B,
-        *[F.last(F.col(f"_edge_{tmp[n]}"), ignorenulls=True).over(border).alias(f"_from_{tmp[n]}") for n in names],
-    )
+    summary = x.groupBy(*keys, _B).agg(*[
+        (F.max_by if back else F.min_by)(F.col(tmp[n]), F.when(F.col(tmp[n]).isNotNull(), rank)).alias(f"_edge_{tmp[n]}")
+        for n, _, back in plan])
+    b_up = Window.partitionBy(*keys).orderBy(F.col(_B)).rowsBetween(Window.unboundedPreceding, -1)
+    b_down = Window.partitionBy(*keys).orderBy(F.col(_B).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, _B, *[
+        F.last(F.col(f"_edge_{tmp[n]}"), ignorenulls=True).over(b_up if back else b_down).alias(f"_from_{tmp[n]}")
+        for n, _, back in plan])
     out = x.join(summary, on=[*keys, _B], how="left")
     return out.select(
         *df.columns,
-        *[F.coalesce(F.col(f"_in_{tmp[n]}"), F.col(f"_from_{tmp[n]}")).alias(n) for n in names],
+        *[F.coalesce(F.col(f"_in_{tmp[n]}"), F.col(f"_from_{tmp[n]}")).alias(n) for n, _, _ in plan],
     )
 
 

@@ -68,8 +68,13 @@ def estimated_share(topic: DataFrame) -> DataFrame:
     return agg.withColumn("estimated_share", F.col("estimated") / F.col("messages"))
 
 
-def distinct_readings_approx(topic: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per zone and fetch day: exact messages and a HyperLogLog++ estimate of distinct ids."""
+def distinct_readings_approx(topic: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Per zone and fetch day: exact messages and a HyperLogLog++ estimate of distinct ids.
+
+    A relative standard deviation of 2% keeps 4,096 registers per group; 5% is
+    then 2.5 standard deviations and 10% five, and small groups are counted
+    almost exactly by the sketch's sparse mode.
+    """
     m = parse_messages(topic, keep=(), fields=["zone", "GetDataDateTime", "id"])
     kept = m.select("zone", F.lower("id").alias("id"), fetch_time(F.col("GetDataDateTime")).alias("ft")).where(
         F.col("zone").isNotNull() & valid_uuid(F.col("id")) & F.col("ft").isNotNull())

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,10 @@ def keyed_rows(topic: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     flat = flatten_messages(topic, keep=("topic", "partition", "offset", "timestamp", "value"),
                             fill=True, fetch_as="timestamp")
+    return _split(flat)
+
+
+def _split(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = valid_uuid(F.col("id"))
     accepted = flat.where(ok).select(
         F.lower("id").alias("id"), *S.FLAT_COLUMNS[1:],
@@ -68,9 +73,15 @@ def write_batch(topic_batch: DataFrame, root: str, part: str) -> tuple[int, int]
     """Upsert one batch of topic records under partition ``part``; return (rows written, rejected)."""
     from wattflow.plans.archive import write_counted
 
-    accepted, rejected = keyed_rows(topic_batch)
-    n_ok = write_counted(resolve(accepted), lambda d: d.write.mode("overwrite").parquet(f"{root}/data/part={part}"))
-    n_bad = write_counted(rejected, lambda d: d.write.mode("overwrite").parquet(f"{root}/rejects/part={part}"))
+    flat = flatten_messages(topic_batch, keep=("topic", "partition", "offset", "timestamp", "value"),
+                            fill=True, fetch_as="timestamp").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted, rejected = _split(flat)
+        n_ok = write_counted(resolve(accepted),
+                             lambda d: d.write.mode("overwrite").parquet(f"{root}/data/part={part}"))
+        n_bad = write_counted(rejected, lambda d: d.write.mode("overwrite").parquet(f"{root}/rejects/part={part}"))
+    finally:
+        flat.unpersist()
     return n_ok, n_bad
 
 
