@@ -30,13 +30,11 @@ def daily_energy_estimate(live: DataFrame, max_gap_seconds: int = 3600) -> DataF
     """Energy (MWh) per zone and day by the trapezoid rule between adjacent readings.
 
     Pairs count when both readings fall on the same UTC day and are at most
-    ``max_gap_seconds`` apart.  Same-day pairs never cross a day, so day
-    buckets hold every pair.
+    ``max_gap_seconds`` apart.
     """
     kept = _timed(live).where(F.col("consumption_total").isNotNull()).select(
         "zone", "id", "getdatadatetime", "consumption_total")
-    pairs = with_previous(kept, ZONE, "getdatadatetime", ["id"], ["getdatadatetime", "consumption_total"],
-                          bucket_seconds=86400)
+    pairs = with_previous(kept, ZONE, "getdatadatetime", ["id"], ["getdatadatetime", "consumption_total"])
     hours = (F.unix_micros("getdatadatetime") - F.unix_micros("prev_getdatadatetime")) / F.lit(3_600_000_000.0)
     valid = (F.col("prev_getdatadatetime").isNotNull()
              & (F.to_date("prev_getdatadatetime") == F.to_date("getdatadatetime"))

@@ -26,17 +26,24 @@ FETCH_SCHEMA = ("manifest_id string, zone string, requested_at timestamp, status
                 "body string, error string, elapsed_ms int")
 
 
+def zone_url(url: str, zone: str | None) -> str:
+    """The request URL of a zone: ``{zone}`` in the template is replaced, else ``?zone=`` is added."""
+    if "{zone}" in url:
+        return url.replace("{zone}", urllib.parse.quote(zone or "", safe=""))
+    return f"{url}?{urllib.parse.urlencode({'zone': zone or ''})}"
+
+
 def http_get(url: str, zone: str, token: str | None, timeout: float = 10.0) -> dict:
-    """GET ``url?zone=...`` with the token header; never raises, reports errors as text."""
+    """GET the zone's URL with the token as ``auth-token`` header; never raises, reports errors as text."""
     started = time.monotonic()
     requested = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
-    query = urllib.parse.urlencode({"zone": zone or ""})
-    req = urllib.request.Request(f"{url}?{query}", headers={"auth-token": token} if token else {})
+    req = urllib.request.Request(zone_url(url, zone), headers={"auth-token": token} if token else {})
     out = {"requested_at": requested, "status": None, "content_type": None, "body": None, "error": None,
            "elapsed_ms": None}
     try:
         with urllib.request.urlopen(req, timeout=timeout) as resp:
-            out.update(status=resp.status, content_type=resp.headers.get("Content-Type"),
+            status = getattr(resp, "status", None)
+            out.update(status=status if status is not None else 200, content_type=resp.headers.get("Content-Type"),
                        body=resp.read().decode("utf-8", errors="replace"))
     except urllib.error.HTTPError as e:
         out.update(status=e.code, content_type=e.headers.get("Content-Type") if e.headers else None,
