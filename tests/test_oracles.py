@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from wattflow.operators import series, source_mix, topic_stats, zone_stats
+from wattflow.operators import models, series, source_mix, topic_stats, zone_stats
 from wattflow.plans import warehouse
 from wattflow.sources import manifest
 
@@ -30,6 +30,12 @@ CASES = [
     (topic_stats.topic_partition_summary_job, topic_stats.TOPIC_PARTITION_SUMMARY_SQL),
     (warehouse.warehouse_reload_job, warehouse.WAREHOUSE_RELOAD_SQL),
     (manifest.zone_manifest_scan_job, manifest.ZONE_MANIFEST_SCAN_SQL),
+    (series.source_ramp_rates_job, series.SOURCE_RAMP_RATES_SQL),
+    (series.zone_pair_correlation_job, series.ZONE_PAIR_CORRELATION_SQL),
+    (models.reading_anomalies_job, models.READING_ANOMALIES_SQL),
+    (warehouse.warehouse_merge_job, warehouse.WAREHOUSE_MERGE_SQL),
+    (warehouse.warehouse_subtables_job, warehouse.WAREHOUSE_SUBTABLES_SQL),
+    (warehouse.keyed_warehouse_drift_job, warehouse.KEYED_WAREHOUSE_DRIFT_SQL),
 ]
 
 

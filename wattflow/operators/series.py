@@ -295,3 +295,28 @@ WITH o AS (
 s AS (SELECT zone, t, sum(opens) OVER (PARTITION BY zone ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM o)
 SELECT zone, min(t) AS session_start, max(t) AS session_end, count(*) AS readings FROM s GROUP BY zone, sid
 """
+
+SOURCE_RAMP_RATES_SQL = (
+    "WITH l AS ("
+    + " UNION ALL ".join(
+        f"SELECT zone, id, getdatadatetime, '{s}' AS source, CAST(cons_{s} AS BIGINT) AS mw FROM live_readings "
+        "WHERE zone IS NOT NULL AND getdatadatetime IS NOT NULL" for s in S.SOURCES)
+    + "), p AS (SELECT zone, source, mw - lag(mw) OVER (PARTITION BY zone, source ORDER BY getdatadatetime, id) "
+    "AS change FROM l WHERE mw IS NOT NULL), a AS (SELECT zone, source, count(change) AS pairs, "
+    "max(change) AS max_ramp_up, min(change) AS max_ramp_down FROM p GROUP BY 1, 2), "
+    "g AS (SELECT DISTINCT zone FROM live_readings WHERE zone IS NOT NULL AND getdatadatetime IS NOT NULL), "
+    "s AS (SELECT unnest(['" + "', '".join(S.SOURCES) + "']) AS source) "
+    "SELECT g.zone, s.source, coalesce(a.pairs, 0) AS pairs, a.max_ramp_up, a.max_ramp_down "
+    "FROM g CROSS JOIN s LEFT JOIN a ON a.zone = g.zone AND a.source = s.source"
+)
+
+ZONE_PAIR_CORRELATION_SQL = """
+WITH h AS (
+  SELECT zone, date_trunc('hour', getdatadatetime) AS hour, avg(consumption_total) AS v
+  FROM live_readings WHERE zone IS NOT NULL AND getdatadatetime IS NOT NULL AND consumption_total IS NOT NULL
+  GROUP BY 1, 2)
+SELECT a.zone AS zone_a, b.zone AS zone_b, count(*) AS common_hours,
+       CASE WHEN min(a.v) = max(a.v) OR min(b.v) = max(b.v) THEN NULL ELSE corr(a.v, b.v) END AS correlation
+FROM h a JOIN h b ON a.hour = b.hour AND a.zone < b.zone
+GROUP BY 1, 2 HAVING count(*) >= 24
+"""

@@ -166,3 +166,33 @@ WAREHOUSE_RELOAD_SQL = (
     "SELECT lower(id) AS id, CAST(zoneid AS BIGINT) AS zoneid, zone, getdatadatetime, "
     + ", ".join(f"CAST({c} AS BIGINT) AS {c}" for c in S.COUNT_COLUMNS) + " FROM live_readings"
 )
+
+WAREHOUSE_MERGE_SQL = (
+    "WITH fresh AS (" + WAREHOUSE_RELOAD_SQL + ") "
+    "SELECT * FROM fresh UNION ALL "
+    "SELECT w.* FROM warehouse_readings w WHERE w.id IS NULL OR w.id NOT IN (SELECT id FROM fresh WHERE id IS NOT NULL)"
+)
+
+WAREHOUSE_SUBTABLES_SQL = (
+    "SELECT zone, CAST(getdatadatetime AS DATE) AS day, count(*) AS readings, "
+    + ", ".join(f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {c}" for c in S.CONS_COLUMNS + ["consumption_total"])
+    + " FROM warehouse_readings WHERE zone IS NOT NULL AND getdatadatetime IS NOT NULL GROUP BY 1, 2"
+)
+
+_VALUE_COLUMNS = S.WAREHOUSE_SCHEMA.names[1:]
+KEYED_WAREHOUSE_DRIFT_SQL = (
+    "WITH k AS (SELECT id, CAST(zoneid AS BIGINT) AS zoneid, zone, getdatadatetime, "
+    + ", ".join(f"CAST({c} AS BIGINT) AS {c}" for c in S.COUNT_COLUMNS)
+    + " FROM live_readings), "
+    "w AS (SELECT id, count(*) AS w_rows, " + ", ".join(f"first({c}) AS {c}" for c in _VALUE_COLUMNS)
+    + " FROM warehouse_readings WHERE id IS NOT NULL GROUP BY id), "
+    "j AS (SELECT coalesce(k.id, w.id) AS id, k.id IS NOT NULL AS in_k, w.w_rows, "
+    "list_sort(list_filter([" + ", ".join(f"CASE WHEN k.{c} IS DISTINCT FROM w.{c} THEN '{c}' END" for c in _VALUE_COLUMNS)
+    + "], lambda x: x IS NOT NULL)) AS diffs FROM k FULL OUTER JOIN w ON k.id = w.id), "
+    "s AS (SELECT id, CASE WHEN w_rows IS NULL THEN 'missing_in_warehouse' WHEN NOT in_k THEN 'missing_in_keyed' "
+    "WHEN w_rows >= 2 THEN 'duplicate_in_warehouse' WHEN len(diffs) > 0 THEN 'different' END AS status, diffs FROM j) "
+    "SELECT id, status, CASE WHEN status = 'different' THEN diffs ELSE []::VARCHAR[] END AS diff_columns "
+    "FROM s WHERE status IS NOT NULL "
+    "UNION ALL SELECT NULL, 'null_id_in_warehouse', []::VARCHAR[] FROM warehouse_readings WHERE id IS NULL "
+    "HAVING count(*) > 0"
+)
