@@ -37,8 +37,11 @@ def merge_into_warehouse(spark: SparkSession, keyed: DataFrame, name: str) -> in
     """
     current = spark.table(name)
     fresh = to_warehouse_rows(keyed)
-    kept = current.join(fresh.select("id"), "id", "left_anti")
-    merged = kept.select(*S.WAREHOUSE_SCHEMA.names).unionByName(fresh.select(*S.WAREHOUSE_SCHEMA.names))
+    # Rows without an id can never match; they bypass the join instead of all hashing to one task.
+    no_id = current.where(F.col("id").isNull())
+    kept = current.where(F.col("id").isNotNull()).join(fresh.select("id"), "id", "left_anti")
+    names = S.WAREHOUSE_SCHEMA.names
+    merged = kept.select(*names).unionByName(no_id.select(*names)).unionByName(fresh.select(*names))
     location = _table_location(spark, name)
     new_location = f"{location.rstrip('/').split('/v-')[0]}/v-{uuid.uuid4().hex}"
     n = write_counted(merged, lambda d: d.write.mode("overwrite").parquet(new_location))

@@ -2,9 +2,10 @@
 
 Each runs in update mode and writes the changed groups of every micro-batch
 to its own batch partition; reading resolves each group to its newest value.
-State is kept per group (zone-hours, zones, or ids), never per record.  No
-watermark drops late records by default; ``allowed_lateness`` bounds the state
-for long-running streams where very late records may be dropped.
+State is kept per group (zone-hours, zones, or ids), never per record; state
+that grows with the data (one row per id) lives in the RocksDB state store.  No watermark drops late records by default; for the
+windowed aggregates ``allowed_lateness`` sets a watermark that lets Spark drop
+finished windows from state on long-running streams.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from wattflow.functions.messages import parse_messages
 from wattflow.functions.readings import flatten_messages
 from wattflow.session import run_dir, use_utc
 from wattflow.sources.topic import stream_topic
-from wattflow.streaming.runner import latest_per_key, run_to_end, write_updates
+from wattflow.streaming.runner import (
+    latest_per_key, restore_state_provider, run_to_end, use_rocksdb_state, write_updates,
+)
 
 
 def _flat_stream(topic_stream: DataFrame, keep=()) -> DataFrame:
@@ -80,29 +83,47 @@ DEDUPE_COLUMNS = S.TOPIC_POSITION + S.FLAT_COLUMNS
 
 
 def first_per_id_updates(topic_stream: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
-    """Per reading id, the record with the smallest (timestamp, partition, offset)."""
+    """Per reading id, the record with the smallest (timestamp, partition, offset).
+
+    State holds one row per id (use the RocksDB state store).  With
+    ``allowed_lateness`` the stream instead keeps the first record to arrive per
+    id and forgets an id once the watermark has passed it by that much, which
+    bounds state for endless streams.
+    """
     r = _flat_stream(topic_stream, keep=("topic", "partition", "offset", "timestamp")).where(valid_uuid(F.col("id")))
     r = r.withColumn("id", F.lower("id"))
-    r = _lateness(r, "timestamp", allowed_lateness)
+    if allowed_lateness:
+        return (r.withWatermark("timestamp", allowed_lateness).dropDuplicatesWithinWatermark(["id"])
+                .select(*DEDUPE_COLUMNS))
     others = [c for c in DEDUPE_COLUMNS if c != "id"]
     agg = r.groupBy("id").agg(F.min_by(F.struct(*others), F.struct("timestamp", "partition", "offset")).alias("r"))
     return agg.select(*[F.col("r").getField(c).alias(c) if c != "id" else F.col("id") for c in DEDUPE_COLUMNS])
 
 
-def run_updates(updates: DataFrame, sink: str, checkpoint: str, keys: list[str]) -> DataFrame:
-    """Run an update-mode aggregate to the end of its input and return the resolved result."""
+def run_updates(updates: DataFrame, sink: str, checkpoint: str, keys: list[str], large_state: bool = False) -> DataFrame:
+    """Run an update-mode aggregate to the end of its input and return the resolved result.
+
+    ``large_state`` (state that grows with the data, such as one row per id)
+    moves state to RocksDB; small per-zone state stays in the default store.
+    """
+    spark = updates.sparkSession
+    previous = use_rocksdb_state(spark) if large_state else None
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_updates(sink))
               .option("checkpointLocation", checkpoint))
-    run_to_end(writer)
+    try:
+        run_to_end(writer)
+    finally:
+        if large_state:
+            restore_state_provider(spark, previous)
     return latest_per_key(updates.sparkSession, sink, keys, updates.schema).select(*updates.columns)
 
 
-def _topic_job(build, keys, name):
+def _topic_job(build, keys, name, large_state=False):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         use_utc(spark)
         base = run_dir(spark, name)
         s = stream_topic(spark, f"{tables_dir.rstrip('/')}/power_topic.parquet")
-        return run_updates(build(s), f"{base}/sink", f"{base}/checkpoint", keys)
+        return run_updates(build(s), f"{base}/sink", f"{base}/checkpoint", keys, large_state)
 
     job.__name__ = f"{name}_job"
     job.__doc__ = build.__doc__
@@ -113,4 +134,4 @@ zone_trend_stream_job = _topic_job(zone_trend_updates, ["zone", "window_start"],
 border_flows_stream_job = _topic_job(border_flow_updates, ["zone", "neighbour", "window_start"], "border_flows_stream")
 zone_message_counts_stream_job = _topic_job(message_count_updates, ["zone"], "zone_message_counts_stream")
 latest_status_stream_job = _topic_job(latest_status_updates, ["zone"], "latest_status_stream")
-stream_dedupe_by_id_job = _topic_job(first_per_id_updates, ["id"], "stream_dedupe_by_id")
+stream_dedupe_by_id_job = _topic_job(first_per_id_updates, ["id"], "stream_dedupe_by_id", large_state=True)

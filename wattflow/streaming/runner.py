@@ -6,6 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> str | None:
+    """Keep streaming state in RocksDB (on local disk, changes checkpointed) unless a provider was chosen.
+
+    The default provider holds every state row in executor memory, which does
+    not survive state that grows with the number of reading ids.  Returns the
+    previous setting so the caller can restore it once its query has started;
+    a query keeps the provider it started with.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    if (previous or DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    return previous
+
+
+def restore_state_provider(spark: SparkSession, previous: str | None) -> None:
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if previous is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, previous)
+
+
 def run_to_end(writer, trigger_once: bool = True):
     """Start a stream writer and, for bounded runs, wait until it has consumed all input."""
     q = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
