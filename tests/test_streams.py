@@ -13,7 +13,7 @@ from wattflow.plans.keyed import backfill, create_keyed_table, read_keyed
 from wattflow.sources.topic import read_topic
 from wattflow.streaming import aggregates
 from wattflow.streaming.live import run_live_stream
-from wattflow.streaming.records import current_alerts, enrichment_stream, silence_stream
+from wattflow.streaming.records import current_alerts, enrichment_stream, raised_alerts, silence_stream
 
 
 def _scratch(spark):
@@ -91,6 +91,9 @@ def test_silence_alerts_equal_batch_gaps(spark, odd):
     s = spark.readStream.schema(S.TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path)
     silence_stream(s, f"{base}/o", f"{base}/c")
     got = current_alerts(spark, f"{base}/o")
+    raised = raised_alerts(spark, f"{base}/o").select("zone", "last_seen", "resumed_at", "silent_seconds")
+    # Every gap that holds at the end was raised by the micro-batch that made its two readings adjacent.
+    assert got.exceptAll(raised.distinct()).count() == 0
     flat = flatten_messages(topic, fetch_as="timestamp").where("zone IS NOT NULL AND getdatadatetime IS NOT NULL")
     w = Window.partitionBy("zone").orderBy("getdatadatetime")
     p = flat.select("zone", "getdatadatetime", F.lag("getdatadatetime").over(w).alias("prev"))

@@ -46,51 +46,66 @@ def enrichment_stream(topic_stream: DataFrame, manifest: DataFrame) -> DataFrame
     return j.select(*S.TOPIC_POSITION, "id", "zone", F.col("zoneid").alias("zoneid_sent"), "manifest_zoneid")
 
 
-def silence_alerts(spark: SparkSession, seen_root: str, zones: DataFrame | None = None,
-                   silence_seconds: int = 1800) -> DataFrame:
-    """Gaps longer than ``silence_seconds`` between adjacent fetch times of each zone seen so far."""
+def silence_alerts(seen: DataFrame, silence_seconds: int = 1800) -> DataFrame:
+    """Gaps longer than ``silence_seconds`` between adjacent fetch times of each zone."""
     from wattflow.operators.series import reading_gaps
 
-    seen = spark.read.parquet(seen_root).select("zone", "id", F.col("getdatadatetime"))
-    if zones is not None:
-        seen = seen.join(zones, "zone", "left_semi")
-    gaps = reading_gaps(seen, silence_seconds)
+    gaps = reading_gaps(seen.select("zone", "id", "getdatadatetime"), silence_seconds)
     return gaps.select("zone", F.col("gap_start").alias("last_seen"), F.col("gap_end").alias("resumed_at"),
                        F.col("gap_seconds").alias("silent_seconds"))
 
 
 def silence_stream(topic_stream: DataFrame, root: str, checkpoint: str, silence_seconds: int = 1800):
-    """Record each batch's kept (zone, fetch time) and refresh the alerts of the zones it touched.
-
-    A late record can split an earlier gap, so a touched zone's alerts are
-    recomputed from everything seen for it; zones the batch did not touch keep
-    their alerts.  The newest alert set per zone is the current one.
+    """Raise silence alerts per micro-batch, reading only the history a batch can affect.
+
+    Each batch stores its kept (zone, fetch time) rows by day and a per-zone,
+    per-day index of first and last times.  A new record can only open or
+    split gaps between its nearest earlier and later readings, which lie on
+    the batch's own days or on the nearest earlier/later day with data; the
+    index finds those days, so a batch reads only them (partition pruning on
+    day).  Alerts raised by a batch are appended to ``root/alerts``; the
+    current set is :func:`current_alerts`, the gaps over everything seen.
     """
     def step(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        kept = flatten_messages(df, keep=S.TOPIC_POSITION, fill=True, fetch_as="timestamp").where(
+        kept = flatten_messages(spread(df), keep=S.TOPIC_POSITION, fill=True, fetch_as="timestamp").where(
             F.col("zone").isNotNull() & F.col("getdatadatetime").isNotNull()).select(
             "zone", F.concat_ws("/", *[F.col(c).cast("string") for c in S.TOPIC_POSITION]).alias("id"),
-            "getdatadatetime")
-        kept.write.mode("overwrite").parquet(batch_partition(f"{root}/seen", batch_id))
-        touched = spark.read.parquet(batch_partition(f"{root}/seen", batch_id)).select("zone").distinct()
-        alerts = silence_alerts(spark, f"{root}/seen", touched, silence_seconds)
-        marks = touched.select("zone", F.lit(batch_id).alias("batch_of_zone"))
-        alerts.unionByName(marks.select("zone", F.lit(None).cast("timestamp").alias("last_seen"),
-                                        F.lit(None).cast("timestamp").alias("resumed_at"),
-                                        F.lit(None).cast("bigint").alias("silent_seconds")),
-                           allowMissingColumns=False).write.mode("overwrite").parquet(
-            batch_partition(f"{root}/alerts", batch_id))
+            "getdatadatetime", F.to_date("getdatadatetime").alias("day"))
+        kept.write.mode("overwrite").partitionBy("day").parquet(batch_partition(f"{root}/seen", batch_id))
+        mine = spark.read.parquet(batch_partition(f"{root}/seen", batch_id))
+        (mine.groupBy("zone", "day").agg(F.min("getdatadatetime").alias("first"), F.max("getdatadatetime").alias("last"))
+         .write.mode("overwrite").parquet(batch_partition(f"{root}/index", batch_id)))
+        days_of_batch = mine.groupBy("zone").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+        index = spark.read.parquet(f"{root}/index").select("zone", "day").distinct()
+        # Days a touched zone needs: its batch days and the nearest earlier and later day with data.
+        near = index.join(days_of_batch, "zone").groupBy("zone", "lo", "hi").agg(
+            F.max(F.when(F.col("day") < F.col("lo"), F.col("day"))).alias("before"),
+            F.min(F.when(F.col("day") > F.col("hi"), F.col("day"))).alias("after"))
+        wanted = index.join(near, "zone").where(
+            (F.col("day") >= F.coalesce("before", "lo")) & (F.col("day") <= F.coalesce("after", "hi"))).select(
+            "zone", "day")
+        # The index is one row per zone and day, so the list of days to read stays small.
+        days = [r[0] for r in wanted.select("day").distinct().collect()]
+        ctx = (spark.read.parquet(f"{root}/seen").where(F.col("day").isin(days))
+               .join(wanted, ["zone", "day"], "left_semi"))
+        gaps = silence_alerts(ctx, silence_seconds)
+        new = mine.select("zone", F.col("getdatadatetime").alias("t")).distinct()
+        raised = gaps.join(new, (gaps.zone == new.zone) & ((gaps.last_seen == new.t) | (gaps.resumed_at == new.t)),
+                           "left_semi")
+        raised.write.mode("overwrite").parquet(batch_partition(f"{root}/alerts", batch_id))
 
     return run_to_end(topic_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint))
 
 
-def current_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts from the newest batch that touched each zone."""
-    a = spark.read.parquet(f"{root}/alerts")
-    newest = a.groupBy("zone").agg(F.max("batch").alias("batch"))
-    return a.join(newest, ["zone", "batch"]).where(F.col("last_seen").isNotNull()).select(
-        "zone", "last_seen", "resumed_at", "silent_seconds")
+def current_alerts(spark: SparkSession, root: str, silence_seconds: int = 1800) -> DataFrame:
+    """The alerts that hold now: gaps over every record the stream has seen."""
+    return silence_alerts(spark.read.parquet(f"{root}/seen"), silence_seconds)
+
+
+def raised_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert raised so far, with the micro-batch that raised it (a later record may have split it)."""
+    return spark.read.parquet(f"{root}/alerts")
 
 
 def poll_stream(answers_stream: DataFrame, manifest: DataFrame, root: str, checkpoint: str, partitions: int = 12):
