@@ -44,3 +44,13 @@ CASES = [
 def test_matches_sql(spark, data_root, job, sql, which):
     d = f"{data_root}/{which}"
     assert_same(job(spark, d), duck(d, sql))
+
+
+def test_fetch_health_counts(spark, data_root):
+    from wattflow.operators import fetch_stats
+
+    for which in ("sf0.01", "odd"):
+        d = f"{data_root}/{which}"
+        got = fetch_stats.fetch_health_report_job(spark, d).select(
+            "zone", "day", "answers", "ok", "http_errors", "no_response")
+        assert_same(got, duck(d, fetch_stats.FETCH_HEALTH_COUNTS_SQL))
