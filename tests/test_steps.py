@@ -116,3 +116,14 @@ def test_daily_refresh_stops_when_the_sweep_fails(spark, odd):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{base}/keyed")
     assert not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def test_archive_sample_is_repeatable_and_sized(spark, sf001):
+    a = archive.archive_sample_job(spark, sf001)
+    b = archive.archive_sample_job(spark, sf001)
+    _same(a, b)
+    n = read_topic(spark, f"{sf001}/power_topic.parquet").count()
+    mean = 0.01 * n
+    assert abs(a.count() - mean) <= 4 * (n * 0.01 * 0.99) ** 0.5 + 1
+    full = archive.archive_rows(read_topic(spark, f"{sf001}/power_topic.parquet"))
+    assert a.exceptAll(full).count() == 0

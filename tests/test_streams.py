@@ -117,3 +117,40 @@ def test_enrichment_repairs_zone_ids(spark, odd):
         expected[z] = min(expected.get(z, int(ident)), int(ident))
     for r in out.select("zone", "manifest_zoneid").distinct().collect():
         assert r["manifest_zoneid"] == expected.get(r["zone"]), r
+
+
+def test_border_counts_and_quarantine_streams_equal_batch(spark, odd):
+    from wattflow.functions.validation import validated
+    from wattflow.operators.flows import border_flows
+    from wattflow.plans.quarantine import QUARANTINE_COLUMNS
+    from wattflow.streaming.records import quarantine_stream
+
+    path, topic = _split_topic(spark, odd)
+    base = _scratch(spark)
+
+    def stream():
+        return spark.readStream.schema(S.TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path)
+
+    flows_s = aggregates.run_updates(aggregates.border_flow_updates(stream()), f"{base}/f", f"{base}/fc",
+                                     ["zone", "neighbour", "window_start"])
+    totals = flows_s.groupBy("zone", "neighbour").agg(F.sum("import_mw").alias("i"), F.sum("export_mw").alias("e"))
+    kept = topic.join(flatten_messages(topic, keep=S.TOPIC_POSITION, fetch_as="timestamp")
+                      .where("getdatadatetime IS NOT NULL").select(*S.TOPIC_POSITION), S.TOPIC_POSITION, "left_semi")
+    want = border_flows(kept).select("zone", "neighbour", F.col("import_mw").alias("i"), F.col("export_mw").alias("e"))
+    _same(totals, want)
+
+    counts = aggregates.run_updates(aggregates.message_count_updates(stream()), f"{base}/m", f"{base}/mc", ["zone"])
+    flat = flatten_messages(topic, fetch_as="timestamp").where("zone IS NOT NULL")
+    want = flat.groupBy("zone").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(valid_uuid("id") & F.col("getdatadatetime").isNotNull(), 1)).alias("valid_readings"))
+    _same(counts, want)
+
+    manifest = spark.read.parquet(f"{odd}/zone_manifest.parquet")
+    quarantine_stream(stream(), manifest, f"{base}/q", f"{base}/qc")
+    quarantine_stream(stream(), manifest, f"{base}/q", f"{base}/qc")
+    v = validated(topic, manifest)
+    _same(spark.read.parquet(f"{base}/q/quarantine").select(*QUARANTINE_COLUMNS),
+          v.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS))
+    _same(spark.read.parquet(f"{base}/q/clean").select(*S.FLAT_COLUMNS),
+          v.where("reason IS NULL").select(*S.FLAT_COLUMNS))

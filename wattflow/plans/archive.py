@@ -65,7 +65,9 @@ def preview(archive: DataFrame, n: int = 20) -> DataFrame:
 def sample_records(topic: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Each record's archive row independently with probability ``fraction``.
 
-    The sample is drawn on the raw records, so only sampled messages are decoded.
+    The sample is drawn on the raw records, so only sampled messages are
+    decoded.  Pass the topic as scanned (not repartitioned) so that the same
+    seed on the same input selects the same rows.
     """
     return archive_rows(topic.sample(withReplacement=False, fraction=fraction, seed=seed))
 
@@ -115,7 +117,8 @@ def archive_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return sample_records(_topic(spark, tables_dir))
+    scanned = read_topic(spark, f"{tables_dir.rstrip('/')}/power_topic.parquet", min_partitions=1)
+    return sample_records(scanned)
 
 
 def archive_by_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
