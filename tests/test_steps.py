@@ -127,3 +127,28 @@ def test_archive_sample_is_repeatable_and_sized(spark, sf001):
     assert abs(a.count() - mean) <= 4 * (n * 0.01 * 0.99) ** 0.5 + 1
     full = archive.archive_rows(read_topic(spark, f"{sf001}/power_topic.parquet"))
     assert a.exceptAll(full).count() == 0
+
+
+def test_stamped_messages_keep_the_body_and_replace_stamps(spark):
+    from wattflow.plans.ingest import classify_answers, stamped_messages
+
+    # Made-up answers: a stamp field already present, an empty object, leading white space,
+    # unknown fields and nulls, and a plain-text body that is refused.
+    bodies = ['{"zone":"DE","id":"old","_note":"h\\u00e9","x":null,"n":1.50}', "{}", ' \n {"zone":"FR"}',
+              "not json"]
+    rows = [(i, "1", 200, b) for i, b in enumerate(bodies)]
+    answers = spark.createDataFrame(rows, "response_id bigint, manifest_id string, status int, body string") \
+        .withColumn("requested_at", F.to_timestamp(F.lit("2025-04-01 10:00:00")))
+    manifest = spark.createDataFrame([("1", ("DE",), ("dummy",))],
+                                     "id string, headers struct<zone: string>, params struct<`auth-token`: string>")
+    c = classify_answers(answers, manifest)
+    assert [r.reason for r in c.orderBy("response_id").collect()] == [None, None, None, "not_json_object"]
+    msgs = {r.response_id: json.loads(r.message) for r in
+            stamped_messages(c.where("reason IS NULL")).collect()}
+    assert msgs[0]["id"] != "old" and len(msgs[0]["id"]) == 36
+    assert msgs[0]["_note"] == "hé" and "x" in msgs[0] and msgs[0]["x"] is None
+    assert msgs[0]["GetDataDateTime"] == "2025-04-01 10:00:00" and msgs[0]["zoneid"] == "1"
+    assert set(msgs[1]) == {"GetDataDateTime", "id", "zoneid"}
+    assert msgs[2]["zone"] == "FR"
+    raw = {r.response_id: r.message for r in stamped_messages(c.where("reason IS NULL")).collect()}
+    assert raw[2].endswith('"zone":"FR"}') and "dummy" not in "".join(raw.values())

@@ -70,8 +70,8 @@ def interconnection_components(topic: DataFrame, max_iterations: int = 100) -> D
             (F.col("offer") < F.col("label")).alias("changed")).checkpoint()
         labels = nxt.select("node", "label")
         if nxt.where("changed").isEmpty():
-            break
-    return labels.select(F.col("node").alias("zone"), F.col("label").alias("component"))
+            return labels.select(F.col("node").alias("zone"), F.col("label").alias("component"))
+    raise RuntimeError(f"labels still changing after {max_iterations} rounds; raise max_iterations")
 
 
 def _origin_shares(key, pdf):
