@@ -38,16 +38,64 @@ def first_key_wins(m: Column) -> Column:
     return F.when(F.size(keys) == F.size(m), m).otherwise(deduped)
 
 
+CORRUPT = "_corrupt_record"
+
+
+def decode(text: Column, schema: T.StructType) -> Column:
+    """A message text decoded into a struct of ``schema``; NULL when the text is not well-formed JSON.
+
+    The parser keeps partial results: a record that breaks off after a value of
+    the wrong type still yields the fields read before the break.  Spark marks
+    every record it could not read cleanly (wrong types included) in the
+    corrupt-record column; only those few are checked for well-formed JSON,
+    and broken ones become NULL as a whole.
+    """
+    flagged = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+    m = F.from_json(text, flagged, {"columnNameOfCorruptRecord": CORRUPT})
+    well_formed = m.getField(CORRUPT).isNull() | F.json_object_keys(text).isNotNull()
+    return F.when(well_formed, m)
+
+
+def with_decoded(df: DataFrame, keep, text: str, schema: T.StructType, out: str = "_m") -> DataFrame:
+    """``df`` with column ``out``: the ``text`` column decoded as :func:`decode` does.
+
+    The raw parse gets its own projection and the well-formedness guard the
+    next one, so the plan holds exactly one ``from_json`` per message.
+    """
+    flagged = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+    raw = F.from_json(F.col(text), flagged, {"columnNameOfCorruptRecord": CORRUPT})
+    x = df.select(*keep, text, raw.alias("_raw"))
+    well_formed = F.col("_raw").getField(CORRUPT).isNull() | F.json_object_keys(F.col(text)).isNotNull()
+    return x.select(*keep, text, F.when(well_formed, F.col("_raw")).alias(out))
+
+
 def parsed(value="value", fields=None) -> Column:
     """The message decoded into a struct of the named declared fields."""
-    return F.from_json(message_text(value), S.message_schema(fields))
+    return decode(message_text(value), S.message_schema(fields))
+
+
+TEXT_FIELDS = {n for n, t in S.MESSAGE_FIELDS if isinstance(t, T.StringType)}
+_RENDERED_FLOAT = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
+_WS = "[ \\t\\n\\r]*"
+
+
+def number_as_sent(field: str, decoded: Column, text: Column) -> Column:
+    """A text field's value, with a JSON number kept exactly as written in the message.
+
+    The parser re-renders a float held by a text field (``1.50`` becomes
+    ``1.5``, ``1e7`` becomes ``1.0E7``); only then is the number's own text
+    taken from the message.
+    """
+    raw = F.regexp_extract(text, f'"{field}"{_WS}:{_WS}(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(decoded.rlike(_RENDERED_FLOAT) & (raw != ""), raw).otherwise(decoded)
 
 
-def message_fields(struct: Column, fields=None) -> list[Column]:
+def message_fields(struct: Column, fields=None, text: Column | None = None) -> list[Column]:
     """Typed message fields taken from a parsed struct, under their message names.
 
-    zoneid becomes an int from a JSON integer or a quoted decimal integer, and
-    maps keep the first value of a repeated key.
+    zoneid becomes an int from a JSON integer or a quoted decimal integer,
+    maps keep the first value of a repeated key, and given the message
+    ``text`` a number held by a text field keeps its written form.
     """
     names = fields if fields is not None else S.MESSAGE_FIELD_NAMES
     out = []
@@ -57,6 +105,8 @@ def message_fields(struct: Column, fields=None) -> list[Column]:
             c = int_text(c)
         elif name.endswith("Breakdown"):
             c = first_key_wins(c)
+        elif name in TEXT_FIELDS and text is not None:
+            c = number_as_sent(name, c, text)
         out.append(c.alias(name))
     return out
 
@@ -74,12 +124,12 @@ def decoded_once(df: DataFrame, keep, columns: list[Column]) -> DataFrame:
 
 def parse_messages(topic: DataFrame, keep=tuple(S.TOPIC_POSITION), fields=None) -> DataFrame:
     """One row per record: the kept topic columns, then the declared message fields."""
-    m = parsed("value", fields)
-    x = topic.select(*keep, m.alias("_m"))
-    return decoded_once(x, keep, message_fields(F.col("_m"), fields))
+    x = topic.select(*keep, message_text("value").alias("_t"))
+    x = with_decoded(x, keep, "_t", S.message_schema(fields))
+    return decoded_once(x, keep, message_fields(F.col("_m"), fields, F.col("_t")))
 
 
 def legacy_zoneid(value="value") -> Column:
     """zoneid parsed strictly as a JSON integer, so that a quoted id is NULL."""
     schema = T.StructType([T.StructField("zoneid", T.IntegerType())])
-    return F.from_json(message_text(value), schema).getField("zoneid")
+    return decode(message_text(value), schema).getField("zoneid")

@@ -7,22 +7,28 @@ from pyspark.sql import functions as F
 
 from wattflow import schemas as S
 from wattflow.functions.checks import fetch_time, int_text
-from wattflow.functions.messages import decoded_once, legacy_zoneid, parsed
+from wattflow.functions.messages import decoded_once, legacy_zoneid, message_text, number_as_sent, with_decoded
 
 
-def flat_columns(m: Column, fetch_as: str = "text", zoneid: Column | None = None) -> list[Column]:
+def flat_columns(m: Column, fetch_as: str = "text", zoneid: Column | None = None,
+                 text: Column | None = None) -> list[Column]:
     """The 28 reading columns of a parsed message struct, missing numbers left NULL.
 
     ``fetch_as`` is "text" for the producer's fetch stamp as sent (archive rows)
     or "timestamp" for it parsed from 'yyyy-MM-dd HH:mm:ss' in UTC (keyed rows).
+    Given the message ``text``, a number held by a text field keeps its written form.
     """
+    def as_sent(name):
+        c = m.getField(name)
+        return number_as_sent(name, c, text) if text is not None else c
+
     cons = m.getField("powerConsumptionBreakdown")
     prod = m.getField("powerProductionBreakdown")
-    stamp = m.getField("GetDataDateTime")
+    stamp = as_sent("GetDataDateTime")
     cols = [
-        m.getField("id").alias("id"),
+        as_sent("id").alias("id"),
         (zoneid if zoneid is not None else int_text(m.getField("zoneid"))).alias("zoneid"),
-        m.getField("zone").alias("zone"),
+        as_sent("zone").alias("zone"),
         (fetch_time(stamp) if fetch_as == "timestamp" else stamp).alias("getdatadatetime"),
     ]
     cols += [cons.getItem(s).alias(f"cons_{s}") for s in S.SOURCES]
@@ -47,9 +53,10 @@ def flatten_messages(
     # its own from_json would let the optimizer prune each to a one-field parse: one
     # JSON parse per output column instead of one per message.
     extra = [legacy_zoneid("value").alias("_zid")] if legacy else []
-    x = topic.select(*keep, parsed("value", S.FLAT_MESSAGE_FIELDS).alias("_m"), *extra)
+    x = topic.select(*keep, message_text("value").alias("_t"), *extra)
+    x = with_decoded(x, list(keep) + (["_zid"] if legacy else []), "_t", S.message_schema(S.FLAT_MESSAGE_FIELDS))
     zid = F.col("_zid") if legacy else None
-    flat = decoded_once(x, keep, flat_columns(F.col("_m"), fetch_as, zid))
+    flat = decoded_once(x, keep, flat_columns(F.col("_m"), fetch_as, zid, F.col("_t")))
     return fill_counts(flat) if fill else flat
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from wattflow import schemas as S
 from wattflow.functions.checks import fetch_time, valid_uuid
-from wattflow.functions.messages import message_text
+from wattflow.functions.messages import message_text, with_decoded
 from wattflow.functions.readings import fill_counts, flat_columns
 
 REASONS = ["not_json", "error_body", "bad_id", "bad_zone", "bad_fetch_time", "bad_breakdown", "bad_total"]
@@ -44,7 +44,7 @@ def validated(topic: DataFrame, manifest: DataFrame, keep=("topic", "partition",
              .where(F.col("_mzone").isNotNull()).distinct())
     text = message_text("value")
     x = topic.select(*keep, text.alias("_text"))
-    x = x.withColumn("_m", F.from_json("_text", _typed_schema()))
+    x = with_decoded(x, list(keep), "_text", _typed_schema())
     m = F.col("_m")
     any_field = F.lit(False)
     for f in S.FLAT_MESSAGE_FIELDS + ["error"]:
