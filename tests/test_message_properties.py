@@ -46,8 +46,14 @@ def message(draw):
         else:
             parts.append(f"{json.dumps(name)}:{_text(draw(scalar))}")
     text = "{" + ",".join(parts) + "}"
-    cut = draw(st.sampled_from([None, None, None, "cut", "array", "null"]))
-    if cut == "cut":
+    cut = draw(st.sampled_from([None, None, None, "cut", "array", "null", "trail", "space"]))
+    if cut == "trail":
+        # Trailing text after the object.  A second complete JSON value ending in "}" is the one
+        # form the decoder does not detect (the parser stops after the first value).
+        text = text + draw(st.sampled_from([" x", ",", " [1]", " 5"]))
+    elif cut == "space":
+        text = " \n" + text + " \t "
+    elif cut == "cut":
         text = text[: max(1, len(text) // 2)]
     elif cut == "array":
         text = f"[{text}]"

@@ -52,8 +52,7 @@ def decode(text: Column, schema: T.StructType) -> Column:
     """
     flagged = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     m = F.from_json(text, flagged, {"columnNameOfCorruptRecord": CORRUPT})
-    well_formed = m.getField(CORRUPT).isNull() | F.json_object_keys(text).isNotNull()
-    return F.when(well_formed, m)
+    return F.when(_well_formed(text, m), m)
 
 
 def with_decoded(df: DataFrame, keep, text: str, schema: T.StructType, out: str = "_m") -> DataFrame:
@@ -65,8 +64,18 @@ def with_decoded(df: DataFrame, keep, text: str, schema: T.StructType, out: str
     flagged = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     raw = F.from_json(F.col(text), flagged, {"columnNameOfCorruptRecord": CORRUPT})
     x = df.select(*keep, text, raw.alias("_raw"))
-    well_formed = F.col("_raw").getField(CORRUPT).isNull() | F.json_object_keys(F.col(text)).isNotNull()
-    return x.select(*keep, text, F.when(well_formed, F.col("_raw")).alias(out))
+    return x.select(*keep, text, F.when(_well_formed(F.col(text), F.col("_raw")), F.col("_raw")).alias(out))
+
+
+def _well_formed(text: Column, raw: Column) -> Column:
+    """Whether a parsed object's text is a whole JSON object.
+
+    It must end with ``}`` (the parser stops after the first value and ignores
+    trailing text), and a record the parser flagged must pass a structural
+    read of its top-level keys.
+    """
+    ends = F.rtrim(text, F.lit(" \t\n\r")).endswith("}")
+    return ends & (raw.getField(CORRUPT).isNull() | F.json_object_keys(text).isNotNull())
 
 
 def parsed(value="value", fields=None) -> Column:
