@@ -11,8 +11,8 @@ Checks, first failing wins:
 7. ``bad_total``: a total is present and not null, yet not a 32-bit JSON integer.
 
 One typed parse feeds every check and the flat row.  The costlier checks (the
-object test, the error key, the total's raw text) run only for the few records
-whose typed fields leave the answer open.
+error key, the total's raw text) run only for the few records whose typed
+fields leave the answer open.
 """
 
 from __future__ import annotations
@@ -46,11 +46,8 @@ def validated(topic: DataFrame, manifest: DataFrame, keep=("topic", "partition",
     x = topic.select(*keep, text.alias("_text"))
     x = with_decoded(x, list(keep), "_text", _typed_schema())
     m = F.col("_m")
-    any_field = F.lit(False)
-    for f in S.FLAT_MESSAGE_FIELDS + ["error"]:
-        any_field = any_field | m.getField(f).isNotNull()
-    is_object = F.when(F.col("_text").isNull(), False).when(any_field, True).otherwise(
-        F.json_object_keys("_text").isNotNull())
+    # The decoded struct is NULL unless the text is a whole JSON object.
+    is_object = m.isNotNull()
     has_error = (F.when(m.getField("error").isNotNull(), True)
                  .when(~(F.instr("_text", "error") > 0) & ~(F.instr("_text", "\\u") > 0), False)
                  .otherwise(F.coalesce(F.array_contains(F.json_object_keys("_text"), "error"), F.lit(False))))

@@ -33,11 +33,14 @@ def classify_answers(answers: DataFrame, manifest: DataFrame) -> DataFrame:
     known = (manifest.where(F.col("headers").getField("zone").isNotNull())
              .select(F.col("id").alias("manifest_id")).distinct().withColumn("_known", F.lit(True)))
     a = answers.join(F.broadcast(known), "manifest_id", "left")
+    # json_object_keys reads the top level of an object (NULL otherwise) but stops after it,
+    # so text after the closing brace is caught separately.
     keys = F.json_object_keys(F.col("body"))
+    whole = F.rtrim(F.col("body"), F.lit(" \t\n\r")).endswith("}")
     reason = (F.when(F.col("_known").isNull(), "unknown_zone")
               .when(F.col("status").isNull(), "no_response")
               .when((F.col("status") < 200) | (F.col("status") > 299), "http_status")
-              .when(keys.isNull(), "not_json_object"))
+              .when(keys.isNull() | ~whole, "not_json_object"))
     return a.select(*answers.columns, reason.alias("reason"), keys.alias("_keys"))
 
 
