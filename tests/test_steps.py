@@ -152,3 +152,16 @@ def test_stamped_messages_keep_the_body_and_replace_stamps(spark):
     assert msgs[2]["zone"] == "FR"
     raw = {r.response_id: r.message for r in stamped_messages(c.where("reason IS NULL")).collect()}
     assert raw[2].endswith('"zone":"FR"}') and "dummy" not in "".join(raw.values())
+
+
+def test_quarantine_split_covers_every_record_once(spark, odd):
+    from wattflow.functions.validation import validated
+    from wattflow.plans.quarantine import record_reasons, split_records
+
+    topic = read_topic(spark, f"{odd}/power_topic.parquet")
+    manifest = spark.read.parquet(f"{odd}/zone_manifest.parquet")
+    base = _scratch(spark)
+    counts = {r.reason: r.records for r in split_records(topic, manifest, f"{base}/c", f"{base}/q").collect()}
+    assert sum(counts.values()) == topic.count()
+    got = record_reasons(spark, f"{base}/c", f"{base}/q")
+    _same(got, validated(topic, manifest).select(*S.TOPIC_POSITION, "reason"))

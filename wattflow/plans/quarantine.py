@@ -15,10 +15,15 @@ QUARANTINE_COLUMNS = ["topic", "partition", "offset", "reason", "value"]
 
 def split_records(topic: DataFrame, manifest: DataFrame, clean_path: str, quarantine_path: str,
                   mode: str = "overwrite") -> DataFrame:
-    """Write valid records as archive rows and invalid ones with their reason; return counts per reason."""
+    """Write valid records as archive rows and invalid ones with their reason; return counts per reason.
+
+    Both tables keep each record's topic position, so every record can be
+    traced to exactly one of them.
+    """
     v = validated(topic, manifest).persist()
     try:
-        v.where(F.col("reason").isNull()).select(*S.FLAT_COLUMNS).write.mode(mode).parquet(clean_path)
+        v.where(F.col("reason").isNull()).select(*S.TOPIC_POSITION, *S.FLAT_COLUMNS).write.mode(mode).parquet(
+            clean_path)
         v.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(mode).parquet(quarantine_path)
         counts = reason_counts(v).collect()
     finally:
@@ -26,10 +31,17 @@ def split_records(topic: DataFrame, manifest: DataFrame, clean_path: str, quaran
     return topic.sparkSession.createDataFrame(counts, "reason string, records bigint")
 
 
+def record_reasons(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Every record's topic position with its reason (NULL when valid), read back from both tables."""
+    clean = spark.read.parquet(clean_path).select(*S.TOPIC_POSITION, F.lit(None).cast("string").alias("reason"))
+    bad = spark.read.parquet(quarantine_path).select(*S.TOPIC_POSITION, "reason")
+    return clean.unionByName(bad)
+
+
 def message_validation_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the given topic; write clean and quarantine tables; return every record's reason."""
     use_utc(spark)
     base = run_dir(spark, "validation")
     topic, manifest = read_topic_table(spark, tables_dir), read_manifest(spark, tables_dir)
     split_records(topic, manifest, f"{base}/clean", f"{base}/quarantine")
-    return validated(topic, manifest).select("topic", "partition", "offset", "reason")
+    return record_reasons(spark, f"{base}/clean", f"{base}/quarantine")
