@@ -1,6 +1,9 @@
 """Command line: run one job over a folder of tables.
 
-    spark-submit --py-files wattflow.zip -m wattflow <job> <tables_dir> [--output PATH] [--show N]
+    python -m wattflow <job> <tables_dir> [--output PATH] [--show N]
+
+The Spark session takes its settings from the environment (spark-defaults,
+``PYSPARK_SUBMIT_ARGS``), as any PySpark program does.
 
 ``<job>`` is a job name such as ``zone_history_summary`` or ``archive_refresh``
 (``--list`` prints them).  With ``--output`` the result is written as Parquet,
