@@ -129,10 +129,11 @@ def content_duplicates(topic: DataFrame) -> DataFrame:
     m = parse_messages(topic, keep=(), fields=["zone", "datetime", "id", *maps])
     kept = m.where(F.col("id").isNotNull() & (F.col("id") != "") & F.col("zone").isNotNull()
                    & F.col("datetime").isNotNull())
-    content = kept.select("zone", "datetime", *[_as_set(F.col(c)).alias(c) for c in maps], "id").distinct()
-    groups = content.groupBy("zone", "datetime", *maps).agg(
-        F.count(F.lit(1)).alias("n_ids"), F.array_sort(F.collect_list("id")).alias("ids"))
-    return groups.where(F.col("n_ids") >= 2).select("zone", "datetime", "n_ids", "ids")
+    content = kept.select("zone", "datetime", *[_as_set(F.col(c)).alias(c) for c in maps], "id")
+    # One shuffle: collect_set merges map-side, so repeated ids are dropped before it.
+    groups = content.groupBy("zone", "datetime", *maps).agg(F.array_sort(F.collect_set("id")).alias("ids"))
+    return groups.where(F.size("ids") >= 2).select(
+        "zone", "datetime", F.size("ids").cast("bigint").alias("n_ids"), "ids")
 
 
 def percentage_check(topic: DataFrame) -> DataFrame:
