@@ -243,3 +243,27 @@ def test_warehouse_reload_replaces_rows(spark, odd):
     n1 = warehouse.merge_into_warehouse(spark, live, name)
     n2 = warehouse.merge_into_warehouse(spark, live, name)
     assert n1 == n2 == live.count()
+
+
+def test_clusters_cover_every_zone_once(spark, sf001):
+    live = spark.read.parquet(f"{sf001}/live_readings.parquet")
+    out = models.zone_profile_clusters(live, k=4).collect()
+    zones = {r[0] for r in live.where("zone IS NOT NULL AND getdatadatetime IS NOT NULL").select("zone").distinct().collect()}
+    assert {r.zone for r in out} == zones and len(out) == len(zones)
+    assert {r.cluster for r in out} <= {0, 1, 2, 3}
+    assert all(0 <= r.peak_hour <= 23 and r.distance >= 0 for r in out)
+    again = {r.zone: r.cluster for r in models.zone_profile_clusters(live, k=4).collect()}
+    assert again == {r.zone: r.cluster for r in out}
+
+
+def test_carbon_intensity_stays_within_the_factors(spark, sf001):
+    from wattflow.operators.source_mix import EMISSION_FACTORS, carbon_intensity_estimate
+
+    live = spark.read.parquet(f"{sf001}/live_readings.parquet")
+    lo, hi = min(EMISSION_FACTORS.values()), max(EMISSION_FACTORS.values())
+    rows = carbon_intensity_estimate(live).collect()
+    assert rows
+    for r in rows:
+        if r.carbon_intensity_g_per_kwh is not None:
+            assert lo - 1e-9 <= r.carbon_intensity_g_per_kwh <= hi + 1e-9
+            assert 0 <= r.fossil_share <= 1 + 1e-9
