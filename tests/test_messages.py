@@ -1,7 +1,6 @@
 """Message decoding and flattening, checked row by row against a plain-Python statement of the rules."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.message_rules import decode, flat_row
 from wattflow import schemas as S
