@@ -154,3 +154,19 @@ def test_border_counts_and_quarantine_streams_equal_batch(spark, odd):
           v.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS))
     _same(spark.read.parquet(f"{base}/q/clean").select(*S.FLAT_COLUMNS),
           v.where("reason IS NULL").select(*S.FLAT_COLUMNS))
+
+
+def test_new_checkpoints_never_overwrite_earlier_batches(spark, odd):
+    import pytest
+
+    path, topic = _split_topic(spark, odd)
+    base = _scratch(spark)
+    first = run_live_stream(spark, path, f"{base}/k", f"{base}/c1", max_files_per_trigger=1)
+    again = run_live_stream(spark, path, f"{base}/k", f"{base}/c2", max_files_per_trigger=1)
+    _same(first, again)
+    parts = {p.name for p in __import__("pathlib").Path(f"{base}/k/data").iterdir() if p.name.startswith("part=")}
+    assert len([p for p in parts if "-b" in p]) == 6
+    s = spark.readStream.schema(S.TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path)
+    aggregates.run_updates(aggregates.message_count_updates(s), f"{base}/m", f"{base}/mc1", ["zone"])
+    with pytest.raises(ValueError):
+        aggregates.run_updates(aggregates.message_count_updates(s), f"{base}/m", f"{base}/mc2", ["zone"])

@@ -3,9 +3,11 @@
 Parquet cannot update rows in place, so the table is log-structured: every
 write adds its own partition (a micro-batch, a backfill run, or the initial
 load) holding at most one row per id, and readers resolve each id to its
-winning row in one aggregation.  Re-running a micro-batch overwrites only its
-own partition, which makes streaming replays harmless.  ``compact`` folds all
-partitions into one when the log grows long.
+winning row in one aggregation.  Micro-batch partitions are named after the
+stream's checkpoint and batch number: re-running a batch overwrites only its
+own partition, which makes replays harmless, and a stream on another
+checkpoint never touches them.  ``compact`` folds all partitions into one
+when the log grows long.
 
 Within the stream the winner for an id is the record with the greatest
 (timestamp, partition, offset); any streamed record beats a row that was in

@@ -20,7 +20,8 @@ from wattflow.functions.readings import flatten_messages
 from wattflow.session import run_dir, use_utc
 from wattflow.sources.topic import stream_topic
 from wattflow.streaming.runner import (
-    latest_per_key, restore_state_provider, run_to_end, use_rocksdb_state, write_updates,
+    latest_per_key, require_matching_checkpoint, restore_state_provider, run_to_end, use_rocksdb_state,
+    write_updates,
 )
 
 
@@ -107,6 +108,7 @@ def run_updates(updates: DataFrame, sink: str, checkpoint: str, keys: list[str],
     moves state to RocksDB; small per-zone state stays in the default store.
     """
     spark = updates.sparkSession
+    require_matching_checkpoint(spark, checkpoint, sink)
     previous = use_rocksdb_state(spark) if large_state else None
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_updates(sink))
               .option("checkpointLocation", checkpoint))

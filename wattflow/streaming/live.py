@@ -8,7 +8,7 @@ from wattflow.plans.keyed import create_keyed_table, read_keyed, write_batch
 from wattflow.session import run_dir, use_utc
 from wattflow.sources.stores import read_live
 from wattflow.sources.topic import spread, stream_topic
-from wattflow.streaming.runner import run_to_end
+from wattflow.streaming.runner import checkpoint_tag, run_to_end
 
 
 def upsert_stream(topic_stream: DataFrame, root: str, checkpoint: str, bounded: bool = True,
@@ -18,10 +18,14 @@ def upsert_stream(topic_stream: DataFrame, root: str, checkpoint: str, bounded:
     Each batch lands in partition ``b<batch id>``: a batch replayed after a stop
     rewrites the same partition, and readers resolve ids across partitions.
     """
+    # Partitions carry the checkpoint's tag: a restart rewrites its own batches, while a
+    # stream on a new checkpoint (whose batch numbers start again at 0) cannot collide.
+    tag = checkpoint_tag(checkpoint)
+
     def upsert(df: DataFrame, batch_id: int) -> None:
         batch = spread(df).persist()
         try:
-            write_batch(batch, root, f"b{batch_id:012d}")
+            write_batch(batch, root, f"s{tag}-b{batch_id:012d}")
         finally:
             batch.unpersist()
 

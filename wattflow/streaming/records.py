@@ -13,7 +13,7 @@ from wattflow.plans.quarantine import QUARANTINE_COLUMNS
 from wattflow.session import run_dir, use_utc
 from wattflow.sources.stores import read_manifest
 from wattflow.sources.topic import _split_file, spread, stream_topic
-from wattflow.streaming.runner import batch_partition, run_to_end
+from wattflow.streaming.runner import batch_partition, require_matching_checkpoint, run_to_end
 
 
 def quarantine_stream(topic_stream: DataFrame, manifest: DataFrame, root: str, checkpoint: str):
@@ -28,6 +28,7 @@ def quarantine_stream(topic_stream: DataFrame, manifest: DataFrame, root: str, c
         finally:
             v.unpersist()
 
+    require_matching_checkpoint(topic_stream.sparkSession, checkpoint, f"{root}/clean", f"{root}/quarantine")
     return run_to_end(topic_stream.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint))
 
 
@@ -95,6 +96,7 @@ def silence_stream(topic_stream: DataFrame, root: str, checkpoint: str, silence_
                            "left_semi")
         raised.write.mode("overwrite").parquet(batch_partition(f"{root}/alerts", batch_id))
 
+    require_matching_checkpoint(topic_stream.sparkSession, checkpoint, f"{root}/seen")
     return run_to_end(topic_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint))
 
 
@@ -127,6 +129,7 @@ def poll_stream(answers_stream: DataFrame, manifest: DataFrame, root: str, check
         finally:
             df.unpersist()
 
+    require_matching_checkpoint(answers_stream.sparkSession, checkpoint, f"{root}/topic")
     return run_to_end(answers_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint))
 
 

@@ -34,6 +34,32 @@ def restore_state_provider(spark: SparkSession, previous: str | None) -> None:
         spark.conf.set(key, previous)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def require_matching_checkpoint(spark: SparkSession, checkpoint: str, *outputs: str) -> None:
+    """Refuse to start a new checkpoint against outputs an earlier checkpoint wrote.
+
+    Outputs are partitioned by micro-batch number, and numbers restart with a
+    new checkpoint, so the new stream would overwrite the old one's batches.
+    """
+    if _exists(spark, f"{checkpoint}/offsets"):
+        return
+    for out in outputs:
+        if _exists(spark, out):
+            raise ValueError(f"{out} holds output of another checkpoint; use that checkpoint or a new output folder")
+
+
+def checkpoint_tag(checkpoint: str) -> str:
+    """A short stable name for a checkpoint location, used to keep its output partitions apart."""
+    import hashlib
+
+    return hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:10]
+
+
 def run_to_end(writer, trigger_once: bool = True):
     """Start a stream writer and, for bounded runs, wait until it has consumed all input."""
     q = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
