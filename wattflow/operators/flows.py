@@ -75,49 +75,47 @@ def interconnection_components(topic: DataFrame, max_iterations: int = 100) -> D
 
 
 def _origin_shares(key, pdf):
-    """applyInPandas body for one upstream hour: solve the import-mixing equations."""
+    """One upstream hour's rows in, its origin shares out: solve the import-mixing equations.
+
+    Unknowns are the shares of the zones reporting this hour; for zone z with
+    supply D = P + sum(I): D s(z) - sum_j I_zj s(j) = P e_z + sum_j I_zj e_j for
+    neighbours j without a report.  One SVD gives the least-squares solution
+    and the null space; a zone's shares are unique when the null space has no
+    component on it.
+    """
     import numpy as np
     import pandas as pd
 
-    datetime = key[0]
-    zones = list(pdf["zone"])
-    idx = {z: i for i, z in enumerate(zones)}
+    zones = pdf["zone"].tolist()
     n = len(zones)
-    origins = list(zones)
-    for keys in pdf["keys"]:
-        for k in keys:
-            if k not in idx and k not in origins:
-                origins.append(k)
+    idx = {z: i for i, z in enumerate(zones)}
+    keys = [list(k) for k in pdf["keys"]]
+    vals = [np.asarray(v, dtype="float64") for v in pdf["vals"]]
+    outside = sorted({k for ks in keys for k in ks if k not in idx})
+    origins = zones + outside
     col = {k: i for i, k in enumerate(origins)}
-    a = np.zeros((n, n))
+    production = pdf["production"].to_numpy(dtype="float64")
+    supply = production + np.array([v.sum() for v in vals])
+    a = np.diag(supply)
     b = np.zeros((n, len(origins)))
-    denom = np.zeros(n)
-    for i, row in enumerate(pdf.itertuples(index=False)):
-        p = float(row.production)
-        d = p + float(np.sum(row.vals)) if len(row.vals) else p
-        denom[i] = d
-        a[i, i] += d
-        b[i, col[row.zone]] += p
-        for k, v in zip(row.keys, row.vals):
+    b[np.arange(n), np.arange(n)] = production
+    for i, (ks, vs) in enumerate(zip(keys, vals)):
+        for k, v in zip(ks, vs):
             if k in idx:
-                a[i, idx[k]] -= float(v)
+                a[i, idx[k]] -= v
             else:
-                b[i, col[k]] += float(v)
-    solution, *_ = np.linalg.lstsq(a, b, rcond=None)
-    _, sv, vt = np.linalg.svd(a)
-    tol = max(a.shape) * np.finfo(float).eps * (sv[0] if len(sv) and sv[0] > 0 else 1.0) * 1e3
-    null_rows = vt[sv <= tol] if len(sv) else np.zeros((0, n))
-    unique = np.all(np.abs(null_rows) <= 1e-9, axis=0) if len(null_rows) else np.ones(n, dtype=bool)
-    # Keep zones whose shares are determined (no null-space component) and whose supply is positive.
-    out = []
-    for i, z in enumerate(zones):
-        if denom[i] == 0 or not unique[i]:
-            continue
-        for j, k in enumerate(origins):
-            s = solution[i, j]
-            if s > 1e-9:
-                out.append((z, datetime, k, float(s)))
-    return pd.DataFrame(out, columns=["zone", "datetime", "origin_zone", "share"])
+                b[i, col[k]] += v
+    u, sv, vt = np.linalg.svd(a)
+    tol = max(a.shape) * np.finfo(float).eps * (sv[0] if sv.size and sv[0] > 0 else 1.0) * 1e3
+    keep = sv > tol
+    solution = vt[keep].T @ ((u[:, keep].T @ b) / sv[keep][:, None])
+    null_rows = vt[~keep]
+    unique = np.all(np.abs(null_rows) <= 1e-9, axis=0) if null_rows.size else np.ones(n, dtype=bool)
+    rows_ok = unique & (supply != 0)
+    zi, oj = np.nonzero((solution > 1e-9) & rows_ok[:, None])
+    return pd.DataFrame({"zone": [zones[i] for i in zi], "datetime": key[0],
+                         "origin_zone": [origins[j] for j in oj], "share": solution[zi, oj]},
+                        columns=["zone", "datetime", "origin_zone", "share"])
 
 
 def import_origin_tracing(topic: DataFrame) -> DataFrame:
@@ -126,7 +124,7 @@ def import_origin_tracing(topic: DataFrame) -> DataFrame:
     Supply is local production plus imports; an importing neighbour passes on
     its own mix, so the shares solve a small linear system per hour.  Each hour
     holds at most one record per zone, so the per-hour group stays bounded by
-    the number of zones.
+    the number of zones, and hours are solved one at a time inside each task.
     """
     ship_package(topic.sparkSession)
     m = parse_messages(topic, keep=(), fields=["zone", "datetime", "GetDataDateTime", "id",
@@ -142,7 +140,28 @@ def import_origin_tracing(topic: DataFrame) -> DataFrame:
                          F.map_keys(imports).alias("keys"),
                          F.transform(F.map_values(imports), lambda v: v.cast("double")).alias("vals"))
     schema = "zone string, datetime string, origin_zone string, share double"
-    return rows.groupBy("datetime").applyInPandas(_origin_shares, schema)
+    # Each task gets whole hours in hour order and solves them one after another, holding
+    # back only the hour that continues into the next Arrow batch.
+    ordered = rows.repartition("datetime").sortWithinPartitions("datetime")
+    return ordered.mapInPandas(_solve_hours, schema)
+
+
+def _solve_hours(batches):
+    """mapInPandas body: rows sorted by hour in, origin shares of each complete hour out."""
+    import pandas as pd
+
+    pending = None
+    for pdf in batches:
+        if pending is not None:
+            pdf = pd.concat([pending, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = pdf["datetime"].iloc[-1]
+        done, pending = pdf[pdf["datetime"] != last], pdf[pdf["datetime"] == last]
+        for hour, group in done.groupby("datetime", sort=False):
+            yield _origin_shares((hour,), group.reset_index(drop=True))
+    if pending is not None and not pending.empty:
+        yield _origin_shares((pending["datetime"].iloc[0],), pending.reset_index(drop=True))
 
 
 def _job(fn):
