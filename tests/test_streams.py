@@ -170,3 +170,26 @@ def test_new_checkpoints_never_overwrite_earlier_batches(spark, odd):
     aggregates.run_updates(aggregates.message_count_updates(s), f"{base}/m", f"{base}/mc1", ["zone"])
     with pytest.raises(ValueError):
         aggregates.run_updates(aggregates.message_count_updates(s), f"{base}/m", f"{base}/mc2", ["zone"])
+
+
+def test_allowed_lateness_paths(spark, odd):
+    path, topic = _split_topic(spark, odd)
+    base = _scratch(spark)
+
+    def stream():
+        return spark.readStream.schema(S.TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path)
+
+    # With lateness longer than any record's delay, the watermarked trend still equals batch.
+    trend = aggregates.run_updates(aggregates.zone_trend_updates(stream(), allowed_lateness="400 days"),
+                                   f"{base}/t", f"{base}/tc", ["zone", "window_start"])
+    flat = flatten_messages(topic, fetch_as="timestamp").where("zone IS NOT NULL AND getdatadatetime IS NOT NULL")
+    want = flat.groupBy("zone", F.date_trunc("hour", "getdatadatetime").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("readings"))
+    _same(trend.select("zone", "window_start", "readings"), want)
+    # The watermarked dedupe passes each valid id exactly once.
+    q = (aggregates.first_per_id_updates(stream(), allowed_lateness="400 days").writeStream
+         .format("parquet").option("checkpointLocation", f"{base}/dc").trigger(availableNow=True).start(f"{base}/d"))
+    q.awaitTermination()
+    out = spark.read.parquet(f"{base}/d")
+    ids = flatten_messages(topic).where(valid_uuid("id")).select(F.lower("id").alias("id")).distinct()
+    assert out.count() == out.select("id").distinct().count() == ids.count()
