@@ -165,3 +165,18 @@ def test_quarantine_split_covers_every_record_once(spark, odd):
     assert sum(counts.values()) == topic.count()
     got = record_reasons(spark, f"{base}/c", f"{base}/q")
     _same(got, validated(topic, manifest).select(*S.TOPIC_POSITION, "reason"))
+
+
+def test_warehouse_load_matches_columns_by_name(spark, odd):
+    live = spark.read.parquet(f"{odd}/live_readings.parquet")
+    cols = list(live.columns)
+    i, j = cols.index("cons_solar"), cols.index("cons_wind")
+    cols[i], cols[j] = cols[j], cols[i]
+    shuffled = live.select(*reversed(cols))
+    base, name = _scratch(spark), f"w_{uuid.uuid4().hex[:8]}"
+    warehouse.reload_warehouse(spark, shuffled, name, f"{base}/w")
+    got = spark.table(name)
+    assert got.columns == S.WAREHOUSE_SCHEMA.names
+    want = live.select(F.lower("id").alias("id"), F.col("cons_solar").cast("bigint").alias("s"),
+                       F.col("cons_wind").cast("bigint").alias("w"))
+    _same(got.select("id", F.col("cons_solar").alias("s"), F.col("cons_wind").alias("w")), want)
