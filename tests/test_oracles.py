@@ -3,8 +3,8 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from wattflow.operators import models, series, source_mix, topic_stats, zone_stats
-from wattflow.plans import warehouse
+from wattflow.operators import asof, models, series, source_mix, topic_stats, zone_stats
+from wattflow.plans import ingest, warehouse
 from wattflow.sources import manifest
 
 CASES = [
@@ -36,6 +36,8 @@ CASES = [
     (warehouse.warehouse_merge_job, warehouse.WAREHOUSE_MERGE_SQL),
     (warehouse.warehouse_subtables_job, warehouse.WAREHOUSE_SUBTABLES_SQL),
     (warehouse.keyed_warehouse_drift_job, warehouse.KEYED_WAREHOUSE_DRIFT_SQL),
+    (asof.asof_upstream_status_job, asof.ASOF_UPSTREAM_STATUS_SQL),
+    (ingest.fetch_failure_report_job, ingest.FETCH_FAILURE_REPORT_SQL),
 ]
 
 

@@ -45,3 +45,17 @@ def asof_upstream_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return asof_upstream_status(read_api_responses(spark, tables_dir), read_manifest(spark, tables_dir),
                                 read_live(spark, tables_dir))
+
+
+# SQL oracle over the tables as views, for tests (a plain join and ranking states the result).
+ASOF_UPSTREAM_STATUS_SQL = """
+WITH m AS (SELECT id AS manifest_id, min(headers.zone) AS zone FROM zone_manifest GROUP BY id
+           HAVING min(headers.zone) IS NOT NULL),
+a AS (SELECT r.response_id, m.zone, r.requested_at FROM api_responses r JOIN m USING (manifest_id)),
+c AS (SELECT a.response_id, a.zone, a.requested_at, l.id, l.getdatadatetime,
+             row_number() OVER (PARTITION BY a.response_id ORDER BY l.getdatadatetime DESC, l.id DESC) AS rn
+      FROM a LEFT JOIN live_readings l ON l.zone = a.zone AND l.getdatadatetime <= a.requested_at)
+SELECT response_id, zone, id AS reading_id, getdatadatetime AS reading_time,
+       CAST(floor((epoch_us(requested_at) - epoch_us(getdatadatetime)) / 1000000) AS BIGINT) AS staleness_seconds
+FROM c WHERE rn = 1
+"""

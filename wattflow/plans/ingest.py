@@ -128,3 +128,16 @@ def fetch_failure_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return failure_report(read_api_responses(spark, tables_dir), read_manifest(spark, tables_dir))
 
+
+
+# SQL oracle over the tables as views, for tests.
+FETCH_FAILURE_REPORT_SQL = """
+WITH known AS (SELECT DISTINCT id FROM zone_manifest WHERE headers.zone IS NOT NULL AND id IS NOT NULL)
+SELECT response_id, manifest_id, requested_at, status, error, reason FROM (
+  SELECT *, CASE WHEN manifest_id NOT IN (SELECT id FROM known) THEN 'unknown_zone'
+                 WHEN status IS NULL THEN 'no_response'
+                 WHEN status < 200 OR status > 299 THEN 'http_status'
+                 WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'not_json_object'
+            END AS reason
+  FROM api_responses) WHERE reason IS NOT NULL
+"""
