@@ -17,6 +17,7 @@ def spark():
          .config("spark.ui.enabled", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.checkpoint.dir", checkpoint)
+         .config("spark.sql.warehouse.dir", f"{checkpoint}/warehouse")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     yield s
