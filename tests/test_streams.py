@@ -193,3 +193,15 @@ def test_allowed_lateness_paths(spark, odd):
     out = spark.read.parquet(f"{base}/d")
     ids = flatten_messages(topic).where(valid_uuid("id")).select(F.lower("id").alias("id")).distinct()
     assert out.count() == out.select("id").distinct().count() == ids.count()
+
+
+def test_silence_stream_survives_batches_without_kept_records(spark, odd):
+    base = _scratch(spark)
+    topic = read_topic(spark, f"{odd}/power_topic.parquet")
+    # First file: only records without a zone (nothing kept); second file: everything.
+    no_zone = flatten_messages(topic, keep=S.TOPIC_POSITION).where("zone IS NULL").select(*S.TOPIC_POSITION)
+    topic.join(no_zone, S.TOPIC_POSITION, "left_semi").coalesce(1).write.parquet(f"{base}/topic")
+    topic.coalesce(1).write.mode("append").parquet(f"{base}/topic")
+    s = spark.readStream.schema(S.TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{base}/topic")
+    silence_stream(s, f"{base}/o", f"{base}/c")
+    assert current_alerts(spark, f"{base}/o").count() > 0

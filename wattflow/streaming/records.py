@@ -56,6 +56,10 @@ def silence_alerts(seen: DataFrame, silence_seconds: int = 1800) -> DataFrame:
                        F.col("gap_seconds").alias("silent_seconds"))
 
 
+SEEN_SCHEMA = "zone string, id string, getdatadatetime timestamp, batch int, day date"
+INDEX_SCHEMA = "zone string, day date, first timestamp, last timestamp, batch int"
+
+
 def silence_stream(topic_stream: DataFrame, root: str, checkpoint: str, silence_seconds: int = 1800):
     """Raise silence alerts per micro-batch, reading only the history a batch can affect.
 
@@ -74,11 +78,12 @@ def silence_stream(topic_stream: DataFrame, root: str, checkpoint: str, silence_
             "zone", F.concat_ws("/", *[F.col(c).cast("string") for c in S.TOPIC_POSITION]).alias("id"),
             "getdatadatetime", F.to_date("getdatadatetime").alias("day"))
         kept.write.mode("overwrite").partitionBy("day").parquet(batch_partition(f"{root}/seen", batch_id))
-        mine = spark.read.parquet(batch_partition(f"{root}/seen", batch_id))
+        # Explicit schemas: a batch whose records were all left out writes no data files.
+        mine = spark.read.schema(SEEN_SCHEMA).parquet(batch_partition(f"{root}/seen", batch_id))
         (mine.groupBy("zone", "day").agg(F.min("getdatadatetime").alias("first"), F.max("getdatadatetime").alias("last"))
          .write.mode("overwrite").parquet(batch_partition(f"{root}/index", batch_id)))
         days_of_batch = mine.groupBy("zone").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-        index = spark.read.parquet(f"{root}/index").select("zone", "day").distinct()
+        index = spark.read.schema(INDEX_SCHEMA).parquet(f"{root}/index").select("zone", "day").distinct()
         # Days a touched zone needs: its batch days and the nearest earlier and later day with data.
         near = index.join(days_of_batch, "zone").groupBy("zone", "lo", "hi").agg(
             F.max(F.when(F.col("day") < F.col("lo"), F.col("day"))).alias("before"),
@@ -88,7 +93,7 @@ def silence_stream(topic_stream: DataFrame, root: str, checkpoint: str, silence_
             "zone", "day")
         # The index is one row per zone and day, so the list of days to read stays small.
         days = [r[0] for r in wanted.select("day").distinct().collect()]
-        ctx = (spark.read.parquet(f"{root}/seen").where(F.col("day").isin(days))
+        ctx = (spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/seen").where(F.col("day").isin(days))
                .join(wanted, ["zone", "day"], "left_semi"))
         gaps = silence_alerts(ctx, silence_seconds)
         new = mine.select("zone", F.col("getdatadatetime").alias("t")).distinct()
@@ -102,7 +107,7 @@ def silence_stream(topic_stream: DataFrame, root: str, checkpoint: str, silence_
 
 def current_alerts(spark: SparkSession, root: str, silence_seconds: int = 1800) -> DataFrame:
     """The alerts that hold now: gaps over every record the stream has seen."""
-    return silence_alerts(spark.read.parquet(f"{root}/seen"), silence_seconds)
+    return silence_alerts(spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/seen"), silence_seconds)
 
 
 def raised_alerts(spark: SparkSession, root: str) -> DataFrame:
