@@ -280,3 +280,25 @@ def test_fetch_failures_and_asof(spark, case):
         assert g["reading_id"] == (best[1] if best else None)
         if best:
             assert g["staleness_seconds"] == math.floor((t - best[0]).total_seconds())
+
+
+def test_archive_preview_order(spark, case):
+    from wattflow.plans.archive import preview
+    from wattflow import schemas as S
+
+    _, topic, recs = case
+    got = [tuple(r) for r in preview(archive_rows(topic)).collect()]
+
+    def key(row):
+        out = []
+        for v in row:
+            if v is None:
+                out.append((1, b""))
+            elif isinstance(v, str):
+                out.append((0, v.encode("utf-8")))
+            else:
+                out.append((0, v))
+        return out
+
+    rows = [tuple(flat_row(raw)[c] for c in S.FLAT_COLUMNS) for _, _, raw in recs]
+    assert got == sorted(rows, key=key)[:20]
