@@ -302,3 +302,23 @@ def test_archive_preview_order(spark, case):
 
     rows = [tuple(flat_row(raw)[c] for c in S.FLAT_COLUMNS) for _, _, raw in recs]
     assert got == sorted(rows, key=key)[:20]
+
+
+def test_lag_percentiles_within_rank_error(spark, case):
+    _, topic, recs = case
+    got = {r["zone"]: r for r in topic_stats.lag_percentiles_approx(topic).collect()}
+    lags = defaultdict(list)
+    for r, d, _ in recs:
+        if d and d["zone"] is not None:
+            ft = fetch_time(d["GetDataDateTime"])
+            if ft:
+                lags[d["zone"]].append((_utc(r["timestamp"]) - ft).total_seconds())
+    assert set(got) == set(lags)
+    for z, vs in lags.items():
+        vs.sort()
+        n = len(vs)
+        assert got[z]["messages"] == n
+        for q, name in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            target = math.ceil(q * n)
+            positions = [i + 1 for i, v in enumerate(vs) if math.isclose(v, got[z][name], abs_tol=1e-6)]
+            assert positions and min(abs(p - target) for p in positions) <= 0.01 * n, (z, name)
