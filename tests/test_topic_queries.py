@@ -322,3 +322,23 @@ def test_lag_percentiles_within_rank_error(spark, case):
             target = math.ceil(q * n)
             positions = [i + 1 for i, v in enumerate(vs) if math.isclose(v, got[z][name], abs_tol=1e-6)]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n, (z, name)
+
+
+def test_distinct_ids_within_stated_error(spark, case):
+    _, topic, recs = case
+    got = {(r["zone"], r["day"]): r for r in topic_stats.distinct_readings_approx(topic).collect()}
+    ids, msgs = defaultdict(set), defaultdict(int)
+    for _, d, _ in recs:
+        if d and d["zone"] is not None and d["id"] and UUID.fullmatch(d["id"]):
+            ft = fetch_time(d["GetDataDateTime"])
+            if ft:
+                ids[(d["zone"], ft.date())].add(d["id"].lower())
+                msgs[(d["zone"], ft.date())] += 1
+    assert set(got) == set(ids)
+    within5 = 0
+    for k, s in ids.items():
+        est, exact = got[k]["distinct_ids_est"], len(s)
+        assert got[k]["messages"] == msgs[k]
+        assert abs(est - exact) <= 0.10 * exact
+        within5 += abs(est - exact) <= 0.05 * exact
+    assert within5 >= 0.95 * len(ids)
