@@ -11,9 +11,9 @@ from wattflow.sources.stores import read_api_responses, read_manifest
 
 
 def fetch_health_report(answers: DataFrame, manifest: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per zone (NULL for ids the manifest lacks) and UTC day of the request.
+    """Per zone and request day: answers, failures by kind, and response times.
 
-    answers; ok (2xx); http_errors (other statuses); no_response (no status);
+    The zone is NULL for manifest ids the manifest lacks.  Columns: answers; ok (2xx); http_errors (other statuses); no_response (no status);
     error_share, the share of answers that were not 2xx; and the mean and
     approximate 50th/95th percentile of elapsed milliseconds over answers that
     arrived.

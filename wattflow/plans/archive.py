@@ -111,17 +111,20 @@ def archive_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 20 archive rows ordered by id (NULLs last), then by every other column."""
     use_utc(spark)
     return preview(archive_rows(_topic(spark, tables_dir)))
 
 
 def archive_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About 1% of archive rows, each record drawn independently with a fixed seed."""
     use_utc(spark)
     scanned = read_topic(spark, f"{tables_dir.rstrip('/')}/power_topic.parquet", min_partitions=1)
     return sample_records(scanned)
 
 
 def archive_by_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the archive partitioned by fetch date and return it read back with fetch_date."""
     use_utc(spark)
     path = run_dir(spark, "archive-by-date")
     refresh_archive_by_date(_topic(spark, tables_dir), path)
@@ -129,6 +132,7 @@ def archive_by_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append to an archive only the records no earlier run archived; return the archive."""
     use_utc(spark)
     base = run_dir(spark, "archive-incremental")
     stream = stream_topic(spark, f"{tables_dir.rstrip('/')}/power_topic.parquet")
@@ -145,5 +149,6 @@ def message_parse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unfilled_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic record as 28 reading columns plus its position, missing numbers left NULL."""
     use_utc(spark)
     return unfilled_rows(_topic(spark, tables_dir))

@@ -125,6 +125,7 @@ def ingest_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_failure_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fetch answer that was not published, with the reason it was refused."""
     use_utc(spark)
     return failure_report(read_api_responses(spark, tables_dir), read_manifest(spark, tables_dir))
 

@@ -33,6 +33,7 @@ def manifest_entries(manifest: DataFrame, with_token: bool = False) -> DataFrame
 
 
 def zone_manifest_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One normalised row per manifest entry: id, int zone id, zone and whether a token exists."""
     use_utc(spark)
     return manifest_entries(read_manifest(spark, tables_dir))
 

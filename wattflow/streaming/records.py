@@ -157,6 +157,7 @@ def _topic_path(tables_dir):
 
 
 def stream_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic through validation and return the quarantined records with reasons."""
     use_utc(spark)
     base = run_dir(spark, "stream-quarantine")
     quarantine_stream(stream_topic(spark, _topic_path(tables_dir)), read_manifest(spark, tables_dir),
@@ -165,6 +166,7 @@ def stream_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_zone_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic and return each reading with its sent zone id and its manifest zone id."""
     use_utc(spark)
     base = run_dir(spark, "stream-enrichment")
     out = enrichment_stream(stream_topic(spark, _topic_path(tables_dir)), read_manifest(spark, tables_dir))
@@ -174,6 +176,7 @@ def stream_zone_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def silent_zone_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic and return the gaps of more than 30 minutes in each zone's fetch times."""
     use_utc(spark)
     base = run_dir(spark, "silence")
     silence_stream(stream_topic(spark, _topic_path(tables_dir)), f"{base}/out", f"{base}/checkpoint")
