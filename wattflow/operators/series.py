@@ -126,79 +126,79 @@ def rolling_consumption_avg(live: DataFrame, window_seconds: int = 3600) -> Data
     return out.where(~F.col("_context")).drop("_context")
 
 
-def _pair_sums(rows, zones):
-    """mapInPandas body: per-partition sums for every zone pair of hourly wide rows."""
+PAIR_SUMS_SCHEMA = ("zone_a string, zone_b string, n double, sa double, sb double, saa double, sbb double, "
+                    "sab double, min_a double, max_a double, min_b double, max_b double")
+
+
+def _gram(hours: "pd.DataFrame"):
+    """Pair sums over complete hours: one row per zone pair present together in them."""
     import numpy as np
     import pandas as pd
 
-    n_z = len(zones)
-    acc = None
-    for pdf in rows:
+    wide = hours.pivot_table(index="hour", columns="zone", values="v", aggfunc="first")
+    zones = sorted(wide.columns, key=lambda z: z.encode("utf-8"))
+    if len(zones) < 2:
+        return None
+    x = wide[zones].to_numpy(dtype="float64")
+    m = ~np.isnan(x)
+    x0 = np.where(m, x, 0.0)
+    mf = m.astype("float64")
+    n, sa, saa, sab = mf.T @ mf, x0.T @ mf, (x0 * x0).T @ mf, x0.T @ x0
+    nz = len(zones)
+    mins, maxs = np.full((nz, nz), np.inf), np.full((nz, nz), -np.inf)
+    for j in range(nz):
+        both = m & m[:, [j]]
+        mins[:, j] = np.min(np.where(both, x, np.inf), axis=0)
+        maxs[:, j] = np.max(np.where(both, x, -np.inf), axis=0)
+    ia, ib = np.triu_indices(nz, k=1)
+    keep = n[ia, ib] > 0
+    ia, ib = ia[keep], ib[keep]
+    return pd.DataFrame({
+        "zone_a": [zones[i] for i in ia], "zone_b": [zones[j] for j in ib],
+        "n": n[ia, ib], "sa": sa[ia, ib], "sb": sa[ib, ia], "saa": saa[ia, ib], "sbb": saa[ib, ia],
+        "sab": sab[ia, ib], "min_a": mins[ia, ib], "max_a": maxs[ia, ib], "min_b": mins[ib, ia],
+        "max_b": maxs[ib, ia]})
+
+
+def _pair_sums(batches):
+    """mapInPandas body: rows sorted by hour in, pair sums of complete hours out.
+
+    The hour that continues into the next Arrow batch is held back, so every
+    hour is pivoted whole and memory stays at one batch.
+    """
+    import pandas as pd
+
+    pending = None
+    for pdf in batches:
+        if pending is not None:
+            pdf = pd.concat([pending, pdf], ignore_index=True)
         if pdf.empty:
             continue
-        x = pdf[zones].to_numpy(dtype="float64")
-        m = ~np.isnan(x)
-        x0 = np.where(m, x, 0.0)
-        mf = m.astype("float64")
-        part = {
-            "n": mf.T @ mf,
-            "sa": x0.T @ mf,
-            "saa": (x0 * x0).T @ mf,
-            "sab": x0.T @ x0,
-        }
-        big = np.where(m, x, np.inf)
-        small = np.where(m, x, -np.inf)
-        mins = np.full((n_z, n_z), np.inf)
-        maxs = np.full((n_z, n_z), -np.inf)
-        for j in range(n_z):
-            both = m & m[:, [j]]
-            mins[:, j] = np.min(np.where(both, big, np.inf), axis=0)
-            maxs[:, j] = np.max(np.where(both, small, -np.inf), axis=0)
-        part["min"], part["max"] = mins, maxs
-        if acc is None:
-            acc = part
-        else:
-            for k in ("n", "sa", "saa", "sab"):
-                acc[k] += part[k]
-            acc["min"] = np.minimum(acc["min"], part["min"])
-            acc["max"] = np.maximum(acc["max"], part["max"])
-    if acc is None:
-        return
-    ia, ib = np.triu_indices(n_z, k=1)
-    yield pd.DataFrame({
-        "zone_a": [zones[i] for i in ia], "zone_b": [zones[j] for j in ib],
-        "n": acc["n"][ia, ib], "sa": acc["sa"][ia, ib], "sb": acc["sa"][ib, ia],
-        "saa": acc["saa"][ia, ib], "sbb": acc["saa"][ib, ia], "sab": acc["sab"][ia, ib],
-        "min_a": acc["min"][ia, ib], "max_a": acc["max"][ia, ib],
-        "min_b": acc["min"][ib, ia], "max_b": acc["max"][ib, ia],
-    })
+        last = pdf["hour"].iloc[-1]
+        done, pending = pdf[pdf["hour"] != last], pdf[pdf["hour"] == last]
+        out = _gram(done) if not done.empty else None
+        if out is not None and not out.empty:
+            yield out
+    if pending is not None and not pending.empty:
+        out = _gram(pending)
+        if out is not None and not out.empty:
+            yield out
 
 
 def zone_pair_correlation(live: DataFrame, min_common_hours: int = 24) -> DataFrame:
     """Pearson correlation of hourly mean consumption for every pair of zones.
 
-    Hourly series are pivoted to one wide row per hour; each task adds up the
-    pairwise sums of its hours with matrix products (a Gram matrix per task),
-    and one aggregation combines them.  No pair of rows is ever joined.
+    Each task receives whole hours (repartitioned and sorted by hour), pivots
+    them locally and adds up the pairwise sums with matrix products; one
+    aggregation combines the tasks.  No pair of rows is ever joined and no
+    zone list passes through the driver.
     """
     ship_package(live.sparkSession)
     kept = _timed(live).where(F.col("consumption_total").isNotNull())
     hourly = kept.groupBy("zone", F.date_trunc("hour", "getdatadatetime").alias("hour")).agg(
         F.avg("consumption_total").alias("v"))
-    # The distinct zones are few (one per grid zone); they become the pivot's columns.
-    zones = sorted(r[0] for r in hourly.select("zone").distinct().collect())
-    zones = sorted(zones, key=lambda z: z.encode("utf-8"))
-    if len(zones) < 2:
-        schema = "zone_a string, zone_b string, common_hours bigint, correlation double"
-        return kept.sparkSession.createDataFrame([], schema)
-    col_names = [f"z{i}" for i in range(len(zones))]
-    wide = hourly.groupBy("hour").agg(
-        *[F.max(F.when(F.col("zone") == F.lit(z), F.col("v"))).alias(c) for z, c in zip(zones, col_names)])
-    wide = wide.drop("hour")
-    schema = ("zone_a string, zone_b string, n double, sa double, sb double, saa double, sbb double, "
-              "sab double, min_a double, max_a double, min_b double, max_b double")
-    names = dict(zip(col_names, zones))
-    sums = wide.mapInPandas(lambda it: _renamed(_pair_sums(it, col_names), names), schema)
+    ordered = hourly.repartition("hour").sortWithinPartitions("hour")
+    sums = ordered.mapInPandas(_pair_sums, PAIR_SUMS_SCHEMA)
     tot = sums.groupBy("zone_a", "zone_b").agg(
         *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
         F.min("min_a").alias("min_a"), F.max("max_a").alias("max_a"),
@@ -214,13 +214,6 @@ def zone_pair_correlation(live: DataFrame, min_common_hours: int = 24) -> DataFr
         "zone_a", "zone_b", n.cast("bigint").alias("common_hours"), corr.cast("double").alias("correlation"))
 
 
-def _renamed(frames, names):
-    for pdf in frames:
-        pdf["zone_a"] = pdf["zone_a"].map(names)
-        pdf["zone_b"] = pdf["zone_b"].map(names)
-        yield pdf
-
-
 def daily_energy_estimate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return daily_energy_estimate(read_live(spark, tables_dir))
