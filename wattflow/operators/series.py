@@ -191,7 +191,7 @@ def zone_pair_correlation(live: DataFrame, min_common_hours: int = 24) -> DataFr
     Each task receives whole hours (repartitioned and sorted by hour), pivots
     them locally and adds up the pairwise sums with matrix products; one
     aggregation combines the tasks.  No pair of rows is ever joined and no
-    zone list passes through the driver.
+    zone list passes through the Spark driver.
     """
     ship_package(live.sparkSession)
     kept = _timed(live).where(F.col("consumption_total").isNotNull())
