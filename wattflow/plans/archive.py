@@ -73,8 +73,16 @@ def sample_records(topic: DataFrame, fraction: float = 0.01, seed: int = 17) ->
 
 
 def refresh_archive_by_date(topic: DataFrame, path: str) -> int:
-    """Replace the archive partitioned by fetch date; unparsable times go to the NULL partition."""
-    rows = archive_rows(topic).withColumn("fetch_date", fetch_date(F.col("getdatadatetime")))
+    """Replace the archive partitioned by fetch date; unparsable times go to the NULL partition.
+
+    Rows are range-partitioned by (fetch date, topic partition, offset) before
+    the write, so each task writes a contiguous slice of one or two dates:
+    the file count follows the shuffle partitioning instead of tasks x dates,
+    and a busy date is split over several tasks by the range boundaries.
+    """
+    flat = flatten_messages(topic, keep=("partition", "offset"), fill=True, fetch_as="text")
+    rows = flat.withColumn("fetch_date", fetch_date(F.col("getdatadatetime")))
+    rows = rows.repartitionByRange("fetch_date", "partition", "offset").drop("partition", "offset")
     return write_counted(
         rows, lambda d: d.write.mode("overwrite").partitionBy("fetch_date").parquet(path)
     )
