@@ -34,3 +34,11 @@ def test_top_k_limits_rows_before_the_shuffle(spark, sf001):
     live = spark.read.parquet(f"{sf001}/live_readings.parquet")
     plan = _plan(zone_stats.peak_readings_top_k(live))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_border_jobs_decode_each_message_once(spark, sf001):
+    from wattflow.operators import flows
+
+    topic = read_topic(spark, f"{sf001}/power_topic.parquet")
+    for job in (flows.border_flows, flows.border_flow_reconciliation):
+        assert _plan(job(topic)).count("from_json") == 1, job.__name__

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattflow.functions.checks import fetch_time
@@ -13,16 +13,25 @@ from wattflow.sources.stores import read_topic_table
 IMP, EXP = "powerImportBreakdown", "powerExportBreakdown"
 
 
-def _entries(m: DataFrame, keys: list[str], map_col: str, value_name: str, other_name: str) -> DataFrame:
-    """One row per map entry (key as neighbour), with the other direction's value NULL."""
-    return m.select(*keys, F.explode(F.col(map_col)).alias("neighbour", value_name)).withColumn(
-        other_name, F.lit(None).cast("int"))
+def flow_entries(imports: Column, exports: Column) -> Column:
+    """Both border maps as one array of (neighbour, imp, exp) entries, one per map entry.
+
+    Exploding one combined array keeps a single pass over the decoded
+    messages; a union of two explodes would decode every message twice.
+    """
+    def side(m, imp):
+        return F.transform(F.coalesce(F.map_entries(m), F.array()), lambda e: F.struct(
+            e["key"].alias("neighbour"),
+            (e["value"] if imp else F.lit(None).cast("int")).alias("imp"),
+            (F.lit(None).cast("int") if imp else e["value"]).alias("exp")))
+
+    return F.concat(side(imports, True), side(exports, False))
 
 
 def border_flows(topic: DataFrame) -> DataFrame:
     """Per zone and neighbour key: summed imports, exports and net import over all records."""
     m = parse_messages(topic, keep=(), fields=["zone", IMP, EXP]).where(F.col("zone").isNotNull())
-    both = _entries(m, ["zone"], IMP, "imp", "exp").unionByName(_entries(m, ["zone"], EXP, "exp", "imp"))
+    both = m.select("zone", F.inline(flow_entries(F.col(IMP), F.col(EXP))))
     agg = both.groupBy("zone", "neighbour").agg(
         F.coalesce(F.sum(F.col("imp").cast("bigint")), F.lit(0)).alias("import_mw"),
         F.coalesce(F.sum(F.col("exp").cast("bigint")), F.lit(0)).alias("export_mw"))
@@ -33,15 +42,16 @@ def border_flow_reconciliation(topic: DataFrame) -> DataFrame:
     """Per ordered zone pair and upstream hour: reported export against the neighbour's reported import."""
     m = parse_messages(topic, keep=(), fields=["zone", "datetime", IMP, EXP]).where(
         F.col("zone").isNotNull() & F.col("datetime").isNotNull())
-    exports = (m.select("zone", "datetime", F.explode(EXP).alias("k", "v")).where(F.col("v").isNotNull())
-               .groupBy(F.col("zone").alias("from_zone"), F.col("k").alias("to_zone"), "datetime")
-               .agg(F.avg("v").alias("exported_mw")))
-    imports = (m.select("zone", "datetime", F.explode(IMP).alias("k", "v")).where(F.col("v").isNotNull())
-               .groupBy(F.col("k").alias("from_zone"), F.col("zone").alias("to_zone"), "datetime")
-               .agg(F.avg("v").alias("imported_mw")))
-    j = exports.join(imports, ["from_zone", "to_zone", "datetime"], "full")
-    return j.select("from_zone", "to_zone", "datetime", "exported_mw", "imported_mw",
-                    (F.col("exported_mw") - F.col("imported_mw")).alias("mismatch_mw"))
+    # One pass: each entry is keyed by the ordered pair it describes (an export of z to k and an
+    # import of k from z are both flows z -> k), then one aggregation averages each side.
+    e = m.select("zone", "datetime", F.inline(flow_entries(F.col(IMP), F.col(EXP))))
+    from_zone = F.when(F.col("exp").isNotNull(), F.col("zone")).otherwise(F.col("neighbour"))
+    to_zone = F.when(F.col("exp").isNotNull(), F.col("neighbour")).otherwise(F.col("zone"))
+    e = e.where(F.col("imp").isNotNull() | F.col("exp").isNotNull())
+    agg = e.groupBy(from_zone.alias("from_zone"), to_zone.alias("to_zone"), "datetime").agg(
+        F.avg("exp").alias("exported_mw"), F.avg("imp").alias("imported_mw"))
+    return agg.select("from_zone", "to_zone", "datetime", "exported_mw", "imported_mw",
+                      (F.col("exported_mw") - F.col("imported_mw")).alias("mismatch_mw"))
 
 
 def interconnection_components(topic: DataFrame, max_iterations: int = 100) -> DataFrame:
@@ -55,8 +65,8 @@ def interconnection_components(topic: DataFrame, max_iterations: int = 100) -> D
     spark = topic.sparkSession
     shared_dir(spark)
     m = parse_messages(topic, keep=(), fields=["zone", IMP, EXP]).where(F.col("zone").isNotNull())
-    entries = m.select("zone", F.explode(IMP).alias("k", "v")).unionByName(
-        m.select("zone", F.explode(EXP).alias("k", "v")))
+    entries = m.select("zone", F.inline(flow_entries(F.col(IMP), F.col(EXP)))).select(
+        "zone", F.col("neighbour").alias("k"), F.coalesce("imp", "exp").alias("v")).checkpoint()
     nodes = m.select(F.col("zone").alias("node")).unionByName(entries.select(F.col("k").alias("node"))).distinct()
     links = entries.where(F.col("v") > 0).select(F.col("zone").alias("a"), F.col("k").alias("b"))
     edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(

@@ -17,6 +17,7 @@ from wattflow import schemas as S
 from wattflow.functions.checks import fetch_time, valid_uuid
 from wattflow.functions.messages import parse_messages
 from wattflow.functions.readings import flatten_messages
+from wattflow.operators.flows import flow_entries
 from wattflow.session import run_dir, use_utc
 from wattflow.sources.topic import stream_topic
 from wattflow.streaming.runner import (
@@ -51,11 +52,7 @@ def border_flow_updates(topic_stream: DataFrame, allowed_lateness: str | None =
     m = m.select("*", fetch_time(F.col("GetDataDateTime")).alias("ft")).where(
         F.col("zone").isNotNull() & F.col("ft").isNotNull())
     m = _lateness(m, "ft", allowed_lateness)
-    imp = m.select("zone", "ft", F.explode("powerImportBreakdown").alias("neighbour", "imp")).withColumn(
-        "exp", F.lit(None).cast("int"))
-    exp = m.select("zone", "ft", F.explode("powerExportBreakdown").alias("neighbour", "exp")).withColumn(
-        "imp", F.lit(None).cast("int"))
-    both = imp.unionByName(exp)
+    both = m.select("zone", "ft", F.inline(flow_entries(F.col("powerImportBreakdown"), F.col("powerExportBreakdown"))))
     agg = both.groupBy("zone", "neighbour", F.window("ft", "1 hour")).agg(
         F.coalesce(F.sum(F.col("imp").cast("bigint")), F.lit(0)).alias("import_mw"),
         F.coalesce(F.sum(F.col("exp").cast("bigint")), F.lit(0)).alias("export_mw"))
