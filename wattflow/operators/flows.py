@@ -65,9 +65,11 @@ def interconnection_components(topic: DataFrame, max_iterations: int = 100) -> D
     spark = topic.sparkSession
     shared_dir(spark)
     m = parse_messages(topic, keep=(), fields=["zone", IMP, EXP]).where(F.col("zone").isNotNull())
-    entries = m.select("zone", F.inline(flow_entries(F.col(IMP), F.col(EXP)))).select(
+    # inline_outer keeps zones without entries (neighbour NULL), so one decoded pass gives all nodes.
+    entries = m.select("zone", F.inline_outer(flow_entries(F.col(IMP), F.col(EXP)))).select(
         "zone", F.col("neighbour").alias("k"), F.coalesce("imp", "exp").alias("v")).checkpoint()
-    nodes = m.select(F.col("zone").alias("node")).unionByName(entries.select(F.col("k").alias("node"))).distinct()
+    nodes = (entries.select(F.col("zone").alias("node"))
+             .unionByName(entries.where(F.col("k").isNotNull()).select(F.col("k").alias("node"))).distinct())
     links = entries.where(F.col("v") > 0).select(F.col("zone").alias("a"), F.col("k").alias("b"))
     edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(
         F.col("a") != F.col("b")).distinct().checkpoint()

@@ -115,9 +115,10 @@ def rolling_consumption_avg(live: DataFrame, window_seconds: int = 3600) -> Data
     """
     kept = _timed(live).select("zone", "id", "getdatadatetime", "consumption_total")
     b = bucket_of(F.col("getdatadatetime"), window_seconds)
-    own = kept.select("*", b.alias("_b"), F.lit(False).alias("_context"))
-    ctx = kept.select("*", (b + 1).alias("_b"), F.lit(True).alias("_context"))
-    both = own.unionByName(ctx)
+    # Each row once in its own bucket and once as context of the next, from a single scan.
+    both = kept.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift")).select(
+        "zone", "id", "getdatadatetime", "consumption_total", (b + F.col("_shift")).alias("_b"),
+        (F.col("_shift") == 1).alias("_context"))
     micros = F.unix_micros("getdatadatetime")
     w = Window.partitionBy("zone", "_b").orderBy(micros).rangeBetween(-(window_seconds * 1_000_000 - 1), 0)
     out = both.select("id", "zone", "getdatadatetime", "_context",
