@@ -118,7 +118,7 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     moved = (ranged.join(F.broadcast(before), "order", "left")
              .withColumn("to", F.explode(F.array_compact(F.array(
                  F.struct("range", F.lit(0).alias("guest")),
-                 F.when(F.col("guest_of").isNotNull(), F.struct("guest_of", F.lit(1).alias("guest")))))))
+                 F.when(F.col("guest_of").isNotNull(), F.struct(F.col("guest_of").alias("range"), F.lit(1).alias("guest")))))))
              .select("*", F.col("to.range").alias("goes_to"), "to.guest").drop("to", "range", "guest_of"))
     ordered = Window.partitionBy("goes_to").orderBy("guest", "order", F.xxhash64("text"))
     return (moved.select("*", *(F.lead(c).over(ordered).alias(f"next_{c}") for c in columns))
