@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
@@ -93,7 +94,7 @@ def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batch: pa.RecordBatch, text: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about most_bytes of text, whole rows only."""
-    lengths = pa.compute.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
+    lengths = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
     part = np.cumsum(lengths, dtype=np.int64) // most_bytes
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts[:-1], cuts[1:]):
@@ -104,3 +105,22 @@ def slices(batch: pa.RecordBatch, text: str = "text", most_bytes: int = 4 << 20)
 def words_of(column: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
     data, bounds = string_bytes(column)
     return Words(data, bounds, word_bytes)
+
+
+class HashIndex:
+    """Finds which hashes of a long array occur in a fixed table, a bitmap first."""
+
+    def __init__(self, table: np.ndarray):
+        """table: sorted 64-bit hashes; values may repeat."""
+        self.table = table
+        self.shift = np.uint64(64 - max(10, min(26, int(len(table)).bit_length() + 5)))
+        self.seen = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.seen[table >> self.shift] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in hashes that the table holds, and the first table row of each."""
+        at = np.flatnonzero(self.seen[hashes >> self.shift])
+        row = np.searchsorted(self.table, hashes[at])
+        row[row == len(self.table)] = 0
+        same = self.table[row] == hashes[at] if len(self.table) else np.zeros(len(at), bool)
+        return at[same], row[same]
