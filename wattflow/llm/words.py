@@ -81,11 +81,11 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and the offsets of its values; nulls are empty."""
+def value_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary column and the offsets of its values; nulls are empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset: column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -103,7 +103,7 @@ def slices(batch: pa.RecordBatch, text: str = "text", most_bytes: int = 4 << 20)
 
 
 def words_of(column: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
-    data, bounds = string_bytes(column)
+    data, bounds = value_bytes(column)
     return Words(data, bounds, word_bytes)
 
 
