@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from wattflow.llm.words import slices
 from wattflow.session import read_table, ship_package
@@ -186,7 +187,7 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(ids, pa.binary()), pa.array(bpe.decode(ids), pa.binary())], [*names, "ids", "decoded"])
 
-    schema = kept.schema.add("ids", "binary").add("decoded", "binary")
+    schema = StructType([*kept.schema, StructField("ids", BinaryType()), StructField("decoded", BinaryType())])
     return kept.mapInArrow(run, schema)
 
 
