@@ -61,7 +61,7 @@ def _digest(shingles: np.ndarray) -> bytes | None:
 
 
 def sketched(documents: DataFrame) -> DataFrame:
-    """doc_id, order, n_shingles, digest of the set (null if empty) and its registers."""
+    """doc_id, order, text_hash, n_shingles, digest of the set (null if empty) and its registers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -69,12 +69,12 @@ def sketched(documents: DataFrame) -> DataFrame:
                 sizes = [len(s) for s in sets]
                 registers = sketch_sets(np.concatenate(sets), np.cumsum([0, *sizes]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("order"), pa.array(sizes, pa.int64()), pa.array([_digest(s) for s in sets], pa.binary()),
+                    [part.column("doc_id"), part.column("order"), part.column("text_hash"), pa.array(sizes, pa.int64()), pa.array([_digest(s) for s in sets], pa.binary()),
                      pa.array([row.tobytes() if n else None for row, n in zip(registers, sizes)], pa.binary())],
-                    ["doc_id", "order", "n_shingles", "digest", "registers"])
+                    ["doc_id", "order", "text_hash", "n_shingles", "digest", "registers"])
 
-    return documents.select("doc_id", order_key().alias("order"), "text").mapInArrow(
-        run, "doc_id bigint, order bigint, n_shingles bigint, digest binary, registers binary")
+    return documents.select("doc_id", order_key().alias("order"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        run, "doc_id bigint, order bigint, text_hash bigint, n_shingles bigint, digest binary, registers binary")
 
 
 def neighbourhoods(classes: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def similar_classes(documents: DataFrame, members: DataFrame, percent: int) -> D
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
-    """doc_id, n_shingles and component_id: the smallest id reachable over links of at least that similarity."""
+    """doc_id, text_hash, n_shingles and component_id: the smallest id reachable over links of at least that similarity."""
     ship_package(documents.sparkSession)
     rows = written(sketched(documents), "shingle-sketches")
     classes = written(rows.where("digest is not null and doc_id is not null").groupBy("digest").agg(
@@ -190,10 +190,25 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     firsts = grouped.groupBy("component").agg(F.min("order").alias("component_id"))
     named = grouped.join(firsts, "component").select("digest", "component_id")
     return rows.join(named, "digest", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+        "doc_id", "text_hash", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """One document of each group, the one with the smallest id, and of equal rows one; all columns kept."""
+    key = ["row_order", "row_hash"]
+    groups = written(near_duplicate_groups(documents, percent).select(
+        order_key().alias(key[0]), F.col("text_hash").alias(key[1]), (F.col("doc_id") != F.col("component_id")).alias("goes")), "near-duplicates")
+    repeated = F.col("rows") > 1
+    marks = groups.groupBy(key).agg(F.max(F.coalesce("goes", F.lit(False))).alias("goes"), F.count("*").alias("rows")).where(F.col("goes") | repeated)
+    keyed = documents.select(F.struct("*").alias("document"), order_key().alias(key[0]), F.xxhash64("text").alias(key[1]))
+    kept = keyed.join(marks, key, "left").where("goes is null or not goes")
+    if marks.where(repeated & ~F.col("goes")).isEmpty():
+        return kept.select("document.*")
+    once = kept.where(repeated).dropDuplicates(key)
+    return kept.where("rows is null").union(once).select("document.*")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and the one to keep of each."""
     groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
-    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return groups.drop("text_hash").withColumn("kept", F.col("doc_id") == F.col("component_id"))
