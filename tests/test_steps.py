@@ -12,7 +12,7 @@ from wattflow import schemas as S
 from wattflow.plans import archive, keyed, warehouse
 from wattflow.plans.daily import daily_refresh
 from wattflow.sources import fetch, manifest
-from wattflow.sources.topic import read_topic, stream_topic
+from wattflow.sources.topic import read_topic
 
 
 def _scratch(spark):
@@ -59,11 +59,11 @@ def test_archive_incremental_appends_only_new_records(spark, odd):
     base = _scratch(spark)
     src = f"{base}/topic"
     topic.where("partition % 2 = 0").write.parquet(src)
-    archive.append_new_records(stream_topic(spark, src), f"{base}/archive", f"{base}/cp")
-    archive.append_new_records(stream_topic(spark, src), f"{base}/archive", f"{base}/cp")
+    archive.append_new_records(read_topic(spark, src), f"{base}/archive")
+    archive.append_new_records(read_topic(spark, src), f"{base}/archive")
     assert spark.read.parquet(f"{base}/archive").count() == topic.where("partition % 2 = 0").count()
     topic.where("partition % 2 = 1").write.mode("append").parquet(src)
-    archive.append_new_records(stream_topic(spark, src), f"{base}/archive", f"{base}/cp")
+    archive.append_new_records(read_topic(spark, src), f"{base}/archive")
     got = spark.read.parquet(f"{base}/archive")
     want = archive.flatten_messages(topic, keep=S.TOPIC_POSITION)
     _same(got.select(*want.columns), want)

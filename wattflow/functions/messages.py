@@ -38,44 +38,33 @@ def first_key_wins(m: Column) -> Column:
     return F.when(F.size(keys) == F.size(m), m).otherwise(deduped)
 
 
-CORRUPT = "_corrupt_record"
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """A text read as an array of one object of ``schema``: exactly one non-NULL element if it is a JSON object.
 
-
-def decode(text: Column, schema: T.StructType) -> Column:
-    """A message text decoded into a struct of ``schema``; NULL when the text is not well-formed JSON.
-
-    The parser keeps partial results: a record that breaks off after a value of
-    the wrong type still yields the fields read before the break.  Spark marks
-    every record it could not read cleanly (wrong types included) in the
-    corrupt-record column; only those few are checked for well-formed JSON,
-    and broken ones become NULL as a whole.
+    Reading it inside brackets makes the parser go on to the end of the text,
+    so trailing text, a second value and a record that breaks off all show.
     """
-    flagged = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    m = F.from_json(text, flagged, {"columnNameOfCorruptRecord": CORRUPT})
-    return F.when(_well_formed(text, m), m)
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
 
 
-def with_decoded(df: DataFrame, keep, text: str, schema: T.StructType, out: str = "_m") -> DataFrame:
-    """``df`` with column ``out``: the ``text`` column decoded as :func:`decode` does.
+def only_object(read: Column) -> Column:
+    """The object of a text read by :func:`json_object`; NULL for anything else."""
+    return F.when(F.size(read) == 1, F.get(read, F.lit(0)))
 
-    The raw parse gets its own projection and the well-formedness guard the
-    next one, so the plan holds exactly one ``from_json`` per message.
-    """
-    flagged = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    raw = F.from_json(F.col(text), flagged, {"columnNameOfCorruptRecord": CORRUPT})
-    x = df.select(*keep, text, raw.alias("_raw"))
-    return x.select(*keep, text, F.when(_well_formed(F.col(text), F.col("_raw")), F.col("_raw")).alias(out))
+
+def decode(text: Column, schema: T.StructType) -> Column:
+    """A message text decoded into a struct of ``schema``; NULL when the text is not one JSON object."""
+    return only_object(json_object(text, schema))
 
 
-def _well_formed(text: Column, raw: Column) -> Column:
-    """Whether a parsed object's text is a whole JSON object.
+def with_decoded(df: DataFrame, keep, text: str, schema: T.StructType, out: str = "_m") -> DataFrame:
+    """``df`` with column ``out``: the ``text`` column decoded as :func:`decode` does.
 
-    It must end with ``}`` (the parser stops after the first value and ignores
-    trailing text), and a record the parser flagged must pass a structural
-    read of its top-level keys.
+    The parse gets its own projection, so the plan holds exactly one
+    ``from_json`` per message.
     """
-    ends = F.rtrim(text, F.lit(" \t\n\r")).endswith("}")
-    return ends & (raw.getField(CORRUPT).isNull() | F.json_object_keys(text).isNotNull())
+    x = df.select(*keep, text, json_object(F.col(text), schema).alias("_raw"))
+    return x.select(*keep, text, only_object(F.col("_raw")).alias(out))
 
 
 def parsed(value="value", fields=None) -> Column:

@@ -54,12 +54,12 @@ def border_flow_reconciliation(topic: DataFrame) -> DataFrame:
                       (F.col("exported_mw") - F.col("imported_mw")).alias("mismatch_mw"))
 
 
-def interconnection_components(topic: DataFrame, max_iterations: int = 100) -> DataFrame:
+def interconnection_components(topic: DataFrame) -> DataFrame:
     """Connected grids: each zone or neighbour key with the smallest zone reachable by positive flows.
 
     Hash-min label propagation: every node repeatedly takes the smallest label
-    among itself and its neighbours until nothing changes.  Each round is a join
-    and an aggregation; the labels are checkpointed to the shared checkpoint
+    among itself and its neighbours, then its label's own label, which halves
+    paths, until nothing changes. the labels are checkpointed to the shared checkpoint
     folder so lineage stays short.
     """
     spark = topic.sparkSession
@@ -74,16 +74,17 @@ def interconnection_components(topic: DataFrame, max_iterations: int = 100) -> D
     edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(
         F.col("a") != F.col("b")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         offers = edges.join(labels, edges.b == labels.node).select(F.col("a").alias("node"), "label")
         best = offers.groupBy("node").agg(F.min("label").alias("offer"))
-        nxt = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed")).checkpoint()
+        lower = labels.join(best, "node", "left").select(
+            "node", F.col("label").alias("before"), F.least("label", F.coalesce("offer", "label")).alias("label")).checkpoint()
+        jump = lower.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        nxt = lower.join(jump, "label", "left").select(
+            "node", F.least("label", F.coalesce("next", "label")).alias("label"), "before").checkpoint()
         labels = nxt.select("node", "label")
-        if nxt.where("changed").isEmpty():
+        if nxt.where("label < before").isEmpty():
             return labels.select(F.col("node").alias("zone"), F.col("label").alias("component"))
-    raise RuntimeError(f"labels still changing after {max_iterations} rounds; raise max_iterations")
 
 
 def _origin_shares(key, pdf):

@@ -54,7 +54,8 @@ def _half_away(num: Column, den: Column) -> Column:
 
 def _idiv(a: Column, b: Column) -> Column:
     """Integer division of non-negative longs (floor)."""
-    return F.floor(a.cast("decimal(38,0)") / b.cast("decimal(38,0)")).cast("bigint")
+    # The remainder goes first: a decimal quotient is itself rounded after some places.
+    return ((a - a % b).cast("decimal(38,0)") / b.cast("decimal(38,0)")).cast("bigint")
 
 
 def missing_value_imputation(topic: DataFrame) -> DataFrame:

@@ -150,12 +150,13 @@ def percentage_check(topic: DataFrame) -> DataFrame:
     total = F.col("powerConsumptionTotal").cast("bigint")
     x = kept.select("topic", "partition", "offset", "id",
                     F.col("renewablePercentage").alias("sent_renewable"),
-                    F.floor(F.lit(100) * renewable / total).cast("int").alias("computed_renewable"),
+                    F.floor(F.lit(100) * renewable / total).alias("computed_renewable"),
                     F.col("fossilFreePercentage").alias("sent_fossil_free"),
-                    F.floor(F.lit(100) * (renewable + part("nuclear")) / total).cast("int").alias("computed_fossil_free"))
+                    F.floor(F.lit(100) * (renewable + part("nuclear")) / total).alias("computed_fossil_free"))
     differs = ((F.col("sent_renewable").isNotNull() & (F.col("sent_renewable") != F.col("computed_renewable")))
                | (F.col("sent_fossil_free").isNotNull() & (F.col("sent_fossil_free") != F.col("computed_fossil_free"))))
-    return x.where(differs)
+    # A share too large for the column is NULL; its row still counts as different.
+    return x.where(differs).withColumns({c: F.col(c).try_cast("int") for c in ("computed_renewable", "computed_fossil_free")})
 
 
 def keyed_rejects(topic: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from wattflow import schemas as S
 from wattflow.functions.readings import fetch_date, flatten_messages
-from wattflow.session import run_dir, use_utc
-from wattflow.sources.topic import read_topic, stream_topic
+from wattflow.session import path_exists, run_dir, use_utc
+from wattflow.sources.topic import read_topic
 
 ARCHIVE_VIEW = "data"
 
@@ -65,11 +65,12 @@ def preview(archive: DataFrame, n: int = 20) -> DataFrame:
 def sample_records(topic: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Each record's archive row independently with probability ``fraction``.
 
-    The sample is drawn on the raw records, so only sampled messages are
-    decoded.  Pass the topic as scanned (not repartitioned) so that the same
-    seed on the same input selects the same rows.
+    A record is drawn by a hash of its position and the seed, so the same seed
+    draws the same records however the input is split, and only they are decoded.
     """
-    return archive_rows(topic.sample(withReplacement=False, fraction=fraction, seed=seed))
+    steps = 1 << 30
+    drawn = F.pmod(F.xxhash64(*S.TOPIC_POSITION, F.lit(seed)), F.lit(steps)) < int(fraction * steps)
+    return archive_rows(topic.where(drawn))
 
 
 def refresh_archive_by_date(topic: DataFrame, path: str) -> int:
@@ -88,19 +89,18 @@ def refresh_archive_by_date(topic: DataFrame, path: str) -> int:
     )
 
 
-def append_new_records(topic_stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Append to the archive exactly the records no earlier run archived.
+def append_new_records(topic: DataFrame, path: str) -> None:
+    """Append to the archive exactly the records it does not hold yet, by (topic, partition, offset).
 
-    Runs as a Structured Streaming query with ``availableNow``: the checkpoint
-    remembers the topic offsets (or files) already archived, and the file sink's
-    commit log makes a rerun of a failed run add nothing twice.
+    It does not matter which files brought a record, or whether a file grew or
+    was copied since.  The write commits as a whole, so a run that broke off
+    is simply run again.
     """
-    rows = flatten_messages(topic_stream, keep=S.TOPIC_POSITION, fill=True, fetch_as="text")
-    q = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(path))
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    spark = topic.sparkSession
+    fresh = topic.dropDuplicates(S.TOPIC_POSITION)
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        fresh = fresh.join(spark.read.parquet(path).select(*S.TOPIC_POSITION), S.TOPIC_POSITION, "left_anti")
+    flatten_messages(fresh, keep=S.TOPIC_POSITION, fill=True, fetch_as="text").write.mode("append").parquet(path)
 
 
 # Jobs over a folder of tables -------------------------------------------------------------
@@ -136,15 +136,15 @@ def archive_by_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     path = run_dir(spark, "archive-by-date")
     refresh_archive_by_date(_topic(spark, tables_dir), path)
-    return spark.read.parquet(path).select(*S.FLAT_COLUMNS, "fetch_date")
+    return spark.read.parquet(path).select(
+        *S.FLAT_COLUMNS, F.col("fetch_date").cast("date").alias("fetch_date"))  # untyped if no record has a time
 
 
 def archive_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append to an archive only the records no earlier run archived; return the archive."""
     use_utc(spark)
     base = run_dir(spark, "archive-incremental")
-    stream = stream_topic(spark, f"{tables_dir.rstrip('/')}/power_topic.parquet")
-    append_new_records(stream, f"{base}/archive", f"{base}/checkpoint")
+    append_new_records(_topic(spark, tables_dir), f"{base}/archive")
     return spark.read.parquet(f"{base}/archive")
 
 

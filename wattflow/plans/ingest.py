@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattflow.functions.messages import decode
 from wattflow.schemas import TOPIC_SCHEMA
 from wattflow.session import run_dir, use_utc
 from wattflow.sources.stores import read_api_responses, read_manifest
@@ -33,14 +34,12 @@ def classify_answers(answers: DataFrame, manifest: DataFrame) -> DataFrame:
     known = (manifest.where(F.col("headers").getField("zone").isNotNull())
              .select(F.col("id").alias("manifest_id")).distinct().withColumn("_known", F.lit(True)))
     a = answers.join(F.broadcast(known), "manifest_id", "left")
-    # json_object_keys reads the top level of an object (NULL otherwise) but stops after it,
-    # so text after the closing brace is caught separately.
     keys = F.json_object_keys(F.col("body"))
-    whole = F.rtrim(F.col("body"), F.lit(" \t\n\r")).endswith("}")
+    whole = decode(F.col("body"), T.StructType([T.StructField("zone", T.StringType())])).isNotNull()
     reason = (F.when(F.col("_known").isNull(), "unknown_zone")
               .when(F.col("status").isNull(), "no_response")
               .when((F.col("status") < 200) | (F.col("status") > 299), "http_status")
-              .when(keys.isNull() | ~whole, "not_json_object"))
+              .when(keys.isNull() | ~F.coalesce(whole, F.lit(False)), "not_json_object"))
     return a.select(*answers.columns, reason.alias("reason"), keys.alias("_keys"))
 
 
@@ -76,13 +75,14 @@ def topic_records(messages: DataFrame, partitions: int = 12, topic: str = TOPIC_
     """Messages as topic records: partition by zone id, offset increasing with fetch time.
 
     A broker assigns offsets itself; for a file-backed topic the offset is the
-    fetch time in microseconds plus the answer id, which grows per partition.
+    fetch time in seconds, then the answer's id, so it grows per partition and no
+    two answers share one.
     """
     return messages.select(
         F.lit(None).cast("binary").alias("key"), F.col("message").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.pmod(F.xxhash64("manifest_id"), F.lit(partitions)).cast("int").alias("partition"),
-        (F.unix_micros("requested_at") * 1000 + F.pmod(F.col("response_id"), F.lit(1000))).alias("offset"),
+        (F.unix_seconds("requested_at") * (1 << 30) + F.pmod(F.col("response_id"), F.lit(1 << 30))).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
 
 
@@ -96,11 +96,20 @@ def publish(records: DataFrame, path: str | None = None, fmt: str = "parquet", *
     return write_counted(records.select(*TOPIC_SCHEMA.names), lambda d: d.write.mode("append").format(fmt).save(path))
 
 
-def sweep(answers: DataFrame, manifest: DataFrame, topic_path: str, partitions: int = 12) -> tuple[int, DataFrame]:
-    """Publish every accepted answer once; return (messages published, refused answers)."""
-    c = classify_answers(answers, manifest)
-    accepted = c.where(F.col("reason").isNull())
-    n = publish(topic_records(stamped_messages(accepted), partitions), topic_path)
+def sweep(answers: DataFrame, manifest: DataFrame, topic_path: str | None = None, partitions: int = 12,
+          fmt: str = "parquet", **options) -> tuple[int, DataFrame]:
+    """Publish every accepted answer once; return (messages published, refused answers).
+
+    Answers are written down first: a live fetch happens once, and the report
+    describes the same answers that were published.  ``fmt`` and ``options``
+    are those of :func:`publish`.
+    """
+    spark = answers.sparkSession
+    kept = f"{run_dir(spark, 'answers')}/answers"
+    answers.write.parquet(kept)
+    answers = spark.read.schema(answers.schema).parquet(kept)
+    accepted = classify_answers(answers, manifest).where(F.col("reason").isNull())
+    n = publish(topic_records(stamped_messages(accepted), partitions), topic_path, fmt, **options)
     return n, failure_report(answers, manifest)
 
 

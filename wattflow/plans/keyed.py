@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from wattflow import schemas as S
 from wattflow.functions.checks import valid_uuid
 from wattflow.functions.readings import flatten_messages
+from wattflow.session import path_exists
 
 META = ["_src", "_ts", "_partition", "_offset"]
 REJECT_COLUMNS = ["topic", "partition", "offset", "timestamp", "id", "value"]
@@ -59,8 +60,11 @@ def resolve(rows: DataFrame) -> DataFrame:
 
 
 def create_keyed_table(spark: SparkSession, root: str, initial: DataFrame | None = None) -> None:
-    """Create the table folder if absent, optionally loading existing keyed rows as its first partition."""
-    if _exists(spark, f"{root}/data"):
+    """Create the table unless it is complete, optionally loading existing keyed rows as its first partition.
+
+    A first load that broke off is done again.
+    """
+    if any(path_exists(spark, f"{root}/data/part={part}/_SUCCESS") for part in ("seed", "compacted")):
         return
     if initial is None:
         initial = spark.createDataFrame([], S.KEYED_SCHEMA)
@@ -114,12 +118,6 @@ def compact(spark: SparkSession, root: str) -> str:
     return new_root
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def keyed_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill the topic's history into a keyed table that starts as the given live table."""
     from wattflow.session import run_dir, use_utc

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,8 @@ def merge_into_warehouse(spark: SparkSession, keyed: DataFrame, name: str) -> in
     names = S.WAREHOUSE_SCHEMA.names
     merged = kept.select(*names).unionByName(no_id.select(*names)).unionByName(fresh.select(*names))
     location = _table_location(spark, name)
-    new_location = f"{location.rstrip('/').split('/v-')[0]}/v-{uuid.uuid4().hex}"
+    base = re.sub("/v-[0-9a-f]{32}$", "", location.rstrip("/"))
+    new_location = f"{base}/v-{uuid.uuid4().hex}"
     n = write_counted(merged, lambda d: d.write.mode("overwrite").parquet(new_location))
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_location}'")
     spark.catalog.refreshTable(name)

@@ -15,14 +15,14 @@ import urllib.parse
 import urllib.request
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattflow.session import ship_package, use_utc
 from wattflow.sources.manifest import manifest_entries
 from wattflow.sources.stores import read_api_responses, read_manifest
 
-FETCH_SCHEMA = ("manifest_id string, zone string, requested_at timestamp, status int, content_type string, "
+FETCH_SCHEMA = ("response_id bigint, manifest_id string, zone string, requested_at timestamp, status int, content_type string, "
                 "body string, error string, elapsed_ms int")
 
 
@@ -55,22 +55,34 @@ def http_get(url: str, zone: str, token: str | None, timeout: float = 10.0) -> d
     return out
 
 
-def fetch_zones(manifest: DataFrame, url: str, partitions: int = 4, timeout: float = 10.0) -> DataFrame:
-    """One HTTP fetch per manifest entry with a zone; returns status, body and error per entry."""
+def answer_id(sweep: int, entry: int) -> int:
+    """The id of one answer: sweeps of up to a million manifest entries never share one."""
+    return (sweep << 20) + entry
+
+
+def fetch_zones(manifest: DataFrame, url: str, partitions: int = 4, timeout: float = 10.0,
+                sweep: int | None = None) -> DataFrame:
+    """One HTTP fetch per manifest entry with a zone; returns status, body and error per entry.
+
+    ``sweep`` numbers the poll round (default: the time in seconds).
+    """
     import pandas as pd
 
     ship_package(manifest.sparkSession)
-    entries = manifest_entries(manifest, with_token=True).where(F.col("zone").isNotNull()).repartition(partitions)
+    entries = manifest_entries(manifest, with_token=True).where(F.col("zone").isNotNull())
+    # The manifest is a small hand-edited list.
+    entries = entries.withColumn("entry", F.row_number().over(Window.orderBy("manifest_id", "zone"))).repartition(partitions)
+    sweep = int(time.time()) if sweep is None else sweep
 
     def run(batches):
         for pdf in batches:
             rows = []
             for r in pdf.itertuples(index=False):
                 res = http_get(url, r.zone, r.token, timeout)
-                rows.append({"manifest_id": r.manifest_id, "zone": r.zone, **res})
+                rows.append({"response_id": answer_id(sweep, r.entry), "manifest_id": r.manifest_id, "zone": r.zone, **res})
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
 
-    return entries.select("manifest_id", "zone", "token").mapInPandas(run, FETCH_SCHEMA)
+    return entries.select("entry", "manifest_id", "zone", "token").mapInPandas(run, FETCH_SCHEMA)
 
 
 def replay_latest_answers(manifest: DataFrame, answers: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ import time
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-POLL_SCHEMA = ("sweep bigint, manifest_id string, zone string, requested_at timestamp, status int, "
+POLL_SCHEMA = ("response_id bigint, sweep bigint, manifest_id string, zone string, requested_at timestamp, status int, "
                "content_type string, body string, error string, elapsed_ms int")
 
 
@@ -64,16 +64,16 @@ class ZonePollReader(DataSourceStreamReader):
             zone = (r.get("headers") or {}).get("zone")
             if zone is None:
                 continue
-            entries.append((r.get("id"), zone, (r.get("params") or {}).get("auth-token")))
+            entries.append((len(entries), r.get("id"), zone, (r.get("params") or {}).get("auth-token")))
         n = max(1, min(self.partitions_n, len(entries)))
         return [_Sweep(end["sweep"], entries[i::n]) for i in range(n)]
 
     def read(self, partition: _Sweep):
-        from wattflow.sources.fetch import http_get
+        from wattflow.sources.fetch import answer_id, http_get
 
-        for manifest_id, zone, token in partition.entries:
+        for entry, manifest_id, zone, token in partition.entries:
             res = http_get(self.url, zone, token, self.timeout)
-            yield (partition.sweep, manifest_id, zone, res["requested_at"], res["status"], res["content_type"],
+            yield (answer_id(partition.sweep, entry), partition.sweep, manifest_id, zone, res["requested_at"], res["status"], res["content_type"],
                    res["body"], res["error"], res["elapsed_ms"])
 
     def commit(self, end: dict) -> None:

@@ -8,7 +8,7 @@ from wattflow.plans.keyed import create_keyed_table, read_keyed, write_batch
 from wattflow.session import run_dir, use_utc
 from wattflow.sources.stores import read_live
 from wattflow.sources.topic import spread, stream_topic
-from wattflow.streaming.runner import checkpoint_tag, run_to_end
+from wattflow.streaming.runner import checkpoint_tag, require_matching_checkpoint, run_to_end
 
 
 def upsert_stream(topic_stream: DataFrame, root: str, checkpoint: str, bounded: bool = True,
@@ -21,6 +21,8 @@ def upsert_stream(topic_stream: DataFrame, root: str, checkpoint: str, bounded:
     # Partitions carry the checkpoint's tag: a restart rewrites its own batches, while a
     # stream on a new checkpoint (whose batch numbers start again at 0) cannot collide.
     tag = checkpoint_tag(checkpoint)
+    # A lost checkpoint would start again at batch 0 under the same tag and replace old batches.
+    require_matching_checkpoint(topic_stream.sparkSession, checkpoint, f"{root}/data/part=s{tag}-b{0:012d}")
 
     def upsert(df: DataFrame, batch_id: int) -> None:
         batch = spread(df).persist()

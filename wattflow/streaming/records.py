@@ -115,26 +115,31 @@ def raised_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/alerts")
 
 
-def poll_stream(answers_stream: DataFrame, manifest: DataFrame, root: str, checkpoint: str, partitions: int = 12):
+def poll_stream(answers_stream: DataFrame, manifest: DataFrame, root: str, checkpoint: str, partitions: int = 12,
+                fmt: str = "parquet", **options):
     """Publish each streamed fetch answer that is accepted; report the rest.
 
     Messages of micro-batch n go to topic partition folder ``batch=n``; a replayed
     batch rewrites its folder, so every answer is published once even though
-    each run stamps fresh ids.
+    each run stamps fresh ids.  Answers are written down before they are used, so
+    each URL is fetched once.  With ``fmt="kafka"`` messages go to a broker, which
+    may get a replayed batch twice.
     """
-    from wattflow.plans.ingest import classify_answers, failure_report, stamped_messages, topic_records
+    from wattflow.plans.ingest import classify_answers, failure_report, publish, stamped_messages, topic_records
 
     def step(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            c = classify_answers(df, manifest)
-            msgs = topic_records(stamped_messages(c.where(F.col("reason").isNull())), partitions)
-            msgs.write.mode("overwrite").parquet(batch_partition(f"{root}/topic", batch_id))
-            failure_report(df, manifest).write.mode("overwrite").parquet(batch_partition(f"{root}/failures", batch_id))
-        finally:
-            df.unpersist()
-
-    require_matching_checkpoint(answers_stream.sparkSession, checkpoint, f"{root}/topic")
+        kept = batch_partition(f"{root}/answers", batch_id)
+        df.write.mode("overwrite").parquet(kept)
+        df = df.sparkSession.read.schema(df.schema).parquet(kept)
+        accepted = classify_answers(df, manifest).where(F.col("reason").isNull())
+        records = topic_records(stamped_messages(accepted), partitions)
+        if fmt == "kafka":
+            publish(records, None, fmt, **options)
+        else:
+            records.write.mode("overwrite").format(fmt).options(**options).save(batch_partition(f"{root}/topic", batch_id))
+        failure_report(df, manifest).write.mode("overwrite").parquet(batch_partition(f"{root}/failures", batch_id))
+
+    require_matching_checkpoint(answers_stream.sparkSession, checkpoint, f"{root}/answers")
     return run_to_end(answers_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint))
 
 

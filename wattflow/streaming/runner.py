@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattflow.session import path_exists
+
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -34,22 +36,16 @@ def restore_state_provider(spark: SparkSession, previous: str | None) -> None:
         spark.conf.set(key, previous)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def require_matching_checkpoint(spark: SparkSession, checkpoint: str, *outputs: str) -> None:
     """Refuse to start a new checkpoint against outputs an earlier checkpoint wrote.
 
     Outputs are partitioned by micro-batch number, and numbers restart with a
     new checkpoint, so the new stream would overwrite the old one's batches.
     """
-    if _exists(spark, f"{checkpoint}/offsets"):
+    if path_exists(spark, f"{checkpoint}/offsets"):
         return
     for out in outputs:
-        if _exists(spark, out):
+        if path_exists(spark, out):
             raise ValueError(f"{out} holds output of another checkpoint; use that checkpoint or a new output folder")
 
 
@@ -84,12 +80,9 @@ def write_updates(root: str):
 
 def latest_per_key(spark: SparkSession, root: str, keys: list[str], schema=None) -> DataFrame:
     """Each key's row from the newest batch that emitted it (an update-mode sink resolved on read)."""
-    try:
-        rows = spark.read.parquet(root)
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and not path_exists(spark, root):  # no micro-batch has written anything
         return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(root)
     values = [c for c in rows.columns if c not in keys and c != "batch"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_r"))
     return latest.select(*keys, *[F.col("_r").getField(c).alias(c) for c in values])
