@@ -70,9 +70,10 @@ def write_level(rows: DataFrame, folder: str, name: str) -> list[tuple[int, int,
     root = _mounted(folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        filled = [batch for batch in batches if batch.num_rows]
+        if not filled:
             return
+        table = pa.Table.from_batches(filled)
         numbers = table.column("range").to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
         for begin, end in zip(cuts[:-1], cuts[1:]):
