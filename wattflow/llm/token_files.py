@@ -47,9 +47,14 @@ class PieceTokenizer:
         self.pieces: dict[str, bytes] = {}
 
     def _learn(self, pieces: set[str]) -> None:
-        new = sorted(pieces - self.pieces.keys())
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.pieces.update((piece, np.array(x.ids, "<u2").tobytes()) for piece, x in zip(new, found))
+        new = pieces - self.pieces.keys()
+        # A word of ASCII letters needs no splitting or composing, only its merges.
+        plain = {piece for piece in new if piece.isascii() and piece.isalpha()}
+        merges = self.tokenizer.model.tokenize
+        self.pieces.update((word, b"".join([x.id.to_bytes(2, "little") for x in merges(word.lower())])) for word in plain)
+        rest = sorted(new - plain)
+        found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        self.pieces.update((piece, np.array(x.ids, "<u2").tobytes()) for piece, x in zip(rest, found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids as little-endian unsigned 16-bit numbers."""
