@@ -35,5 +35,6 @@ def test_poll_source_fetches_every_zone_once_per_sweep(spark):
     assert ok and all(r["status"] == 200 and json.loads(r["body"])["zone"] == r["zone"] for r in ok)
     missing = rows.where("zone = 'XX'").collect()
     assert missing and all(r["status"] is None and r["error"] for r in missing)
-    classified = classify_answers(rows.withColumnRenamed("sweep", "response_id"), manifest)
+    classified = classify_answers(rows, manifest)
+    assert rows.select("response_id").distinct().count() == rows.count()
     assert classified.where("reason IS NULL").count() == len(ok)
