@@ -15,7 +15,7 @@ labelled documents of both kinds every score is 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -124,7 +124,7 @@ class Classifier:
         chosen = (labels[owner] == 0) | (rank == 0)
         self.weights = fit(x[:, chosen], there[:, chosen], labels[owner[chosen]])
         best = np.full(len(labels), -np.inf)
-        np.maximum.at(best, owner, logits(self.weights, x, there))
+        np.maximum.at(best, owner, _window_logits(self.weights, lambda part: x[:, part], there))
         self.scale, self.shift = _calibrated(best, labels)
         self.signs = Signs(parsed, labels)
 
@@ -134,11 +134,17 @@ class Classifier:
         text = Text(column)
         values = self.signs.inputs(text)
         at, real, first = windows(text.words)
-        found = np.concatenate([logits(self.weights, values[at[:, i: i + 4096]], real[:, i: i + 4096]) for i in range(0, at.shape[1], 4096)])
+        found = _window_logits(self.weights, lambda part: values[at[:, part]], real)
         best = np.maximum.reduceat(found, first).astype(np.float64)
         return 1 / (1 + np.exp(-np.clip(self.scale * best + self.shift, -50, 50)))
 
 
+def _window_logits(weights: dict, inputs: Callable[[slice], np.ndarray], real: np.ndarray) -> np.ndarray:
+    """Logits of all windows, some thousands at a time, as their states take far more memory than their words."""
+    parts = [slice(i, i + 4096) for i in range(0, real.shape[1], 4096)]
+    return np.concatenate([logits(weights, inputs(part), real[:, part]) for part in parts])
+
+
 def _calibrated(best: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a logistic fit of the labels on documents' highest logits, by Newton's method."""
     middle, spread = best.mean(), best.std() + 1e-6
