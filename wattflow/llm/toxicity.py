@@ -15,6 +15,7 @@ labelled documents of both kinds every score is 0.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -39,12 +40,14 @@ class Text:
     """Words of a column, with a number for the character triple at every byte."""
 
     def __init__(self, column: pa.Array):
-        data, bounds = value_bytes(column)
-        self.words = Words(data, bounds, ALPHANUMERIC)
-        padded = np.zeros(len(data) + 2, np.uint32)
-        padded[:-2] = _LOWER[data]
+        self.data, bounds = value_bytes(column)
+        self.words = Words(self.data, bounds, ALPHANUMERIC)
+
+    def triples(self) -> np.ndarray:
+        padded = np.zeros(len(self.data) + 2, np.uint32)
+        padded[:-2] = _LOWER[self.data]
         joined = padded[:-2] | padded[1:-1] << np.uint32(8) | padded[2:] << np.uint32(16)
-        self.triples = (joined * np.uint32(2654435761)) >> np.uint32(32 - TRIPLE_BITS)
+        return (joined * np.uint32(2654435761)) >> np.uint32(32 - TRIPLE_BITS)
 
 
 def _log_odds(toxic: np.ndarray, clean: np.ndarray, documents: tuple[int, int]) -> np.ndarray:
@@ -67,7 +70,7 @@ class Signs:
         self.word = _log_odds(toxic, clean, documents)
         triples = np.zeros((2, 1 << TRIPLE_BITS))
         for text, kind in zip(texts, labels):
-            triples[kind, np.unique(text.triples)] += 1
+            triples[kind, np.unique(text.triples())] += 1
         self.triple = _log_odds(triples[1], triples[0], documents)
 
     def inputs(self, text: Text) -> np.ndarray:
@@ -78,8 +81,8 @@ class Signs:
         out = np.zeros((len(words.hash) + 1, 3), np.float32)
         at, row = self.index.find(words.hash)
         out[at, 0] = self.word[row]
-        total = np.zeros(len(text.triples) + 1)
-        np.cumsum(self.triple[text.triples], out=total[1:])
+        total = np.zeros(len(text.data) + 1)
+        np.cumsum(self.triple[text.triples()], out=total[1:])
         last = np.maximum(words.end - 2, words.start + 1)
         out[:-1, 1] = (total[last] - total[words.start]) / (last - words.start)
         out[:-1, 2] = 1
@@ -101,11 +104,11 @@ def windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Classifier:
     """Scores the texts of a column."""
 
-    def __init__(self, texts: list[str], labels: np.ndarray):
+    def __init__(self, texts: pa.Array, labels: np.ndarray):
         self.ready = len(set(labels.tolist())) == 2
         if not self.ready:
             return
-        parsed = [Text(pa.array([text], pa.string())) for text in texts]
+        parsed = [Text(texts.slice(i, 1)) for i in range(len(texts))]
         half = np.arange(len(labels)) % 2
         signs = [Signs([t for t, h in zip(parsed, half) if h == k], labels[half == k]) for k in (0, 1)]
         inputs, real, kinds, owner = [], [], [], []
@@ -159,11 +162,23 @@ def _calibrated(best: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
-    """Train on at most sample labelled documents. labels: doc_id and toxic (0 or 1)."""
+    """Train on at most sample labelled documents, in a task. labels: doc_id and toxic (0 or 1)."""
+    ship_package(documents.sparkSession)
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(sample).collect()
-    return Classifier([row.text or "" for row in rows], np.array([row.toxic for row in rows], np.int64))
+    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(sample).select("text", F.col("toxic").cast("bigint").alias("toxic")))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if parts:
+            examples = pa.Table.from_batches(parts).combine_chunks()
+            texts = examples.column("text").cast(pa.large_string()).combine_chunks()
+            classifier = Classifier(texts, examples.column("toxic").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(classifier)], pa.binary())], ["classifier"])
+
+    trained = rows.mapInArrow(train, "classifier binary").collect()
+    return pickle.loads(trained[0].classifier) if trained else Classifier(pa.array([], pa.string()), np.zeros(0, np.int64))
 
 
 def with_toxicity(documents: DataFrame, classifier: Classifier, name: str = "toxicity") -> DataFrame:
