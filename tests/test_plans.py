@@ -1,6 +1,6 @@
 """Physical-plan properties of the hot paths."""
 
-from wattflow.operators import topic_stats, zone_stats
+from wattflow.operators import series, topic_stats, zone_stats
 from wattflow.plans.archive import archive_rows
 from wattflow.sources.topic import read_topic
 
@@ -42,3 +42,12 @@ def test_border_jobs_decode_each_message_once(spark, sf001):
     topic = read_topic(spark, f"{sf001}/power_topic.parquet")
     for job in (flows.border_flows, flows.border_flow_reconciliation):
         assert _plan(job(topic)).count("from_json") == 1, job.__name__
+
+
+def test_sessions_and_ramps_shuffle_readings_as_they_are(spark, sf001):
+    live = spark.read.parquet(f"{sf001}/live_readings.parquet")
+    sessions, ramps = _plan(series.polling_sessions(live)), _plan(series.source_ramp_rates(live))
+    assert sessions.count("FileScan parquet") == 1 and "Join" not in sessions
+    # Only the small table of edges reads the readings again, and only the result is unpivoted.
+    assert ramps.count("FileScan parquet") == 2 and ramps.count("Generate inline") == 1
+    assert ramps.index("Generate inline") < ramps.index("HashAggregate")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattflow import schemas as S
-from wattflow.operators.ordered import bucket_of, carry, with_position, with_previous
+from wattflow.operators.ordered import bucket_of, carry, with_previous
 from wattflow.session import ship_package, use_utc
 from wattflow.sources.stores import read_live
 
@@ -57,53 +57,44 @@ def reading_gaps(live: DataFrame, gap_seconds: int = 900) -> DataFrame:
         _seconds_between(F.col("prev_getdatadatetime"), F.col("getdatadatetime")).alias("gap_seconds"))
 
 
+def _grouped_by_gap(rows: DataFrame, keys: list[str], start: str, end: str, gap_seconds: int) -> DataFrame:
+    """Add the number of the session in keys: a row opens one when it starts over the gap after the row before it ends."""
+    w = Window.partitionBy(*keys).orderBy(start)
+    since = F.unix_micros(start) - F.unix_micros(F.lag(end).over(w))
+    x = rows.withColumn("_opens", F.coalesce((since > F.lit(gap_seconds * 1_000_000)).cast("int"), F.lit(1)))
+    return x.withColumn("_session", F.sum("_opens").over(w)).drop("_opens")
+
+
 def polling_sessions(live: DataFrame, gap_seconds: int = 900) -> DataFrame:
     """Runs of a zone's readings with no step longer than ``gap_seconds``.
 
-    A row opens a session when it is the zone's first or follows its previous
-    row by more than the gap.  Each opening row finds the next opening row; the
-    row before that closes the session, and positions give the row count.
+    Readings are first joined to sessions within each hour, which leaves at most
+    one row per gap length and zone; only those rows are then joined across hours.
     """
-    kept = _timed(live).select("zone", "id", "getdatadatetime")
-    ordered = ["id"]
-    x = with_previous(kept, ZONE, "getdatadatetime", ordered, ["getdatadatetime"])
-    x = with_position(x, ZONE, "getdatadatetime", ordered)
-    opens = (F.col("prev_getdatadatetime").isNull()
-             | ((F.unix_micros("getdatadatetime") - F.unix_micros("prev_getdatadatetime"))
-                > F.lit(gap_seconds * 1_000_000)))
-    x = x.withColumn("opens", opens)
-    nxt = F.when(F.col("opens"), F.struct(F.col("prev_getdatadatetime").alias("end"),
-                                         (F.col("position") - 1).alias("end_position")))
-    x = carry(x, ZONE, "getdatadatetime", ordered, {"next_open": nxt}, direction="next")
-    starts = x.where("opens")
-    last = kept.groupBy("zone").agg(F.max("getdatadatetime").alias("last_time"), F.count(F.lit(1)).alias("n"))
-    s = starts.join(last, "zone")
-    end = F.coalesce(F.col("next_open.end"), F.col("last_time"))
-    end_pos = F.coalesce(F.col("next_open.end_position"), F.col("n"))
-    return s.select("zone", F.col("getdatadatetime").alias("session_start"), end.alias("session_end"),
-                    (end_pos - F.col("position") + 1).cast("bigint").alias("readings"))
+    hours = _timed(live).select("zone", bucket_of(F.col("getdatadatetime"), 3600).alias("_hour"), "getdatadatetime")
+    ends = {"session_start": F.min, "session_end": F.max}
+    parts = _grouped_by_gap(hours, ["zone", "_hour"], "getdatadatetime", "getdatadatetime", gap_seconds).groupBy(
+        "zone", "_hour", "_session").agg(*[pick("getdatadatetime").alias(name) for name, pick in ends.items()],
+                                         F.count(F.lit(1)).alias("readings"))
+    whole = _grouped_by_gap(parts.drop("_hour", "_session"), ZONE, "session_start", "session_end", gap_seconds)
+    return whole.groupBy("zone", "_session").agg(*[pick(name).alias(name) for name, pick in ends.items()],
+                                                 F.sum("readings").alias("readings")).drop("_session")
 
 
 def source_ramp_rates(live: DataFrame) -> DataFrame:
     """Per zone and consumption source: pairs, largest rise and largest fall between readings.
 
-    Each source has its own series of non-NULL values, so the rows are first
-    unpivoted to (zone, source) series.
+    Each source has its own series of non-NULL values; every row looks up the
+    value before it in all of them at once, so rows are shuffled once and as they are.
     """
-    kept = _timed(live)
-    long = kept.select("zone", "id", "getdatadatetime", F.inline(F.array(
-        *[F.struct(F.lit(s).alias("source"), F.col(f"cons_{s}").cast("bigint").alias("mw")) for s in S.SOURCES])))
-    long = long.where(F.col("mw").isNotNull())
-    pairs = with_previous(long, ["zone", "source"], "getdatadatetime", ["id"], ["mw"])
-    change = F.col("mw") - F.col("prev_mw")
-    per = pairs.groupBy("zone", "source").agg(
-        F.count(F.col("prev_mw")).alias("pairs"), F.max(change).alias("max_ramp_up"),
-        F.min(change).alias("max_ramp_down"))
-    # Every zone with rows has a row for each source, even when that source is never reported.
-    zones = kept.select("zone").distinct()
-    grid = zones.select("zone", F.explode(F.array(*[F.lit(s) for s in S.SOURCES])).alias("source"))
-    return grid.join(per, ["zone", "source"], "left").select(
-        "zone", "source", F.coalesce(F.col("pairs"), F.lit(0)).alias("pairs"), "max_ramp_up", "max_ramp_down")
+    values = {s: F.col(f"cons_{s}").cast("bigint") for s in S.SOURCES}
+    kept = _timed(live).select("zone", "id", "getdatadatetime", *[f"cons_{s}" for s in S.SOURCES])
+    x = carry(kept, ZONE, "getdatadatetime", ["id"], {f"_before_{s}": value for s, value in values.items()})
+    changes = {s: value - F.col(f"_before_{s}") for s, value in values.items()}
+    per = x.groupBy("zone").agg(*[
+        F.struct(F.lit(s).alias("source"), F.count(change).alias("pairs"), F.max(change).alias("max_ramp_up"),
+                 F.min(change).alias("max_ramp_down")).alias(s) for s, change in changes.items()])
+    return per.select("zone", F.inline(F.array(*S.SOURCES)))
 
 
 def rolling_consumption_avg(live: DataFrame, window_seconds: int = 3600) -> DataFrame:
