@@ -208,6 +208,16 @@ def test_words_that_give_a_person_away_go(spark):
     assert all(got[i].text == texts[i] for i in range(6, len(texts)))
 
 
+def test_revealing_words_go_wherever_they_stand(spark):
+    # An invented person, also named far from the address and in a text without one.
+    texts = [f"{_prose(50 + i, 12)} Zebediah writes from zeb@mail.example today {_prose(80 + i, 40)}" for i in range(6)]
+    texts[0] += " so says ZEBEDIAH"
+    texts += ["é 😀 Zebediah, and zebediah's dog"] + [_prose(100 + i, 40) + " writes from home today" for i in range(400)]
+    got = _rows(sanitise.sanitised(_documents(spark, texts)))
+    assert got[0].text.endswith(" so says [term]") and got[6].text == "é 😀 [term], and [term]'s dog"
+    assert all(got[i].text == texts[i] for i in range(7, len(texts)))
+
+
 # Models ---------------------------------------------------------------------------------
 
 

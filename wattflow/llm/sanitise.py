@@ -6,7 +6,8 @@ corpus tells how often a word stands beside that entity and how often anywhere.
 What a word reveals is its mutual information with the entity, as a share of the
 entity's own information (1: who sees the word knows the entity).  Words seen
 beside an entity in several different contexts and above a threshold are
-generalised, or removed if they reveal nearly everything.
+generalised, or removed if they reveal nearly everything, in all documents and
+wherever they stand.
 
 Everything is built from SQL functions.  Spans are (start, end) in code points
 from 0, end exclusive.  Null texts have no spans.  Rows with the same id are told
@@ -36,6 +37,8 @@ CONTEXT = 60
 LEAST_CONTEXTS = 3
 GENERALISED = 0.85
 REMOVED = 0.95
+#: Hash values by which words are sorted out before they are joined; a table of them fits in every task.
+HASHES = 1 << 20
 
 
 def _digits(text: Column) -> Column:
@@ -126,6 +129,16 @@ def revealing_words(near: DataFrame, documents: DataFrame, threshold: float = GE
             .where(F.col("disclosure") >= threshold).select("entity", "word", "disclosure"))
 
 
+def _places(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """row, word, start and end wherever one of the words may stand: words with the same short hash come along."""
+    short = lambda word: F.pmod(F.xxhash64(word), F.lit(HASHES)).alias("short")
+    each = rows.select("row", "text", F.posexplode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("number", "found"))
+    likely = each.withColumn("short", short(F.lower("found"))).join(F.broadcast(words.select(short("word")).distinct()), "short", "left_semi")
+    # Split at the words up to this one, the text's last part is what follows it.
+    end = F.length("text") - F.length(F.element_at(F.split("text", WORD, F.col("number") + 2), -1))
+    return likely.select("row", F.lower("found").alias("word"), (end - F.length("found")).alias("start"), end.alias("end"))
+
+
 def personal_spans(documents: DataFrame, threshold: float = GENERALISED) -> DataFrame:
     """row (id and text hash), entities, and terms (start, end, disclosure) of every document.
 
@@ -134,7 +147,9 @@ def personal_spans(documents: DataFrame, threshold: float = GENERALISED) -> Data
     rows = documents.select(F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")).alias("row"), "text")
     marked = rows.withColumn("entities", entities(F.col("text")))
     near = written(_context_words(marked), "entity-contexts")
-    terms = (near.join(revealing_words(near, rows, threshold), ["entity", "word"])
+    revealing = written(revealing_words(near, rows, threshold).groupBy("word").agg(F.max("disclosure").alias("disclosure")), "revealing-words")
+    # A word that touches an entity is a word of its own only in the entity's context.
+    terms = (near.select("row", "word", "start", "end").union(_places(rows, revealing)).join(revealing, "word")
              .groupBy("row", "start", "end").agg(F.max("disclosure").alias("disclosure"))
              .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms")))
     return _with_terms(marked.select("row", "entities"), terms)
@@ -164,7 +179,7 @@ def _replaced(text: Column, spans: Column) -> Column:
 def sanitised(documents: DataFrame, threshold: float = GENERALISED) -> DataFrame:
     """documents with personal data in text replaced by its kind, and revealing words generalised or removed."""
     rows = documents.withColumn("row", F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")))
-    marked = personal_spans(documents, threshold).where(F.size("entities") > 0).dropDuplicates(["row"]).alias("s")
+    marked = personal_spans(documents, threshold).where((F.size("entities") > 0) | (F.size("terms") > 0)).dropDuplicates(["row"]).alias("s")
     names = F.array(*(F.lit(f"[{kind}]") for kind in KINDS))
     spans = F.array_sort(F.concat(
         F.transform("s.entities", lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end"), F.get(names, e["kind"]).alias("instead"))),
