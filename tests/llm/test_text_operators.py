@@ -218,6 +218,15 @@ def test_revealing_words_go_wherever_they_stand(spark):
     assert all(got[i].text == texts[i] for i in range(7, len(texts)))
 
 
+def test_names_beside_rare_addresses_go(spark):
+    # Invented people, whose addresses occur once and twice.
+    texts = ["Call Zebediah or zeb@mail.example today", "Call Philippa or phil@mail.example today", "today Philippa or phil@mail.example writes"]
+    texts += [_prose(100 + i, 40) + " Call home today or writes" for i in range(400)]
+    got = _rows(sanitise.sanitised(_documents(spark, texts)))
+    assert [got[i].text for i in range(3)] == ["Call [term] or [email] today", "Call [term] or [email] today", "today [term] or [email] writes"]
+    assert all(got[i].text == texts[i] for i in range(3, len(texts)))
+
+
 # Models ---------------------------------------------------------------------------------
 
 

@@ -4,9 +4,9 @@ E-mail addresses, IP addresses, card and telephone numbers are found by
 pattern.  Around each such entity, the words of its context are candidates: the
 corpus tells how often a word stands beside that entity and how often anywhere.
 What a word reveals is its mutual information with the entity, as a share of the
-entity's own information (1: who sees the word knows the entity).  Words seen
-beside an entity in several different contexts and above a threshold are
-generalised, or removed if they reveal nearly everything, in all documents and
+entity's own information (1: who sees the word knows the entity).  The estimate is
+smoothed, so a single meeting counts, but for less than many.  Words above a
+threshold are generalised, or removed if they reveal nearly everything, in all documents and
 wherever they stand.
 
 Everything is built from SQL functions.  Spans are (start, end) in code points
@@ -33,8 +33,8 @@ WORD = r"[\p{L}\p{N}]{3,}"
 
 #: Characters of context on either side of an entity.
 CONTEXT = 60
-#: Different contexts in which a word must stand beside an entity.
-LEAST_CONTEXTS = 3
+#: Occurrences added to each word's own, with the entity beside them as often as in the whole corpus.
+PRIOR = 1.0
 GENERALISED = 0.85
 REMOVED = 0.95
 #: Hash values by which words are sorted out before they are joined; a table of them fits in every task.
@@ -116,15 +116,15 @@ def revealing_words(near: DataFrame, documents: DataFrame, threshold: float = GE
 
     near: rows of words near entities; documents: all texts, for the words' counts.
     """
-    pairs = near.groupBy("entity", "word").agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts")).where(
-        F.col("contexts") >= LEAST_CONTEXTS)
+    pairs = near.groupBy("entity", "word").agg(F.count("*").alias("together"))
     counts = documents.select(F.explode(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))).alias("word")).groupBy(
         F.lower("word").alias("word")).agg(F.count("*").alias("times"))
     mentions = near.groupBy("entity").agg(F.count_distinct("row", "context").alias("mentions"))
     total = documents.count()
     # Of all documents, how many bits single out those with the entity, and how many are left once the word is seen?
-    bits = F.log2(F.lit(float(total + 1)) / F.least("mentions", F.lit(total)))
-    left = -F.log2(F.least(F.col("together") / F.col("times"), F.lit(1.0)))
+    share = F.least("mentions", F.lit(total)) / F.lit(float(total + 1))
+    bits = -F.log2(share)
+    left = -F.log2((F.least("together", "times") + PRIOR * share) / (F.col("times") + PRIOR))
     return (pairs.join(counts, "word").join(mentions, "entity").withColumn("disclosure", 1 - left / bits)
             .where(F.col("disclosure") >= threshold).select("entity", "word", "disclosure"))
 
