@@ -252,6 +252,12 @@ def test_language_model_counts_and_predicts(spark):
     assert all(r.score < 0 for r in words.values())
 
 
+def test_language_model_knows_runs_of_three_seen_once(spark):
+    model = language_model.train(_documents(spark, ["red fox runs", "blue fox sleeps", "blue cat runs", "red cat sleeps"]))
+    got = _rows(language_model.score(_documents(spark, ["red fox runs", "red fox sleeps", "red fox cat"]), model))
+    assert got[0].score > got[1].score + 0.1 and got[1].score > got[2].score + 0.1
+
+
 def test_gradients_are_right():
     random = np.random.default_rng(1)
     x, real, labels = random.standard_normal((5, 4, 3)), random.random((5, 4)) < 0.8, np.array([0, 1, 1, 0])

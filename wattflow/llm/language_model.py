@@ -8,9 +8,8 @@ tasks map them into memory and read only the pages they search.  Counts are
 discounted and interpolated with the next shorter context; what a context gives
 away, and all counts, are stored as 16-bit logarithms.
 
-N-grams of two and more words that occur once are left out, as their weight goes
-to shorter contexts.  A longer one can only repeat if its parts do, so others
-are not even counted.
+N-grams that occur once are kept too: most of what a text shares with the
+training texts beyond single words was seen only once.
 
 A-Z count as a-z.  Each text ends with an end token.  Null and empty texts
 consist of that token alone.  The shared folder must be a mounted file system.
@@ -32,9 +31,8 @@ from wattflow.llm.ordering import with_ranges, written
 from wattflow.llm.words import mix, slices, words_of
 from wattflow.session import read_table, run_dir, ship_package
 
-ORDER = 2
+ORDER = 3
 DISCOUNT = 0.75
-LEAST_COUNT = 2
 #: Entries of a level in one file.
 FILE_ROWS = 4_000_000
 #: Steps of a 16-bit logarithm to a factor of ten.
@@ -206,10 +204,9 @@ def train(documents: DataFrame, order: int = ORDER) -> Model:
     model = Model(Level(write_level(words, folder, "words"), ("n",)), total, vocabulary)
     for n in range(2, order + 1):
         grams = written(count_keys(documents, model.candidates), f"{n}-gram-counts")
-        kept = F.when(F.col("n") >= LEAST_COUNT, F.col("n") - DISCOUNT).otherwise(0.0)
-        contexts = grams.groupBy(F.floor(F.col("key") / F.lit(vocabulary)).cast("bigint").alias("key")).agg(
-            _log(F.sum("n")).alias("n"), (-_log(1 - F.sum(kept) / F.sum("n"))).alias("rest"), F.sum(kept).alias("kept")).where("kept > 0").drop("kept")
-        level = write_level(grams.where(F.col("n") >= LEAST_COUNT).select("key", _log(F.col("n") - DISCOUNT).alias("n")), folder, f"{n}-grams")
+        contexts = grams.groupBy(F.expr(f"key div {vocabulary}").alias("key")).agg(
+            _log(F.sum("n")).alias("n"), (-_log(DISCOUNT * F.count("*") / F.sum("n"))).alias("rest"))
+        level = write_level(grams.select("key", _log(F.col("n") - DISCOUNT).alias("n")), folder, f"{n}-grams")
         model.levels.append((Level(level, ("n",)), Level(write_level(written(contexts, "contexts"), folder, f"{n}-contexts"), ("n", "rest"))))
     return model
 
