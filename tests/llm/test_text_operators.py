@@ -139,6 +139,18 @@ def test_decontamination_survives_a_substitution(spark):
     assert clean.columns == df.columns and clean.count() == len(texts) - 3
 
 
+def test_replaced_words_hide_no_short_item():
+    for n in (5, 7, 9, 10, 12, 13, 15, 16, 20, 29):
+        words = _prose(n, n, 10_000).split()
+        index = decontamination.SeedIndex([0], [" ".join(words)])
+        replaced = [(i, j) for i in range(n) for j in range(i, n if n >= 15 else i + 1)]
+        texts = [" ".join(["before", *("other" if k in pair else w for k, w in enumerate(words)), "after"]) for pair in replaced]
+        found = index.overlaps(decontamination.words_of(pa.array(texts), decontamination.ALPHANUMERIC))
+        assert sorted(t for t, *_ in found) == list(range(len(texts)))
+    assert not decontamination.SeedIndex([0], ["four words and more"]).overlaps(
+        decontamination.words_of(pa.array(["four words or more"]), decontamination.ALPHANUMERIC))
+
+
 def _plain_groups(texts, percent):
     fold = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
     sets = []

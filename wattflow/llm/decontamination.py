@@ -4,16 +4,18 @@ A seed hashes some of the words in a short stretch and skips the others, by a
 fixed mask, so a passage is still found where a skipped word was replaced.
 Seeds of the benchmark items are looked up in every document; around each hit
 the two word sequences are compared along the same alignment, and an overlap
-counts if it shares enough words with few substitutions in between.
+counts if it shares enough words with few substitutions in between, or most of
+the item.
 
 The benchmark is used in blocks of bounded size, one pass over the documents for
-each, so it may be of any length.  Items shorter than a mask are sought as a
-whole.  Null or wordless texts match nothing; rows with the same id are examined
+each, so it may be of any length.  Short items have finer seeds: one replaced
+word hides no item of five or more words, and two hide none of 15 or more.  Null or wordless texts match nothing; rows with the same id are examined
 one by one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +27,13 @@ from wattflow.session import read_table, ship_package
 
 #: 1 marks a word that counts.  Any single substitution, and most pairs, leave one mask intact nearby.
 MASKS = ("11101101011", "11011011101", "1111100111")
-#: Shared words that make an overlap; shorter items must be shared as a whole.
+#: For items in which two substitutions may leave no stretch as long as a mask.
+SHORT_MASK = "11111"
+SHORT_ITEM = 30
+#: Shared words that make an overlap, with few substitutions in between.
 LEAST_WORDS = 13
+#: Share of an item's words that makes an overlap, wherever the others stand.
+LEAST_SHARE = 0.8
 #: What one substituted word costs against shared words.
 SUBSTITUTION = 3
 #: Bytes of benchmark text in one block.
@@ -48,6 +55,20 @@ def seeds(words: Words, mask: str) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[at]), at
 
 
+def needed_words(length: int) -> int:
+    """Words that a text must share with an item of this length, counted over the whole item."""
+    return math.ceil(LEAST_SHARE * length - 1e-9)
+
+
+def masks_for(length: int) -> tuple[str, ...]:
+    """The masks by which items of this many words are sought."""
+    if length >= min(map(len, MASKS)):
+        return (*MASKS, SHORT_MASK) if length < SHORT_ITEM else MASKS
+    if needed_words(length) == length:
+        return ("1" * length,) if length else ()
+    return tuple("1" * i + "0" + "1" * (length - i - 1) for i in range(length))
+
+
 class SeedIndex:
     """The seeds of a block of benchmark items."""
 
@@ -55,13 +76,14 @@ class SeedIndex:
         self.ids, self.words = ids, words_of(pa.array(texts, pa.string()), ALPHANUMERIC)
         counts = self.words.counts
         self.masks: list[tuple[str, HashIndex, np.ndarray]] = []
-        shortest = min(map(len, MASKS))
-        masks = {*MASKS, *("1" * int(n) for n in counts if 0 < n < shortest)}
-        for mask in sorted(masks):
+        lengths: dict[str, list[int]] = {}
+        for n in np.unique(counts).tolist():
+            for mask in masks_for(n):
+                lengths.setdefault(mask, []).append(n)
+        for mask in sorted(lengths):
             hashes, at = seeds(self.words, mask)
-            if len(mask) < shortest:  # whole short items only
-                own = counts[self.words.text[at]] == len(mask)
-                hashes, at = hashes[own], at[own]
+            own = np.isin(counts[self.words.text[at]], lengths[mask])
+            hashes, at = hashes[own], at[own]
             order = np.argsort(hashes, kind="stable")
             self.masks.append((mask, HashIndex(hashes[order]), at[order]))
 
@@ -81,7 +103,7 @@ class SeedIndex:
         if not hits:
             return []
         mine, theirs = np.concatenate(hits, axis=1)
-        text, item = words.text[mine], self.words.text[theirs]
+        text, item, lengths = words.text[mine], self.words.text[theirs], self.words.counts
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for t, i, shift in np.unique(np.stack([text, item, mine - theirs], axis=1), axis=0).tolist():
             begin = max(words.first[t], self.words.first[i] + shift)
@@ -92,7 +114,12 @@ class SeedIndex:
             stop = int(gain.argmax())
             start = int(score[: stop + 1].argmin())
             shared = int(same[start:stop].sum())
-            if shared >= min(LEAST_WORDS, self.words.counts[i]) and shared > best.get((t, i), (0, 0, 0))[2]:
+            if shared < LEAST_WORDS:
+                places = np.flatnonzero(same)
+                if len(places) < needed_words(int(lengths[i])):
+                    continue
+                start, stop, shared = int(places[0]), int(places[-1]) + 1, len(places)
+            if shared > best.get((t, i), (0, 0, 0))[2]:
                 own = int(begin - words.first[t])
                 best[t, i] = own + start, own + stop - 1, shared
         return [(t, i, *found) for (t, i), found in best.items()]
