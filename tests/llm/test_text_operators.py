@@ -125,6 +125,14 @@ def test_licence_phrases_and_templates(spark):
     assert got[n + 3].labels == "" and got[n + 3].score == 0 and got[0].first_word is None
 
 
+def test_licences_are_told_apart_by_name(spark):
+    notices = {"Licensed under CC BY 4.0.": "cc-by", "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc", "Licensed under CC BY-SA 4.0. nc": "cc-by,cc-by-sa",
+               "Released under the Apache License.": "", "Released under the MIT Licence.": "mit", "Released under the License mit.": "",
+               "Licensed under the Apache License, Version 2.0.": "apache-2.0"}
+    got = _rows(licences.licence_scan(_documents(spark, list(notices))))
+    assert [got[i].labels for i in range(len(notices))] == list(notices.values())
+
+
 def test_decontamination_survives_a_substitution(spark):
     items = [_prose(10 + i, 30, 10_000) for i in range(4)] + ["just five words of text", None, ""]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")

@@ -6,7 +6,9 @@ template if it holds at least four fifths of the template's distinct words.
 Words are ordered by how rare they are in the whole corpus, so only blocks with
 one of a template's rarest words are compared (prefix filter); blocks with too
 few template words (length) or too few behind the shared one (position) are
-passed over.  The filters drop no block that meets the threshold.
+passed over.  The filters drop no block that meets the threshold.  Short notices
+of different licences share most words, so a template that names its licence
+counts only where the block names it too.
 
 Fixed phrases are found beside that, as words that stand in a row.  Null and
 wordless texts have no places, no labels and score 0.
@@ -42,6 +44,11 @@ TEMPLATES = (
     ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
     ("cc0", "Released into the public domain under CC0 1.0 Universal."),
 )
+#: Words in a row that name a label's licence; one of them is enough.
+NAMES = {
+    "apache-2.0": ("apache",), "mit": ("mit license", "mit licence"), "gpl": ("general public",), "mpl-2.0": ("mozilla",),
+    "cc-by": ("cc by", "creative commons attribution"), "cc-by-nc": ("by nc",), "cc-by-sa": ("by sa", "nc sa"), "cc0": ("cc0",),
+}
 THRESHOLD = 0.8
 
 
@@ -75,6 +82,7 @@ class TemplateJoin:
         self.index, self.rank = HashIndex(vocabulary), rank
         self.words = [np.sort(rank[np.searchsorted(vocabulary, np.unique(words))]) for _, words in templates]
         self.needed = [math.ceil(threshold * len(words) - 1e-9) for words in self.words]
+        self.names = [self._names(label, words) for label, words in templates]
         self.step = max(len(words) for _, words in templates)  # blocks hold twice as many words
         self.by_prefix: dict[int, list[tuple[int, int]]] = {}
         for t, words in enumerate(self.words):
@@ -83,12 +91,29 @@ class TemplateJoin:
         self.starts_join = np.zeros(len(vocabulary), bool)
         self.starts_join[list(self.by_prefix)] = True
 
+    @staticmethod
+    def _names(label: str, template: np.ndarray) -> list[np.ndarray]:
+        """The label's names, if the template holds one of them."""
+        names = [_hashes(name) for name in NAMES.get(label, ())]
+        return names if any(np.isin(name, template).all() for name in names) else []
+
     def matches(self, words: Words) -> dict[int, dict[int, float]]:
         """For each text with a matching block: the templates found and their best containment."""
         at, row = self.index.find(words.hash)
         rank, text = self.rank[row], words.text[at]
         place = (at - words.first[text]) // self.step
         found: dict[int, dict[int, float]] = {}
+        named: dict[int, np.ndarray] = {}  # places of each template's names, once they are needed
+
+        def names_it(template: int, t: int, p: int) -> bool:
+            if not self.names[template]:
+                return True
+            if template not in named:
+                named[template] = np.sort(np.concatenate([phrase_places(words, name) for name in self.names[template]]))
+            begin = words.first[t] + p * self.step
+            first, last = np.searchsorted(named[template], [begin, min(begin + 2 * self.step, words.first[t + 1])])
+            return bool(first < last)
+
         rare = np.flatnonzero(self.starts_join[rank])
         # A word in step p belongs to the blocks that start at steps p - 1 and p.
         blocks = {(t, p - back) for t, p in set(zip(text[rare].tolist(), place[rare].tolist())) for back in (0, 1) if p >= back}
@@ -106,7 +131,7 @@ class TemplateJoin:
                     if 1 + min(len(own) - i - 1, len(block) - j - 1) < needed:
                         continue
                     shared = len(np.intersect1d(own, block, assume_unique=True))
-                    if shared >= needed:
+                    if shared >= needed and names_it(template, t, p):
                         best = found.setdefault(t, {})
                         best[template] = max(best.get(template, 0.0), shared / len(own))
         return found
