@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from wattflow.llm.quality import GOOD, Discriminant, learn, quality_scores_job, statistics, with_quality
+from wattflow.llm.quality import GOOD, Discriminant, described, learn, quality_scores_job, statistics, with_quality
 
 
 def test_densities_equal_the_formula():
@@ -41,7 +41,7 @@ def test_held_out_accuracy(spark, data_root):
 def test_no_labels_of_both_kinds(spark, labels):
     documents = spark.createDataFrame([(1, "a b", 0.1), (2, None, None), (2, None, None)], "doc_id bigint, text string, score double")
     known = spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
-    scored = with_quality(documents, learn(documents, known))
+    scored = with_quality(documents, learn(described(documents), known))
     assert scored.columns == ["doc_id", "text", "score"]
     assert [r.score for r in scored.collect()] == [0.5] * 3 and GOOD < 0.5
-    assert with_quality(documents.limit(0), learn(documents, known)).collect() == []
+    assert with_quality(documents.limit(0), learn(described(documents), known)).collect() == []

@@ -21,8 +21,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from wattflow.llm.ordering import written
 from wattflow.llm.words import SPACED, Words, slices, value_bytes
 from wattflow.session import read_table, ship_package
 
@@ -118,28 +119,48 @@ class Discriminant:
         return 1 / (1 + np.exp(-np.clip((good - poor) / SOFTENED + self.prior, -700, 700)))
 
 
-def learn(documents: DataFrame, labels: DataFrame, learned: Column | None = None) -> Discriminant:
-    """Learn from documents (doc_id, text) whose row in labels (doc_id, quality) says 0 or 1.
+def described(documents: DataFrame) -> DataFrame:
+    """doc_id and statistics of each text: some numbers in place of the text, so that joins move little."""
+    ship_package(documents.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                rows = statistics(part.column("text"))
+                ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(rows.ravel()))],
+                                                 ["doc_id", "statistics"])
+
+    columns = documents.select("doc_id", "text")
+    return columns.mapInArrow(run, StructType([columns.schema["doc_id"], StructField("statistics", ArrayType(DoubleType()))]))
+
+
+def _rows(column: pa.ListArray) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def learn(described: DataFrame, labels: DataFrame, learned: Column | None = None) -> Discriminant:
+    """Learn from described documents whose row in labels (doc_id, quality) says 0 or 1.
 
     learned: which documents may be learned from; all by default.
     """
-    ship_package(documents.sparkSession)
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    rows = documents.select("doc_id", "text").where(F.lit(True) if learned is None else learned).join(known, "doc_id")
+    rows = described.where(F.lit(True) if learned is None else learned).join(known, "doc_id")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            for part in slices(batch):
-                found, label = statistics(part.column("text")), part.column("quality").to_numpy()
-                for kind in (0, 1):
-                    mine = np.column_stack([np.ones((label == kind).sum()), found[label == kind]])
-                    total = np.zeros((2, mine.shape[1], mine.shape[1])) if total is None else total
-                    total[kind] += mine.T @ mine
+            if not batch.num_rows:
+                continue
+            found, label = _rows(batch.column("statistics")), batch.column("quality").to_numpy()
+            for kind in (0, 1):
+                mine = np.column_stack([np.ones((label == kind).sum()), found[label == kind]])
+                total = np.zeros((2, mine.shape[1], mine.shape[1])) if total is None else total
+                total[kind] += mine.T @ mine
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
 
-    parts = [np.frombuffer(row[0]) for row in rows.select("text", "quality").mapInArrow(add_up, "total binary").collect()]
+    parts = [np.frombuffer(row[0]) for row in rows.select("statistics", "quality").mapInArrow(add_up, "total binary").collect()]
     if not parts:
         return Discriminant(np.zeros(2), np.zeros((2, 1)), np.zeros((2, 1, 1)))
     size = int(np.sqrt(len(parts[0]) // 2))
@@ -147,6 +168,17 @@ def learn(documents: DataFrame, labels: DataFrame, learned: Column | None = None
     return Discriminant(total[:, 0, 0], total[:, 0, 1:], total[:, 1:, 1:])
 
 
+def scored(described: DataFrame, model: Discriminant) -> DataFrame:
+    """doc_id and score of described documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.scores(_rows(batch.column("statistics"))))],
+                                                 ["doc_id", "score"])
+
+    return described.mapInArrow(run, StructType([described.schema["doc_id"], StructField("score", DoubleType())]))
+
+
 def with_quality(documents: DataFrame, model: Discriminant, name: str = "score") -> DataFrame:
     """All columns of documents and the score of each text; a column of that name is replaced."""
     ship_package(documents.sparkSession)
@@ -164,8 +196,8 @@ def with_quality(documents: DataFrame, model: Discriminant, name: str = "score")
 
 def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of all documents, learned from four fifths of the labelled ones."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    documents = written(described(read_table(spark, tables_dir, "documents")), "statistics")
     held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0
     model = learn(documents, read_table(spark, tables_dir, "labels"), ~held_out)
-    scored = with_quality(documents, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+    return scored(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
