@@ -87,7 +87,8 @@ def test_compaction_keeps_the_resolved_table(spark, odd):
     keyed.backfill(topic, root)
     keyed.backfill(topic, root)
     before = keyed.read_keyed(spark, root)
-    _same(keyed.read_keyed(spark, keyed.compact(spark, root)), before)
+    assert keyed.compact(spark, root)
+    _same(keyed.read_keyed(spark, root), before)
 
 
 def test_manifest_json_and_http_fetch_over_file_urls(spark):

@@ -22,7 +22,7 @@ MODULES = [
     "wattflow.operators.asof", "wattflow.operators.models", "wattflow.operators.fetch_stats",
     "wattflow.plans.archive", "wattflow.plans.keyed", "wattflow.plans.warehouse", "wattflow.plans.ingest",
     "wattflow.plans.quarantine", "wattflow.sources.manifest", "wattflow.sources.fetch",
-    "wattflow.streaming.live", "wattflow.streaming.aggregates", "wattflow.streaming.records",
+    "wattflow.streaming.live", "wattflow.streaming.aggregates", "wattflow.streaming.records", "wattflow.streaming.ingest",
 ]
 
 

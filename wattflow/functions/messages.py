@@ -10,8 +10,9 @@ field-by-field behaviour:
 * names and map keys match exactly (case matters); undeclared fields are dropped;
 * a string field holding a JSON number keeps its text.
 
-Two cases need help: bytes that are not valid UTF-8 are turned into NULL before
-parsing, and a repeated map key keeps its first value.
+Three cases need help: bytes that are not valid UTF-8 are turned into NULL before
+parsing, a repeated map key keeps its first value, and a text field holding a
+fraction gets the number's own text back.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 
 from wattflow import schemas as S
 from wattflow.functions.checks import int_text
+from wattflow.functions.members import written_value
 
 
 def message_text(value="value") -> Column:
@@ -38,18 +40,27 @@ def first_key_wins(m: Column) -> Column:
     return F.when(F.size(keys) == F.size(m), m).otherwise(deduped)
 
 
+#: A field that only the element behind the message has.
+END = "end of message"
+
+
 def json_object(text: Column, schema: T.StructType) -> Column:
-    """A text read as an array of one object of ``schema``: exactly one non-NULL element if it is a JSON object.
+    """A text read as the first of two objects in an array, the second being a marker.
 
-    Reading it inside brackets makes the parser go on to the end of the text,
-    so trailing text, a second value and a record that breaks off all show.
+    The parser stops at the end of a value, or of an array, and ignores what
+    follows.  Only if the text is exactly one JSON object does the marker come
+    right behind it, so trailing text, brackets, a second value and a record that
+    breaks off all show.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    marked = T.StructType([*schema.fields, T.StructField(END, T.BooleanType())])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":true}}]')), T.ArrayType(marked),
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def only_object(read: Column) -> Column:
     """The object of a text read by :func:`json_object`; NULL for anything else."""
-    return F.when(F.size(read) == 1, F.get(read, F.lit(0)))
+    whole = (F.size(read) == 2) & F.get(read, F.lit(1)).getField(END)
+    return F.when(whole, F.get(read, F.lit(0)))
 
 
 def decode(text: Column, schema: T.StructType) -> Column:
@@ -74,7 +85,6 @@ def parsed(value="value", fields=None) -> Column:
 
 TEXT_FIELDS = {n for n, t in S.MESSAGE_FIELDS if isinstance(t, T.StringType)}
 _RENDERED_FLOAT = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
-_WS = "[ \\t\\n\\r]*"
 
 
 def number_as_sent(field: str, decoded: Column, text: Column) -> Column:
@@ -84,8 +94,8 @@ def number_as_sent(field: str, decoded: Column, text: Column) -> Column:
     ``1.5``, ``1e7`` becomes ``1.0E7``); only then is the number's own text
     taken from the message.
     """
-    raw = F.regexp_extract(text, f'"{field}"{_WS}:{_WS}(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(decoded.rlike(_RENDERED_FLOAT) & (raw != ""), raw).otherwise(decoded)
+    raw = written_value(text, field)
+    return F.when(decoded.rlike(_RENDERED_FLOAT), F.when(raw.startswith('"'), decoded).otherwise(raw)).otherwise(decoded)
 
 
 def message_fields(struct: Column, fields=None, text: Column | None = None) -> list[Column]:

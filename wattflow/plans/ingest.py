@@ -4,8 +4,8 @@ An answer is published when its status is 2xx, its body is a JSON object and
 its manifest id names a manifest entry with a zone.  The message is the body
 exactly as sent with three stamps in front: the fetch time, a fresh random id
 and the manifest id as a JSON string.  Keeping the body's own text means
-unknown fields, nulls and number formats reach the topic untouched; only when
-the body already holds a stamp field is the object rebuilt without it.
+unknown fields, nulls and number formats reach the topic untouched; a stamp
+field that the body already holds is cut out of it.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattflow.functions.members import without_members
 from wattflow.functions.messages import decode
 from wattflow.schemas import TOPIC_SCHEMA
 from wattflow.session import run_dir, use_utc
@@ -45,30 +46,31 @@ def classify_answers(answers: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def failure_report(answers: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every answer that is not published, with the reason it was refused."""
-    c = classify_answers(answers, manifest)
-    return c.where(F.col("reason").isNotNull()).select(
+    return refused(classify_answers(answers, manifest))
+
+
+def refused(classified: DataFrame) -> DataFrame:
+    """The report's rows among answers that :func:`classify_answers` has seen."""
+    return classified.where(F.col("reason").isNotNull()).select(
         "response_id", "manifest_id", "requested_at", "status", "error", "reason")
 
 
 def stamped_messages(accepted: DataFrame) -> DataFrame:
-    """The UTF-8 JSON message of each accepted answer, with its stamps."""
-    stamps = F.struct(F.date_format("requested_at", "yyyy-MM-dd HH:mm:ss").alias("GetDataDateTime"),
-                      F.expr("uuid()").alias("id"), F.col("manifest_id").alias("zoneid"))
-    x = accepted.withColumn("_stamp", F.to_json(stamps))
-    stamp_fields = F.expr("substring(_stamp, 2, length(_stamp) - 2)")
-    # A body holding a stamp field is rebuilt without it; otherwise its text is used as sent.
+    """The UTF-8 JSON message of each accepted answer: the body as sent, with its stamps in front.
+
+    Members of the body that are named like a stamp are cut out of its text.  An
+    answer that already has a column ``message_id`` keeps it as the message's id,
+    so that the same answer always gives the same message.
+    """
+    message_id = F.col("message_id") if "message_id" in accepted.columns else F.expr("uuid()")
+    stamps = F.to_json(F.struct(F.date_format("requested_at", "yyyy-MM-dd HH:mm:ss").alias("GetDataDateTime"),
+                                message_id.alias("id"), F.col("manifest_id").alias("zoneid")))
     has_stamp = F.arrays_overlap(F.col("_keys"), F.array(*[F.lit(s) for s in STAMPS]))
-    without = F.to_json(F.map_filter(F.expr("try_cast(try_parse_json(body) AS map<string,variant>)"),
-                                     lambda k, _: ~k.isin(*STAMPS)))
-    x = x.withColumn("_obj", F.regexp_replace(F.when(has_stamp, without).otherwise(F.col("body")), f"^{_WS}+", ""))
-    empty = F.col("_obj").rlike(f"^\\{{{_WS}*\\}}")
-    front = F.concat(F.lit("{"), stamp_fields,
-                     F.when(empty, F.lit("}")).otherwise(F.concat(F.lit(","), F.expr("substring(_obj, 2)"))))
-    # If the body cannot be rebuilt, the stamps go last so that they win for any reader.
-    back = F.concat(F.regexp_replace(F.regexp_replace("body", f"^{_WS}+", ""), f"\\}}{_WS}*$", ""),
-                    F.lit(","), stamp_fields, F.lit("}"))
-    msg = F.when(F.col("_obj").isNull(), back).otherwise(front)
-    return x.select("*", msg.alias("message")).drop("_stamp", "_obj")
+    body = F.ltrim(F.when(has_stamp, without_members(F.col("body"), STAMPS)).otherwise(F.col("body")), F.lit(" \t\n\r"))
+    x = accepted.withColumn("_stamps", F.rtrim(stamps, F.lit("}"))).withColumn("_body", body)
+    rest = F.substring("_body", F.lit(2), F.length("_body"))
+    message = F.concat("_stamps", F.when(F.col("_body").rlike(f"^\\{{{_WS}*\\}}"), "").otherwise(","), rest)
+    return x.withColumn("message", message).drop("_stamps", "_body")
 
 
 def topic_records(messages: DataFrame, partitions: int = 12, topic: str = TOPIC_NAME) -> DataFrame:
@@ -100,17 +102,18 @@ def sweep(answers: DataFrame, manifest: DataFrame, topic_path: str | None = None
           fmt: str = "parquet", **options) -> tuple[int, DataFrame]:
     """Publish every accepted answer once; return (messages published, refused answers).
 
-    Answers are written down first: a live fetch happens once, and the report
-    describes the same answers that were published.  ``fmt`` and ``options``
+    Answers are written down first, with what became of them: a live fetch
+    happens once, and the report describes the same answers that were published.  ``fmt`` and ``options``
     are those of :func:`publish`.
     """
     spark = answers.sparkSession
     kept = f"{run_dir(spark, 'answers')}/answers"
-    answers.write.parquet(kept)
-    answers = spark.read.schema(answers.schema).parquet(kept)
-    accepted = classify_answers(answers, manifest).where(F.col("reason").isNull())
+    classified = classify_answers(answers, manifest)
+    classified.write.parquet(kept)
+    classified = spark.read.schema(classified.schema).parquet(kept)
+    accepted = classified.where(F.col("reason").isNull())
     n = publish(topic_records(stamped_messages(accepted), partitions), topic_path, fmt, **options)
-    return n, failure_report(answers, manifest)
+    return n, refused(classified)
 
 
 def published_readings(topic: DataFrame) -> DataFrame:

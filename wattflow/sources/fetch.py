@@ -9,6 +9,8 @@ replays recorded answers stands in for the network.
 
 from __future__ import annotations
 
+import errno
+import re
 import time
 import urllib.error
 import urllib.parse
@@ -25,32 +27,70 @@ from wattflow.sources.stores import read_api_responses, read_manifest
 FETCH_SCHEMA = ("response_id bigint, manifest_id string, zone string, requested_at timestamp, status int, content_type string, "
                 "body string, error string, elapsed_ms int")
 
+#: What may stand in a header: visible ASCII and Latin-1 characters, and spaces between them.
+TOKEN_CHARACTERS = re.compile("(?! )[\\x20-\\x7e\\xa1-\\xff]*(?<! )")
+
 
 def zone_url(url: str, zone: str | None) -> str:
-    """The request URL of a zone: ``{zone}`` in the template is replaced, else ``?zone=`` is added."""
+    """The request URL of a zone: ``{zone}`` in the template is replaced, else a query parameter is added.
+
+    Without a zone the parameter is left out.
+    """
     if "{zone}" in url:
         return url.replace("{zone}", urllib.parse.quote(zone or "", safe=""))
-    return f"{url}?{urllib.parse.urlencode({'zone': zone or ''})}"
+    if zone is None:
+        return url
+    return f"{url}{'&' if '?' in url else '?'}{urllib.parse.urlencode({'zone': zone})}"
+
+
+class _NoRedirect(urllib.request.HTTPRedirectHandler):
+    """Redirects are answers: following one would take the token to another address."""
+
+    def redirect_request(self, *args, **kwargs):
+        return None
+
+
+def failure_kind(e: Exception) -> str:
+    """What kind of failure an exception is.  Its message is left out, as it may quote the request's headers."""
+    reason = getattr(e, "reason", None)
+    if isinstance(reason, Exception):
+        e = reason
+    number = getattr(e, "errno", None)
+    return type(e).__name__ + (f" ({errno.errorcode[number]})" if number in errno.errorcode else "")
 
 
-def http_get(url: str, zone: str, token: str | None, timeout: float = 10.0) -> dict:
-    """GET the zone's URL with the token as ``auth-token`` header; never raises, reports errors as text."""
+def _text(response) -> str:
+    charset = response.headers.get_content_charset() if response.headers else None
+    try:
+        return response.read().decode(charset or "utf-8", errors="replace")
+    except LookupError:
+        raise ValueError("unknown charset") from None
+
+
+def http_get(url: str, zone: str | None, token: str | None, timeout: float = 10.0) -> dict:
+    """GET the zone's URL with the token as ``auth-token`` header.
+
+    Never raises.  Without an answer, ``error`` names the kind of failure; it
+    never holds text of the request.
+    """
     started = time.monotonic()
     requested = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
-    req = urllib.request.Request(zone_url(url, zone), headers={"auth-token": token} if token else {})
     out = {"requested_at": requested, "status": None, "content_type": None, "body": None, "error": None,
            "elapsed_ms": None}
+    if token is not None and not TOKEN_CHARACTERS.fullmatch(token):
+        return out | {"error": "the token holds characters that a header can't carry"}
     try:
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
+        req = urllib.request.Request(zone_url(url, zone), headers={} if token is None else {"auth-token": token})
+        try:
+            resp = urllib.request.build_opener(_NoRedirect).open(req, timeout=timeout)
+        except urllib.error.HTTPError as e:  # an answer all the same
+            resp = e
+        with resp:
             status = getattr(resp, "status", None)
-            out.update(status=status if status is not None else 200, content_type=resp.headers.get("Content-Type"),
-                       body=resp.read().decode("utf-8", errors="replace"))
-    except urllib.error.HTTPError as e:
-        out.update(status=e.code, content_type=e.headers.get("Content-Type") if e.headers else None,
-                   body=e.read().decode("utf-8", errors="replace"))
+            out.update(body=_text(resp), status=200 if status is None else status,
+                       content_type=resp.headers.get("Content-Type") if resp.headers else None)
     except Exception as e:
-        out["error"] = f"{type(e).__name__}: {e}"
-        return out
+        return out | {"error": failure_kind(e)}
     out["elapsed_ms"] = int((time.monotonic() - started) * 1000)
     return out
 
@@ -61,15 +101,18 @@ def answer_id(sweep: int, entry: int) -> int:
 
 
 def fetch_zones(manifest: DataFrame, url: str, partitions: int = 4, timeout: float = 10.0,
-                sweep: int | None = None) -> DataFrame:
-    """One HTTP fetch per manifest entry with a zone; returns status, body and error per entry.
+                sweep: int | None = None, without_zone: bool = False) -> DataFrame:
+    """One HTTP fetch per manifest entry, repeats included; returns status, body and error per entry.
 
-    ``sweep`` numbers the poll round (default: the time in seconds).
+    ``sweep`` numbers the poll round (default: the time in seconds).  Entries
+    that name no zone are only asked for with ``without_zone``.
     """
     import pandas as pd
 
     ship_package(manifest.sparkSession)
-    entries = manifest_entries(manifest, with_token=True).where(F.col("zone").isNotNull())
+    entries = manifest_entries(manifest, with_token=True)
+    if not without_zone:
+        entries = entries.where(F.col("zone").isNotNull())
     # The manifest is a small hand-edited list.
     entries = entries.withColumn("entry", F.row_number().over(Window.orderBy("manifest_id", "zone"))).repartition(partitions)
     sweep = int(time.time()) if sweep is None else sweep
@@ -101,3 +144,11 @@ def zone_fetch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_latest_answers(read_manifest(spark, tables_dir), read_api_responses(spark, tables_dir))
 
 
+def zone_fetch_http_job(spark: SparkSession, tables_dir: str, url: str = "http://localhost/power-breakdown/latest") -> DataFrame:
+    """What the endpoint at ``url`` answers to each manifest row, or the kind of failure.
+
+    The default is an endpoint, or a forwarder to one, on every worker itself.
+    """
+    use_utc(spark)
+    answers = fetch_zones(read_manifest(spark, tables_dir), url, without_zone=True)
+    return answers.select("manifest_id", "zone", "status", "body", "error")

@@ -42,7 +42,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
+def source_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """(folder, file-name filter) for a path that may name one file of a folder."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -68,7 +68,7 @@ def stream_topic(
     if fmt == "kafka":
         opts = {"startingOffsets": "earliest", "failOnDataLoss": "false", **options}
         return spark.readStream.format("kafka").options(**opts).load()
-    folder, name = _split_file(spark, path)
+    folder, name = source_folder(spark, path)
     reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt).options(**options)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)

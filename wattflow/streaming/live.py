@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattflow.plans.keyed import create_keyed_table, read_keyed, write_batch
+from wattflow.plans.keyed import compact, create_keyed_table, read_keyed, write_batch
 from wattflow.session import run_dir, use_utc
 from wattflow.sources.stores import read_live
 from wattflow.sources.topic import spread, stream_topic
@@ -12,9 +12,11 @@ from wattflow.streaming.runner import checkpoint_tag, require_matching_checkpoin
 
 
 def upsert_stream(topic_stream: DataFrame, root: str, checkpoint: str, bounded: bool = True,
-                  processing_time: str | None = None):
+                  processing_time: str | None = None, compact_every: int | None = None):
     """Upsert every micro-batch into the keyed table at ``root``; rejected records go to its rejects.
 
+    With ``compact_every`` the table is compacted after so many micro-batches, before the next is written.
+
     Each batch lands in partition ``b<batch id>``: a batch replayed after a stop
     rewrites the same partition, and readers resolve ids across partitions.
     """
@@ -25,11 +27,9 @@ def upsert_stream(topic_stream: DataFrame, root: str, checkpoint: str, bounded:
     require_matching_checkpoint(topic_stream.sparkSession, checkpoint, f"{root}/data/part=s{tag}-b{0:012d}")
 
     def upsert(df: DataFrame, batch_id: int) -> None:
-        batch = spread(df).persist()
-        try:
-            write_batch(batch, root, f"s{tag}-b{batch_id:012d}")
-        finally:
-            batch.unpersist()
+        if compact_every and batch_id and batch_id % compact_every == 0:
+            compact(df.sparkSession, root)
+        write_batch(spread(df), root, f"s{tag}-b{batch_id:012d}")
 
     writer = topic_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     if processing_time and not bounded:
@@ -38,10 +38,11 @@ def upsert_stream(topic_stream: DataFrame, root: str, checkpoint: str, bounded:
 
 
 def run_live_stream(spark: SparkSession, topic_path: str, root: str, checkpoint: str, initial: DataFrame | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, compact_every: int | None = None) -> DataFrame:
     """Drain the topic into the keyed table (created with ``initial`` rows if absent); return the table."""
     create_keyed_table(spark, root, initial)
-    upsert_stream(stream_topic(spark, topic_path, max_files_per_trigger=max_files_per_trigger), root, checkpoint)
+    upsert_stream(stream_topic(spark, topic_path, max_files_per_trigger=max_files_per_trigger), root, checkpoint,
+                  compact_every=compact_every)
     return read_keyed(spark, root)
 
 

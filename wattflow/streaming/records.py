@@ -1,4 +1,4 @@
-"""Per-record streams: quarantine, zone enrichment, silence alerts and the polling stream."""
+"""Per-record streams: quarantine, zone enrichment and silence alerts."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from wattflow.functions.validation import validated
 from wattflow.plans.quarantine import QUARANTINE_COLUMNS
 from wattflow.session import run_dir, use_utc
 from wattflow.sources.stores import read_manifest
-from wattflow.sources.topic import _split_file, spread, stream_topic
+from wattflow.sources.topic import spread, stream_topic
 from wattflow.streaming.runner import batch_partition, require_matching_checkpoint, run_to_end
 
 
@@ -115,45 +115,6 @@ def raised_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/alerts")
 
 
-def poll_stream(answers_stream: DataFrame, manifest: DataFrame, root: str, checkpoint: str, partitions: int = 12,
-                fmt: str = "parquet", **options):
-    """Publish each streamed fetch answer that is accepted; report the rest.
-
-    Messages of micro-batch n go to topic partition folder ``batch=n``; a replayed
-    batch rewrites its folder, so every answer is published once even though
-    each run stamps fresh ids.  Answers are written down before they are used, so
-    each URL is fetched once.  With ``fmt="kafka"`` messages go to a broker, which
-    may get a replayed batch twice.
-    """
-    from wattflow.plans.ingest import classify_answers, failure_report, publish, stamped_messages, topic_records
-
-    def step(df: DataFrame, batch_id: int) -> None:
-        kept = batch_partition(f"{root}/answers", batch_id)
-        df.write.mode("overwrite").parquet(kept)
-        df = df.sparkSession.read.schema(df.schema).parquet(kept)
-        accepted = classify_answers(df, manifest).where(F.col("reason").isNull())
-        records = topic_records(stamped_messages(accepted), partitions)
-        if fmt == "kafka":
-            publish(records, None, fmt, **options)
-        else:
-            records.write.mode("overwrite").format(fmt).options(**options).save(batch_partition(f"{root}/topic", batch_id))
-        failure_report(df, manifest).write.mode("overwrite").parquet(batch_partition(f"{root}/failures", batch_id))
-
-    require_matching_checkpoint(answers_stream.sparkSession, checkpoint, f"{root}/answers")
-    return run_to_end(answers_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint))
-
-
-def stream_answers(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Recorded fetch answers as a stream (each row one poll answer)."""
-    folder, name = _split_file(spark, path)
-    reader = spark.readStream.schema(S.API_RESPONSE_SCHEMA).format("parquet")
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
-
-
 # Jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -186,15 +147,3 @@ def silent_zone_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "silence")
     silence_stream(stream_topic(spark, _topic_path(tables_dir)), f"{base}/out", f"{base}/checkpoint")
     return current_alerts(spark, f"{base}/out")
-
-
-def zone_poll_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the recorded fetch answers through the publisher; return the published readings."""
-    from wattflow.plans.ingest import published_readings
-    from wattflow.sources.topic import read_topic
-
-    use_utc(spark)
-    base = run_dir(spark, "poll")
-    answers = stream_answers(spark, f"{tables_dir.rstrip('/')}/api_responses.parquet")
-    poll_stream(answers, read_manifest(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
-    return published_readings(read_topic(spark, f"{base}/out/topic"))
