@@ -33,10 +33,10 @@ def test_members_are_kept_as_written(spark, text):
 
 
 def test_a_text_field_takes_the_number_of_the_outermost_object(spark):
-    texts = ['{"x":{"id":9.50},"id":1.5}', '{"id":1.50,"zone":"1.50"}', '{"id":1e7}', '{"id":12}']
+    texts = ['{"x":{"id":9.50},"id":1.5}', ' { "x" : [[{"id":[{}]}], ",\\"id\\":7.50"], "id" : 2.0 ,"zone":",{["}', '{"id":1.50,"zone":"1.50"}', '{"id":1e7}', '{"id":12}']
     df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "n int, value binary")
     rows = sorted(parse_messages(df, keep=("n",), fields=["id", "zone"]).collect())
-    assert [(r.id, r.zone) for r in rows] == [("1.5", None), ("1.50", "1.50"), ("1e7", None), ("12", None)]
+    assert [(r.id, r.zone) for r in rows] == [("1.5", None), ("2.0", ",{["), ("1.50", "1.50"), ("1e7", None), ("12", None)]
 
 
 def test_bodies_are_published_as_sent(spark):

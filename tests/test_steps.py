@@ -162,9 +162,9 @@ def test_quarantine_split_covers_every_record_once(spark, odd):
     topic = read_topic(spark, f"{odd}/power_topic.parquet")
     manifest = spark.read.parquet(f"{odd}/zone_manifest.parquet")
     base = _scratch(spark)
-    counts = {r.reason: r.records for r in split_records(topic, manifest, f"{base}/c", f"{base}/q").collect()}
+    counts = {r.reason: r.records for r in split_records(topic, manifest, base).collect()}
     assert sum(counts.values()) == topic.count()
-    got = record_reasons(spark, f"{base}/c", f"{base}/q")
+    got = record_reasons(spark, base)
     _same(got, validated(topic, manifest).select(*S.TOPIC_POSITION, "reason"))
 
 

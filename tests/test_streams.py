@@ -150,9 +150,9 @@ def test_border_counts_and_quarantine_streams_equal_batch(spark, odd):
     quarantine_stream(stream(), manifest, f"{base}/q", f"{base}/qc")
     quarantine_stream(stream(), manifest, f"{base}/q", f"{base}/qc")
     v = validated(topic, manifest)
-    _same(spark.read.parquet(f"{base}/q/quarantine").select(*QUARANTINE_COLUMNS),
+    _same(spark.read.parquet(f"{base}/q").where("state = 'quarantine'").select(*QUARANTINE_COLUMNS),
           v.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS))
-    _same(spark.read.parquet(f"{base}/q/clean").select(*S.FLAT_COLUMNS),
+    _same(spark.read.parquet(f"{base}/q").where("state = 'clean'").select(*S.FLAT_COLUMNS),
           v.where("reason IS NULL").select(*S.FLAT_COLUMNS))
 
 

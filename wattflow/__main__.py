@@ -20,6 +20,7 @@ MODULES = [
     "wattflow.operators.zone_stats", "wattflow.operators.source_mix", "wattflow.operators.series",
     "wattflow.operators.topic_stats", "wattflow.operators.flows", "wattflow.operators.imputation",
     "wattflow.operators.asof", "wattflow.operators.models", "wattflow.operators.fetch_stats",
+    "wattflow.operators.delivery", "wattflow.operators.field_census", "wattflow.plans.settled",
     "wattflow.plans.archive", "wattflow.plans.keyed", "wattflow.plans.warehouse", "wattflow.plans.ingest",
     "wattflow.plans.quarantine", "wattflow.sources.manifest", "wattflow.sources.fetch",
     "wattflow.streaming.live", "wattflow.streaming.aggregates", "wattflow.streaming.records", "wattflow.streaming.ingest",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 FETCH_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ZONED_FETCH_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 UPSTREAM_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 INTEGER_TEXT_PATTERN = r"^-?[0-9]+\z"
 
@@ -41,6 +42,12 @@ def upstream_time(c) -> Column:
     return F.when(c.rlike(UPSTREAM_TIME_PATTERN), F.try_to_timestamp(c, F.lit(UPSTREAM_TIME_FORMAT)))
 
 
+def zoned_fetch_time(c) -> Column:
+    """Timestamp of a 'yyyy-MM-ddTHH:mm:ssZ' text, NULL for any other text."""
+    c = _col(c)
+    return F.when(c.rlike(ZONED_FETCH_TIME_PATTERN), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")))
+
+
 def int_text(c) -> Column:
     """32-bit int of a decimal integer text, NULL for other text or out-of-range numbers."""
     c = _col(c)

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 # White space, then a string, a structural character or a number or word.
 TOKEN = r'[ \t\n\r]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\[\]{},:]|[^ \t\n\r\[\]{},:"]++)'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# A string, which stays, or an object or array without others inside.
+INNERMOST = rf'({_STRING})|[{{\[](?:[^{{}}\[\]"]++|{_STRING})*+[}}\]]'
+NESTED = 4
 _STATE = "struct<depth:int,at:int,cuts:array<int>>"
 
 
@@ -33,25 +37,33 @@ def _cuts(tokens: Column) -> Column:
 
 def members(text: Column) -> Column:
     """array<struct<name, value, written>>: unescaped name, raw value, and the whole member as written."""
-    tokens = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
+    def parts(tokens: Column) -> Column:
+        def between(cuts: Column) -> Column:
+            return F.transform(cuts, lambda cut, i: F.slice(tokens, cut + 1, F.coalesce(F.get(cuts, i + 1) - cut - 1, F.lit(0))))
 
-    def between(cuts: Column) -> Column:
-        first = F.slice(cuts, F.lit(1), F.size(cuts) - 1)
-        return F.transform(first, lambda cut, i: F.slice(tokens, cut + 1, F.get(cuts, i + 1) - cut - 1))
+        return F.flatten(F.transform(F.array(_cuts(tokens)), between))
 
     def member(part: Column) -> Column:
-        name = F.get(F.from_json(F.concat(F.lit("["), F.get(part, F.lit(0)), F.lit("]")), "array<string>"), F.lit(0))
+        name = F.get_json_object(F.concat(F.lit('{"name":'), F.get(part, F.lit(0)), F.lit("}")), "$.name")
         value = F.array_join(F.slice(part, F.lit(3), F.size(part)), "")
         return F.struct(name.alias("name"), F.trim(value, F.lit(" \t\n\r")).alias("value"), F.array_join(part, "").alias("written"))
 
-    # A one-element array names the cuts, so they are worked out once.
-    parts = F.flatten(F.transform(F.array(_cuts(tokens)), between))
-    return F.transform(F.filter(parts, lambda part: F.size(part) > 0), member)
+    # Arrays of one element name the tokens and the cuts, so that each is worked out once.
+    found = F.flatten(F.transform(F.array(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))), parts))
+    return F.transform(F.filter(found, lambda part: F.size(part) > 0), member)
 
 
-def written_value(text: Column, name: str) -> Column:
-    """The raw value of the outermost object's last member of that name; NULL without one."""
-    return F.try_element_at(F.filter(members(text), lambda m: m["name"] == name), F.lit(-1))["value"]
+def written_number(text: Column, name: str) -> Column:
+    """The number that the outermost object's last member of that name holds, as written; '' without one.
+
+    A short expression for queries that take many fields, where long ones take
+    seconds to plan.  Values nested NESTED levels deep or less are cleared away
+    first; a name written with escapes is not found.
+    """
+    flat = F.regexp_replace(text, "^[ \\t\\n\\r]*\\{", "")
+    for _ in range(NESTED):
+        flat = F.regexp_replace(flat, INNERMOST, "$1")
+    return F.regexp_extract(flat, f'(?s)(?:.*,)?[ \\t\\n\\r]*"{name}"[ \\t\\n\\r]*:[ \\t\\n\\r]*(-?[0-9][0-9.eE+-]*)', 1)
 
 
 def without_members(text: Column, names: list[str]) -> Column:

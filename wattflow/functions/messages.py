@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from wattflow import schemas as S
 from wattflow.functions.checks import int_text
-from wattflow.functions.members import written_value
+from wattflow.functions.members import written_number
 
 
 def message_text(value="value") -> Column:
@@ -94,8 +94,8 @@ def number_as_sent(field: str, decoded: Column, text: Column) -> Column:
     ``1.5``, ``1e7`` becomes ``1.0E7``); only then is the number's own text
     taken from the message.
     """
-    raw = written_value(text, field)
-    return F.when(decoded.rlike(_RENDERED_FLOAT), F.when(raw.startswith('"'), decoded).otherwise(raw)).otherwise(decoded)
+    number = F.nullif(written_number(text, field), F.lit(""))
+    return F.when(decoded.rlike(_RENDERED_FLOAT), F.coalesce(number, decoded)).otherwise(decoded)
 
 
 def message_fields(struct: Column, fields=None, text: Column | None = None) -> list[Column]:

@@ -110,7 +110,7 @@ def replayed_messages(topic: DataFrame) -> DataFrame:
     """Reading ids carried by two or more records, with how many distinct value bytes they hold."""
     m = parse_messages(topic, keep=("timestamp", "value"), fields=["id"])
     kept = m.where(F.col("id").isNotNull() & (F.col("id") != ""))
-    per_value = kept.groupBy("id", "value").agg(
+    per_value = kept.groupBy("id", F.sha2("value", 256)).agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1"))
     per_id = per_value.groupBy("id").agg(
         F.sum("n").alias("records"), F.count(F.lit(1)).alias("distinct_values"),

@@ -9,7 +9,7 @@ from wattflow import schemas as S
 from wattflow.functions.checks import int_text
 from wattflow.functions.readings import flatten_messages
 from wattflow.functions.validation import validated
-from wattflow.plans.quarantine import QUARANTINE_COLUMNS
+from wattflow.plans.quarantine import QUARANTINE_COLUMNS, STORED_SCHEMA, write_split
 from wattflow.session import run_dir, use_utc
 from wattflow.sources.stores import read_manifest
 from wattflow.sources.topic import spread, stream_topic
@@ -17,18 +17,11 @@ from wattflow.streaming.runner import batch_partition, require_matching_checkpoi
 
 
 def quarantine_stream(topic_stream: DataFrame, manifest: DataFrame, root: str, checkpoint: str):
-    """Valid records to ``root/clean`` as archive rows, invalid ones to ``root/quarantine``, per batch."""
+    """Valid records as archive rows (``state=clean``), invalid ones with their reason (``state=quarantine``), per batch."""
     def split(df: DataFrame, batch_id: int) -> None:
-        v = validated(spread(df), manifest).persist()
-        try:
-            v.where(F.col("reason").isNull()).select(*S.FLAT_COLUMNS).write.mode("overwrite").parquet(
-                batch_partition(f"{root}/clean", batch_id))
-            v.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-                batch_partition(f"{root}/quarantine", batch_id))
-        finally:
-            v.unpersist()
-
-    require_matching_checkpoint(topic_stream.sparkSession, checkpoint, f"{root}/clean", f"{root}/quarantine")
+        write_split(validated(spread(df), manifest), batch_partition(root, batch_id), "overwrite")
+
+    require_matching_checkpoint(topic_stream.sparkSession, checkpoint, root)
     return run_to_end(topic_stream.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint))
 
 
@@ -128,7 +121,7 @@ def stream_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "stream-quarantine")
     quarantine_stream(stream_topic(spark, _topic_path(tables_dir)), read_manifest(spark, tables_dir),
                       f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out/quarantine").select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(STORED_SCHEMA).parquet(f"{base}/out").where("state = 'quarantine'").select(*QUARANTINE_COLUMNS)
 
 
 def stream_zone_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
