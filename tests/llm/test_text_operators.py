@@ -338,3 +338,20 @@ def test_empty_tables(spark, tokenizers):
     assert language_model.score(none, language_model.train(none)).count() == 0
     assert token_files.write_token_files(none, f"{tokenizers}/word_bpe_49k.json", 2, run_dir(spark, "none")) == 0
     assert decontamination.without_benchmark(_documents(spark, ODD), benchmark).count() == len(ODD)
+
+
+def test_words_are_placed_in_very_long_texts(spark):
+    random = np.random.default_rng(8)
+    words = [f"{'Änß'[i % 3]}wort{i}" for i in range(400)]
+    text = "".join(words[i] + str(random.choice([" ", "\n", ", 😀 ", "-"])) for i in random.integers(0, 400, 60_000))
+    rows = spark.createDataFrame([(1, text), (2, None), (3, "")], "row int, text string")
+    chosen = spark.createDataFrame([(word.lower(),) for word in words[:20]], "word string")
+    got = {(r.start, r.end): r.word for r in sanitise._places(rows, chosen).join(chosen, "word").collect()}
+    assert got == {m.span(): m[0].lower() for m in re.finditer(r"[^\W_]{3,}", text) if m[0].lower() in {w.lower() for w in words[:20]}}
+
+
+def test_sanitised_documents_keep_columns_of_any_name(spark):
+    df = spark.createDataFrame([(1, "mail me@example.org now", "kept", 7)], "doc_id bigint, text string, row string, document int")
+    out = sanitise.sanitised(df)
+    assert out.columns == df.columns
+    assert [tuple(r) for r in out.collect()][0][2:] == ("kept", 7)

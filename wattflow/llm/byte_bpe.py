@@ -17,6 +17,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,11 @@ from wattflow.session import read_table, ship_package
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces of text that touch more white space, or are empty between two spaces.
 EDGE_SPACE = regex.compile(r"^\s|\s$|^$")
-#: Pieces a task remembers before it starts afresh; bounds its memory, never its results.
+#: Words, and pieces, that a task remembers before it starts afresh.  Together with SLICE this
+#: bounds its memory to about 500 MB beside its longest text; it never changes results.
 REMEMBERED = 500_000
+#: Bytes of text that are encoded and decoded at a time; a longer text makes a slice of its own.
+SLICE = 1 << 20
 
 MERGE_WORDS_SQL = """
 WITH RECURSIVE steps(step, word, tokens) AS (
@@ -80,12 +84,17 @@ class RelationalBpe:
         merges = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
                   for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
         left, right, merged = np.array(merges, np.int32).reshape(-1, 3).T
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._fill("merges", left_token=left, right_token=right, merged=merged)
         # One character for each byte, so that parts of characters stay valid text.
         self._fill("vocabulary", token=np.array(list(ranks.values()), np.int32),
                    characters=[token.decode("latin-1") for token in ranks])
 
+    def close(self) -> None:
+        self.database.close()
+        self.words.clear()
+        self.pieces.clear()
+
     def _fill(self, name: str, **columns) -> None:
         self.database.register("given", pa.table(columns))
         self.database.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
@@ -160,16 +169,6 @@ class RelationalBpe:
         return decoded
 
 
-_coders: dict[str, RelationalBpe] = {}
-
-
-def coder(ranks_path: str) -> RelationalBpe:
-    """This worker's coder for a vocabulary."""
-    if ranks_path not in _coders:
-        _coders[ranks_path] = RelationalBpe(read_ranks(ranks_path))
-    return _coders[ranks_path]
-
-
 def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     """All columns of documents, then ids (binary, 4 bytes a token) and decoded (binary).
 
@@ -180,12 +179,13 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     names = kept.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = coder(ranks_path)
-        for batch in batches:
-            for part in slices(batch):
-                ids = bpe.encode([text or "" for text in part.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(ids, pa.binary()), pa.array(bpe.decode(ids), pa.binary())], [*names, "ids", "decoded"])
+        # Closed with the task, so that a reused worker keeps none of its memory.
+        with closing(RelationalBpe(read_ranks(ranks_path))) as bpe:
+            for batch in batches:
+                for part in slices(batch, most_bytes=SLICE):
+                    ids = bpe.encode([text or "" for text in part.column("text").to_pylist()])
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, pa.array(ids, pa.binary()), pa.array(bpe.decode(ids), pa.binary())], [*names, "ids", "decoded"])
 
     schema = StructType([*kept.schema, StructField("ids", BinaryType()), StructField("decoded", BinaryType())])
     return kept.mapInArrow(run, schema)

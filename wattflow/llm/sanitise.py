@@ -30,6 +30,8 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 WORD = r"[\p{L}\p{N}]{3,}"
+# So many characters, and the rest of the word they end in.
+PIECE = r"(?s).{1,%d}[\p{L}\p{N}]*+"
 
 #: Characters of context on either side of an entity.
 CONTEXT = 60
@@ -130,13 +132,18 @@ def revealing_words(near: DataFrame, documents: DataFrame, threshold: float = GE
 
 
 def _places(rows: DataFrame, words: DataFrame) -> DataFrame:
-    """row, word, start and end wherever one of the words may stand: words with the same short hash come along."""
+    """row, word, start and end wherever one of the words may stand: words with the same short hash come along.
+
+    Texts are cut after whole words, first into long and then into short pieces, so
+    that the time to place all words grows with the length of the text only.
+    """
     short = lambda word: F.pmod(F.xxhash64(word), F.lit(HASHES)).alias("short")
-    each = rows.select("row", "text", F.posexplode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("number", "found"))
-    likely = each.withColumn("short", short(F.lower("found"))).join(F.broadcast(words.select(short("word")).distinct()), "short", "left_semi")
-    # Split at the words up to this one, the text's last part is what follows it.
-    end = F.length("text") - F.length(F.element_at(F.split("text", WORD, F.col("number") + 2), -1))
-    return likely.select("row", F.lower("found").alias("word"), (end - F.length("found")).alias("start"), end.alias("end"))
+    cut = rows.select("row", F.explode(found(F.coalesce("text", F.lit("")), PIECE % 65536)).alias("part"))
+    cut = cut.select("row", F.explode(found(F.col("part.value"), PIECE % 1024, F.col("part.start"))).alias("part"))
+    each = cut.select("row", F.explode(found(F.col("part.value"), WORD, F.col("part.start"))).alias("found"))
+    each = each.select("row", F.lower("found.value").alias("word"), "found.start", "found.end")
+    likely = F.broadcast(words.select(short("word")).distinct())
+    return each.withColumn("short", short("word")).join(likely, "short", "left_semi").drop("short")
 
 
 def personal_spans(documents: DataFrame, threshold: float = GENERALISED) -> DataFrame:
@@ -178,7 +185,9 @@ def _replaced(text: Column, spans: Column) -> Column:
 
 def sanitised(documents: DataFrame, threshold: float = GENERALISED) -> DataFrame:
     """documents with personal data in text replaced by its kind, and revealing words generalised or removed."""
-    rows = documents.withColumn("row", F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")))
+    # The document stays in one column, so its own columns may have any name.
+    row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    rows = documents.select(F.struct("*").alias("document"), row.alias("row"))
     marked = personal_spans(documents, threshold).where((F.size("entities") > 0) | (F.size("terms") > 0)).dropDuplicates(["row"]).alias("s")
     names = F.array(*(F.lit(f"[{kind}]") for kind in KINDS))
     spans = F.array_sort(F.concat(
@@ -186,8 +195,8 @@ def sanitised(documents: DataFrame, threshold: float = GENERALISED) -> DataFrame
         F.transform("s.terms", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.when(
             t["disclosure"] >= REMOVED, "").otherwise("[term]").alias("instead")))))
     joined = rows.alias("d").join(marked, F.col("d.row").eqNullSafe(F.col("s.row")), "left")
-    text = F.when(F.col("s.row").isNull(), F.col("d.text")).otherwise(_replaced(F.col("d.text"), spans)).alias("text")
-    return joined.select(*(text if c == "text" else F.col(f"d.`{c}`") for c in documents.columns))
+    text = F.when(F.col("s.row").isNull(), F.col("document.text")).otherwise(_replaced(F.col("document.text"), spans)).alias("text")
+    return joined.select(*(text if c == "text" else F.col(f"document.`{c}`") for c in documents.columns))
 
 
 def _listed(spans: Column) -> Column:
