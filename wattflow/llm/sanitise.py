@@ -139,11 +139,13 @@ def _places(rows: DataFrame, words: DataFrame) -> DataFrame:
     """
     short = lambda word: F.pmod(F.xxhash64(word), F.lit(HASHES)).alias("short")
     cut = rows.select("row", F.explode(found(F.coalesce("text", F.lit("")), PIECE % 65536)).alias("part"))
-    cut = cut.select("row", F.explode(found(F.col("part.value"), PIECE % 1024, F.col("part.start"))).alias("part"))
-    each = cut.select("row", F.explode(found(F.col("part.value"), WORD, F.col("part.start"))).alias("found"))
-    each = each.select("row", F.lower("found.value").alias("word"), "found.start", "found.end")
-    likely = F.broadcast(words.select(short("word")).distinct())
-    return each.withColumn("short", short("word")).join(likely, "short", "left_semi").drop("short")
+    cut = cut.select("row", F.explode(found(F.col("part.value"), PIECE % 256, F.col("part.start"))).alias("part"))
+    each = cut.select("row", F.col("part.value").alias("piece"), F.col("part.end").alias("piece_end"),
+                      F.posexplode(F.regexp_extract_all("part.value", F.lit(WORD), F.lit(0))).alias("number", "found"))
+    likely = each.withColumn("short", short(F.lower("found"))).join(F.broadcast(words.select(short("word")).distinct()), "short", "left_semi")
+    # Split at the words up to this one, the piece's last part is what follows it.
+    end = F.col("piece_end") - F.length(F.element_at(F.split("piece", WORD, F.col("number") + 2), -1))
+    return likely.select("row", F.lower("found").alias("word"), (end - F.length("found")).alias("start"), end.alias("end"))
 
 
 def personal_spans(documents: DataFrame, threshold: float = GENERALISED) -> DataFrame:
