@@ -256,7 +256,9 @@ def test_elias_fano_finds_what_a_search_finds():
         keys = np.unique(np.concatenate([random.integers(0, highest, n), np.arange(min(n, highest))]))
         asked = np.concatenate([keys, random.integers(0, highest, 2000)])
         at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-        assert (elias_fano.Sequence(elias_fano.build(keys)).find(asked) == np.where(keys[at] == asked, at, -1)).all()
+        sequence = elias_fano.Sequence(elias_fano.build(keys))
+        assert (sequence.find(asked) == np.where(keys[at] == asked, at, -1)).all()
+        assert (sequence.at(np.arange(len(keys))) == keys).all()
 
 
 def test_language_model_counts_and_predicts(spark):
@@ -278,6 +280,41 @@ def test_language_model_knows_runs_of_three_seen_once(spark):
     assert got[0].score > got[1].score + 0.1 and got[1].score > got[2].score + 0.1
 
 
+def _plain_score(training, text, order=3, discount=0.75):
+    """log10 probability of a text by counts in dictionaries."""
+    split = lambda t: [*(t or "").lower().split(), None]
+    counts = [{} for _ in range(order)]
+    for words in map(split, training):
+        for i in range(len(words)):
+            for n in range(min(order, i + 1)):
+                gram = tuple(words[i - n: i + 1])
+                counts[n][gram] = counts[n].get(gram, 0) + 1
+    total, after = sum(counts[0].values()), {}
+    for level in counts[1:]:
+        for gram, n in level.items():
+            after.setdefault(gram[:-1], []).append(n)
+    words, out = split(text), 0.0
+    for i in range(len(words)):
+        p = (counts[0].get((words[i],), 0) + 0.5) / (total + 0.5 * (len(counts[0]) + 1))
+        for n in range(1, min(order, i + 1)):
+            gram = tuple(words[i - n: i + 1])
+            if found := after.get(gram[:-1]):
+                p = max(counts[n].get(gram, 0) - discount, 0) / sum(found) + discount * len(found) / sum(found) * p
+        out += np.log10(p)
+    return out
+
+
+@pytest.mark.parametrize("limits", [{}, {"file_tokens": 700, "frequent": 40}])
+def test_language_model_equals_plain_counts(spark, limits):
+    # "w0" is a third of all words, so it is a context spread over files once the limits are low.
+    texts = [_prose(i, 40, 60).replace("w1", "w0 w0 w") for i in range(60)] + [None, "", "w0", "W0 w0 w0"] * 2
+    asked = [*texts[:5], _prose(99, 50, 80), "w0 w0 new w0", "", None]
+    model = language_model.train(_documents(spark, texts), **limits)
+    got = _rows(language_model.score(_documents(spark, asked), model))
+    assert [got[i].score for i in range(len(asked))] == pytest.approx([_plain_score(texts, text) for text in asked], rel=1e-3)
+    assert not limits or (len(model.levels[1].files) > 1 and len(model.levels[1].spread) > 0)
+
+
 def test_gradients_are_right():
     random = np.random.default_rng(1)
     x, real, labels = random.standard_normal((5, 4, 3)), random.random((5, 4)) < 0.8, np.array([0, 1, 1, 0])

@@ -2,8 +2,9 @@
 
 The low bits of each number are packed side by side; the high bits are written
 in unary, so that the numbers with equal high bits lie between two zeros.  A
-search finds those zeros and then looks among the few low parts in between.
-All searches run on whole arrays of keys.
+search finds those zeros and then looks among the few low parts in between; the
+number at a given index is read by finding its one.  All searches run on whole
+arrays of keys.
 """
 
 from __future__ import annotations
@@ -41,24 +42,33 @@ class Sequence:
     def __init__(self, arrays: dict[str, np.ndarray]):
         self.n, self.base, self.low_bits, self.highest = map(int, arrays["about"])
         self.unary, self.zeros, self.packed = arrays["unary"], arrays["zeros"], arrays["low"]
+        self.ones = np.arange(len(self.zeros)) * (64 * GROUP) - self.zeros
 
-    def _zero(self, number: np.ndarray) -> np.ndarray:
-        """Bit positions of the zeros with these numbers, from 0."""
-        group = np.searchsorted(self.zeros, number, "right") - 1
-        left = number - self.zeros[group]
+    def _place(self, number: np.ndarray, before: np.ndarray, flip: np.uint64) -> np.ndarray:
+        """Positions of the ones with these numbers, from 0, once the bits in flip are turned over."""
+        group = np.searchsorted(before, number, "right") - 1
+        left = number - before[group]
         word = group * GROUP
         for _ in range(GROUP - 1):
-            here = 64 - np.bitwise_count(self.unary[word]).astype(np.int64)
+            here = np.bitwise_count(self.unary[word] ^ flip).astype(np.int64)
             on = left >= here
-            # Once a word holds the zero, later steps stay on it.
+            # Once a word holds the bit, later steps stay on it.
             left, word = np.where(on, left - here, left), word + on
-        bits, at = ~self.unary[word], np.zeros(len(word), np.int64)
+        bits, at = self.unary[word] ^ flip, np.zeros(len(word), np.int64)
         for width in (32, 16, 8, 4, 2, 1):
             part = np.bitwise_count((bits >> at.astype(np.uint64)) & np.uint64((1 << width) - 1)).astype(np.int64)
             on = left >= part
             left, at = np.where(on, left - part, left), at + on * width
         return word * 64 + at
 
+    def _zero(self, number: np.ndarray) -> np.ndarray:
+        return self._place(number, self.zeros, np.uint64(2**64 - 1))
+
+    def at(self, i: np.ndarray) -> np.ndarray:
+        """The numbers at these indexes."""
+        high = self._place(i, self.ones, np.uint64(0)) - i
+        return self.base + ((high << self.low_bits) | self._low(i).astype(np.int64))
+
     def _low(self, i: np.ndarray) -> np.ndarray:
         at = i * self.low_bits
         word, inside = at >> 6, (at & 63).astype(np.uint64)
