@@ -4,15 +4,13 @@ The low bits of each number are packed side by side; the high bits are written
 in unary, so that the numbers with equal high bits lie between two zeros.  A
 search finds those zeros and then looks among the few low parts in between; the
 number at a given index is read by finding its one.  All searches run on whole
-arrays of keys.
+arrays of keys, and are fastest if those ascend.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-GROUP = 8  # 64-bit words between two entries of the directory of zeros
-
 
 def build(keys: np.ndarray) -> dict[str, np.ndarray]:
     """Arrays that hold keys: distinct, ascending, not negative, at least one."""
@@ -20,12 +18,12 @@ def build(keys: np.ndarray) -> dict[str, np.ndarray]:
     rest = (keys - base).astype(np.uint64)
     low_bits = max(0, int((int(rest[-1]) + 1) // n).bit_length() - 1)
     high = (rest >> np.uint64(low_bits)).astype(np.int64)
-    words = -(-(int(high[-1]) + n + 1) // (64 * GROUP)) * GROUP
+    words = -(-(int(high[-1]) + n + 1) // 64)
     ones = high + np.arange(n)
     flags = np.zeros(words * 64, np.uint8)
     flags[ones] = 1
     unary = np.packbits(flags, bitorder="little").view(np.uint64)
-    zeros = (64 - np.bitwise_count(unary)).astype(np.int64).reshape(-1, GROUP).sum(axis=1)
+    zeros = 64 - np.bitwise_count(unary).astype(np.int64)
     low = rest & np.uint64((1 << low_bits) - 1)
     at = np.arange(n) * low_bits
     packed = np.zeros(((n * low_bits) >> 6) + 2, np.uint64)
@@ -42,18 +40,12 @@ class Sequence:
     def __init__(self, arrays: dict[str, np.ndarray]):
         self.n, self.base, self.low_bits, self.highest = map(int, arrays["about"])
         self.unary, self.zeros, self.packed = arrays["unary"], arrays["zeros"], arrays["low"]
-        self.ones = np.arange(len(self.zeros)) * (64 * GROUP) - self.zeros
+        self.ones = np.arange(len(self.zeros)) * 64 - self.zeros
 
     def _place(self, number: np.ndarray, before: np.ndarray, flip: np.uint64) -> np.ndarray:
         """Positions of the ones with these numbers, from 0, once the bits in flip are turned over."""
-        group = np.searchsorted(before, number, "right") - 1
-        left = number - before[group]
-        word = group * GROUP
-        for _ in range(GROUP - 1):
-            here = np.bitwise_count(self.unary[word] ^ flip).astype(np.int64)
-            on = left >= here
-            # Once a word holds the bit, later steps stay on it.
-            left, word = np.where(on, left - here, left), word + on
+        word = np.searchsorted(before, number, "right") - 1
+        left = number - before[word]
         bits, at = self.unary[word] ^ flip, np.zeros(len(word), np.int64)
         for width in (32, 16, 8, 4, 2, 1):
             part = np.bitwise_count((bits >> at.astype(np.uint64)) & np.uint64((1 << width) - 1)).astype(np.int64)

@@ -50,6 +50,8 @@ LOG_STEPS = 3000
 END = np.int64(1)
 #: Tokens that a task counts or looks up at once.
 GATHERED = 2_000_000
+#: N-grams searched at once, so that what a search computes stays in the processor's cache.
+SEARCHED = 16_384
 SEQUENCES = ("contexts", "pointers", "successors")
 
 
@@ -85,13 +87,14 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
         yield joined()
 
 
-def by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each part number that occurs, and where."""
+def by_part(part: np.ndarray, most: int = 2**62) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part number that occurs, and where: at most so many places at once."""
     if len(part):
         order = np.argsort(part.astype(np.min_scalar_type(int(part.max()))), kind="stable")
         cuts = np.flatnonzero(np.diff(part[order], prepend=-1)).tolist()
         for begin, end in zip(cuts, [*cuts[1:], len(order)]):
-            yield int(part[order[begin]]), order[begin:end]
+            for at in range(begin, end, most):
+                yield int(part[order[begin]]), order[at: min(end, at + most)]
 
 
 def packed(keys: np.ndarray, n: np.ndarray) -> bytes:
@@ -172,7 +175,7 @@ class Words(Level):
         """Each token's place, or -1, and its count."""
         tokens, back = np.unique(tokens, return_inverse=True)
         place, n = np.full(len(tokens), -1, np.int64), np.zeros(len(tokens), np.int64)
-        for part, asked in by_part(self.keys(tokens)[0]):
+        for part, asked in by_part(self.keys(tokens)[0], SEARCHED):
             if part in self.files:
                 at = self.open(part)["successors"].find(tokens[asked])
                 hit = at >= 0
@@ -231,9 +234,10 @@ class Grams(Level):
         A context or word of -1 is unknown. Unknown contexts leave everything.
         """
         place, share, rest = np.full(len(context), -1, np.int64), np.zeros(len(context)), np.ones(len(context))
-        asked = np.flatnonzero(context >= 0)
+        asked = np.argsort(context)  # neighbours in the level are then searched together
+        asked = asked[np.searchsorted(context[asked], 0):]
         part, local, rank = self._split(context[asked], word[asked])
-        for number, here in by_part(part):
+        for number, here in by_part(part, SEARCHED):
             if number not in self.files:
                 continue
             file, before = self.open(number), self.files[number][1]
