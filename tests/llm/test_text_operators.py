@@ -56,6 +56,14 @@ def test_fingerprints_follow_order_and_repeats(spark):
     assert near[4] < 1.0  # the same runs in another order
 
 
+def test_reflowed_texts_keep_their_fingerprint(spark):
+    text = _prose(5, 200)
+    rows = spark.createDataFrame([(text, f"\n {text.replace(' ', chr(10))}\t"), (text, text.replace(" ", "  "))], "a string, b string")
+    signatures = order_minhash.order_minhash
+    got = rows.select(order_minhash.likeness(signatures(F.col("a")), signatures(F.col("b"))).alias("x")).collect()
+    assert [r.x for r in got] == [1.0, 1.0]
+
+
 def test_every_document_meets_the_next(spark):
     df = _documents(spark, ODD)
     got = _rows(order_minhash.with_next(df, ["text"]))

@@ -8,8 +8,8 @@ order.  Everything is built from SQL functions.
 
 Words are cut after 16 characters, so text without spaces still gives runs.
 Null and blank texts have the empty fingerprint; two of those are alike (1.0),
-one beside any other text is not (0.0).  White space before the first word does
-not count.
+one beside any other text is not (0.0).  White space only separates
+words: its kind and amount do not count.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def _pairs(smallest: Column) -> Column:
 
 def order_minhash(text: Column) -> Column:
     """The text's signature: one int for each bin that holds anything."""
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S{1,16}\s*"), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S{1,16}"), F.lit(0))
     runs = let(words, lambda w: F.sort_array(F.transform(
         w, lambda x, i: _packed(F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)), i))))
     smallest = let(let(runs, _numbered), lambda n: F.filter(n, lambda x, i: (i < 2) | (_bin(F.get(n, i - 2)) != _bin(x))))
