@@ -109,8 +109,9 @@ def test_token_files_hold_what_the_library_gives(spark, tokenizers):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(f"{tokenizers}/word_bpe_49k.json")
+    library.encode_special_tokens = True
     folder = run_dir(spark, "tokens")
-    texts = ODD + ["IT'S The ab's.,", _prose(4, 3000)]
+    texts = ODD + ["IT'S The ab's.,", "<|endoftext|> end", _prose(4, 3000)]
     total = token_files.write_token_files(_documents(spark, texts), f"{tokenizers}/word_bpe_49k.json", 2, folder)
     got, start = _rows(token_files.read_token_files(spark, folder)), 0
     for i, text in enumerate(texts):
@@ -120,6 +121,21 @@ def test_token_files_hold_what_the_library_gives(spark, tokenizers):
     assert total == start
 
 
+def test_piecewise_ids_equal_the_library_on_random_signs(tokenizers):
+    from tokenizers import Tokenizer
+
+    path = f"{tokenizers}/word_bpe_49k.json"
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    # Marks that join the letter before them, capitals that grow when lowered, and signs outside ASCII.
+    signs = [*"ab S'.,1 \n-%", "\u00e9", "\u0301", "\u0130", "\u00b2", "\u2019", "\u03a3", "\u00a0", "\u0345", "\u200d", "\U0001f600"]
+    random = np.random.default_rng(3)
+    texts = ["".join(random.choice(signs, 30)) for _ in range(3000)]
+    got = token_files.PieceTokenizer(path).encode(pa.array(texts))
+    want = library.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u2").tolist() for x in got] == [x.ids for x in want]
+
+
 # Search in texts ------------------------------------------------------------------------
 
 

@@ -14,8 +14,8 @@ Ids must be below 65,536.
 from __future__ import annotations
 
 import os
-import re
 import struct
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -26,47 +26,100 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wattflow.llm.huffman import Code, code_lengths
 from wattflow.llm.ordering import order_key, with_ranges, written
-from wattflow.llm.words import slices, value_bytes
+from wattflow.llm.words import SPACED, Words, slices, value_bytes
 from wattflow.session import read_table, run_dir, ship_package
 
 MAGIC = b"WFTOK001"
 #: bytes of code lengths, documents, tokens, tokens of earlier files, blocks, packed words
 HEADER = struct.Struct("<8s6Q")
 REMEMBERED = 500_000
-WORD_AND_STOPS = re.compile(r"([^\W\d_]+)([.,]+)")
+LETTERS = np.zeros(256, bool)
+LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+SIGNS = SPACED & ~LETTERS
 
 
 class PieceTokenizer:
-    """Encodes texts piece by piece between spaces, where the tokenizer splits anyway, and remembers pieces."""
+    """Encodes texts by their distinct pieces, cut where the tokenizer splits anyway.
+
+    Pieces are runs of letters and runs of anything else but white space.  Where
+    that is not sure to be a border (apostrophes, marks and signs outside ASCII),
+    the whole run between white space is one piece.  Pieces are known by a 64-bit hash.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.pieces: dict[str, bytes] = {}
+        self.known: dict[int, bytes] = {}
+        self.unsure: set[int] = set()
 
-    def _learn(self, pieces: set[str]) -> None:
-        new = pieces - self.pieces.keys()
-        # A word of ASCII letters needs no splitting or composing, only its merges.
-        plain = {piece for piece in new if piece.isascii() and piece.isalpha()}
+    def _learn(self, pieces: dict[int, str]) -> None:
         merges = self.tokenizer.model.tokenize
-        self.pieces.update((word, b"".join([x.id.to_bytes(2, "little") for x in merges(word.lower())])) for word in plain)
-        rest = sorted(new - plain)
-        found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        self.pieces.update((piece, np.array(x.ids, "<u2").tobytes()) for piece, x in zip(rest, found))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids as little-endian unsigned 16-bit numbers."""
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        cut = [text.split(" ") for text in texts]
-        new = set().union(*cut) - self.pieces.keys()
-        parts = {piece: m.groups() for piece in new if (m := WORD_AND_STOPS.fullmatch(piece))}
-        self._learn((new - parts.keys()).union(*parts.values()))
-        find = self.pieces.__getitem__
-        self.pieces.update([(piece, find(word) + find(stops)) for piece, (word, stops) in parts.items()])
-        return [b"".join(map(find, pieces)) for pieces in cut]
+        rest = []
+        for key, piece in pieces.items():
+            if piece.isascii() and piece.isalpha():  # needs no splitting or composing, only its merges
+                self.known[key] = b"".join([x.id.to_bytes(2, "little") for x in merges(piece.lower())])
+            else:
+                rest.append(key)
+                if "'" in piece or not (piece.isascii() or unicodedata.normalize("NFC", piece).lower().isalpha()):
+                    self.unsure.add(key)
+        found = self.tokenizer.encode_batch_fast([pieces[key] for key in rest], add_special_tokens=False)
+        self.known.update((key, np.array(x.ids, "<u2").tobytes()) for key, x in zip(rest, found))
+
+    def _rows(self, data: np.ndarray, words: Words) -> tuple[np.ndarray, list[int]]:
+        """The row of each word among the distinct ones, and their hashes, all of them learned."""
+        hashes, first, row = np.unique(words.hash, return_index=True, return_inverse=True)
+        keys = hashes.tolist()
+        new = [i for i, key in enumerate(keys) if key not in self.known]
+        at = first[new]
+        self._learn({keys[i]: data[a:b].tobytes().decode() for i, a, b in zip(new, words.start[at].tolist(), words.end[at].tolist())})
+        return row, keys
+
+    def encode(self, column: pa.Array) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 16-bit numbers."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+            self.unsure.clear()
+        data, bounds = value_bytes(column)
+        starts, rows, keys = [], [], []
+
+        def add(words: Words, row: np.ndarray, found: list[int], chosen: np.ndarray) -> None:
+            starts.append(words.start[chosen])
+            rows.append(row[chosen] + len(keys))
+            keys.extend(found)
+
+        parts = [Words(data, bounds, kind) for kind in (LETTERS, SIGNS)]
+        found = [self._rows(data, words) for words in parts]
+        unsure = [np.array([key in self.unsure for key in keys_], bool)[row] for row, keys_ in found]
+        if any(x.any() for x in unsure):
+            whole = Words(data, bounds, LETTERS | SIGNS)
+            inside = [np.searchsorted(whole.start, words.start, "right") - 1 for words in parts]
+            kept_whole = np.zeros(len(whole.start), bool)
+            for at, x in zip(inside, unsure):
+                kept_whole[at[x]] = True
+            chosen = np.flatnonzero(kept_whole)
+            whole.start, whole.end, whole.hash = whole.start[chosen], whole.end[chosen], whole.hash[chosen]
+            add(whole, *self._rows(data, whole), np.ones(len(chosen), bool))
+            apart = [~kept_whole[at] for at in inside]
+        else:
+            apart = [np.ones(len(words.start), bool) for words in parts]
+        for words, (row, keys_), chosen in zip(parts, found, apart):
+            add(words, row, keys_, chosen)
+
+        start, row = np.concatenate(starts), np.concatenate(rows)
+        order = np.argsort(start, kind="stable")
+        start, row = start[order], row[order]
+        ids = [self.known[key] for key in keys]
+        flat = np.frombuffer(b"".join(ids), "<u2")
+        lengths = np.array([len(x) // 2 for x in ids], np.int64)
+        offsets = np.cumsum(lengths) - lengths
+        # Place of every token: the piece's first id, and how far the token is into the piece.
+        each = lengths[row]
+        ends = np.concatenate([[0], np.cumsum(each)])
+        tokens = flat[np.arange(ends[-1]) + np.repeat(offsets[row] - ends[:-1], each)]
+        cuts = ends[np.searchsorted(start, bounds)].tolist()
+        return [tokens[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 _tokenizers: dict[str, PieceTokenizer] = {}
@@ -82,7 +135,7 @@ def encoded(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
             _tokenizers[tokenizer_path] = PieceTokenizer(tokenizer_path)
         for batch in batches:
             for part in slices(batch):
-                ids = [x + end for x in _tokenizers[tokenizer_path].encode([t or "" for t in part.column("text").to_pylist()])]
+                ids = [x + end for x in _tokenizers[tokenizer_path].encode(part.column("text"))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("order"), pa.array([len(x) // 2 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "order", "n_tokens", "ids"])
