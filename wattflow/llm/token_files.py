@@ -21,23 +21,28 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wattflow.llm.huffman import Code, code_lengths
 from wattflow.llm.ordering import order_key, with_ranges, written
-from wattflow.llm.words import SPACED, Words, slices, value_bytes
+from wattflow.llm.words import SPACED, SpanHashes, runs, slices, value_bytes
 from wattflow.session import read_table, run_dir, ship_package
 
 MAGIC = b"WFTOK001"
 #: bytes of code lengths, documents, tokens, tokens of earlier files, blocks, packed words
 HEADER = struct.Struct("<8s6Q")
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 SIGNS = SPACED & ~LETTERS
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}H", *ids)
+
+
 class PieceTokenizer:
     """Encodes texts by their distinct pieces, cut where the tokenizer splits anyway.
 
@@ -59,22 +64,24 @@ class PieceTokenizer:
         rest = []
         for key, piece in pieces.items():
             if piece.isascii() and piece.isalpha():  # needs no splitting or composing, only its merges
-                self.known[key] = b"".join([x.id.to_bytes(2, "little") for x in merges(piece.lower())])
+                self.known[key] = id_bytes([x.id for x in merges(piece.lower())])
             else:
                 rest.append(key)
                 if "'" in piece or not (piece.isascii() or unicodedata.normalize("NFC", piece).lower().isalpha()):
                     self.unsure.add(key)
         found = self.tokenizer.encode_batch_fast([pieces[key] for key in rest], add_special_tokens=False)
-        self.known.update((key, np.array(x.ids, "<u2").tobytes()) for key, x in zip(rest, found))
-
-    def _rows(self, data: np.ndarray, words: Words) -> tuple[np.ndarray, list[int]]:
-        """The row of each word among the distinct ones, and their hashes, all of them learned."""
-        hashes, first, row = np.unique(words.hash, return_index=True, return_inverse=True)
-        keys = hashes.tolist()
+        self.known.update((key, id_bytes(x.ids)) for key, x in zip(rest, found))
+
+    def _distinct(self, raw: bytes, start: np.ndarray, end: np.ndarray, hashes: SpanHashes) -> tuple[np.ndarray, list[int]]:
+        """Each piece's place among the distinct ones, and the hashes of these, all of them learned."""
+        place, distinct = pd.factorize(hashes.of(start, end))
+        example = np.empty(len(distinct), np.int64)
+        example[place] = np.arange(len(place))
+        keys = distinct.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.known]
-        at = first[new]
-        self._learn({keys[i]: data[a:b].tobytes().decode() for i, a, b in zip(new, words.start[at].tolist(), words.end[at].tolist())})
-        return row, keys
+        at = example[new]
+        self._learn({keys[i]: raw[a:b].decode() for i, a, b in zip(new, start[at].tolist(), end[at].tolist())})
+        return place, keys
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian unsigned 16-bit numbers."""
@@ -82,42 +89,30 @@ class PieceTokenizer:
             self.known.clear()
             self.unsure.clear()
         data, bounds = value_bytes(column)
-        starts, rows, keys = [], [], []
-
-        def add(words: Words, row: np.ndarray, found: list[int], chosen: np.ndarray) -> None:
-            starts.append(words.start[chosen])
-            rows.append(row[chosen] + len(keys))
-            keys.extend(found)
-
-        parts = [Words(data, bounds, kind) for kind in (LETTERS, SIGNS)]
-        found = [self._rows(data, words) for words in parts]
-        unsure = [np.array([key in self.unsure for key in keys_], bool)[row] for row, keys_ in found]
-        if any(x.any() for x in unsure):
-            whole = Words(data, bounds, LETTERS | SIGNS)
-            inside = [np.searchsorted(whole.start, words.start, "right") - 1 for words in parts]
-            kept_whole = np.zeros(len(whole.start), bool)
-            for at, x in zip(inside, unsure):
-                kept_whole[at[x]] = True
-            chosen = np.flatnonzero(kept_whole)
-            whole.start, whole.end, whole.hash = whole.start[chosen], whole.end[chosen], whole.hash[chosen]
-            add(whole, *self._rows(data, whole), np.ones(len(chosen), bool))
-            apart = [~kept_whole[at] for at in inside]
-        else:
-            apart = [np.ones(len(words.start), bool) for words in parts]
-        for words, (row, keys_), chosen in zip(parts, found, apart):
-            add(words, row, keys_, chosen)
-
-        start, row = np.concatenate(starts), np.concatenate(rows)
+        raw, hashes = data.tobytes(), SpanHashes(data)
+        spans = [runs(data, bounds, kind) for kind in (LETTERS, SIGNS)]
+        start, end = (np.concatenate(x) for x in zip(*spans))
         order = np.argsort(start, kind="stable")
-        start, row = start[order], row[order]
+        start, end = start[order], end[order]
+        place, keys = self._distinct(raw, start, end, hashes)
+        unsure = np.array([key in self.unsure for key in keys], bool)[place]
+        if unsure.any():
+            first, last = runs(data, bounds, SPACED)
+            inside = np.searchsorted(first, start, "right") - 1
+            whole = np.unique(inside[unsure])
+            apart = ~np.isin(inside, whole)
+            start, end = np.concatenate([start[apart], first[whole]]), np.concatenate([end[apart], last[whole]])
+            order = np.argsort(start, kind="stable")
+            start, end = start[order], end[order]
+            place, keys = self._distinct(raw, start, end, hashes)
         ids = [self.known[key] for key in keys]
         flat = np.frombuffer(b"".join(ids), "<u2")
         lengths = np.array([len(x) // 2 for x in ids], np.int64)
         offsets = np.cumsum(lengths) - lengths
-        # Place of every token: the piece's first id, and how far the token is into the piece.
-        each = lengths[row]
+        each = lengths[place]
         ends = np.concatenate([[0], np.cumsum(each)])
-        tokens = flat[np.arange(ends[-1]) + np.repeat(offsets[row] - ends[:-1], each)]
+        # Every token's place in flat: its piece's first id, and how far it is into the piece.
+        tokens = flat[np.arange(ends[-1]) + np.repeat(offsets[place] - ends[:-1], each)]
         cuts = ends[np.searchsorted(start, bounds)].tolist()
         return [tokens[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
 

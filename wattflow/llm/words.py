@@ -44,31 +44,44 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def runs(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of the given bytes; none runs on into the next text."""
+    inside = word_bytes[data]
+    change = np.empty(len(data) + 1, bool)
+    change[0] = len(data) > 0 and inside[0]
+    change[1:-1] = inside[1:] & ~inside[:-1]
+    change[-1] = False
+    firsts = bounds[:-1][bounds[:-1] < len(data)]
+    change[firsts] = inside[firsts]
+    stop = np.empty(len(data) + 1, bool)
+    stop[0] = False
+    stop[1:-1] = inside[:-1] & ~inside[1:]
+    stop[-1] = len(data) > 0 and inside[-1]
+    lasts = bounds[1:][bounds[1:] > 0]
+    stop[lasts] = inside[lasts - 1]
+    return np.flatnonzero(change), np.flatnonzero(stop)
+
+
+class SpanHashes:
+    """Hashes of any spans of some bytes."""
+
+    def __init__(self, data: np.ndarray):
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_TABLE[data] * powers(BASE, len(data)), out=self.total[1:])
+        self.scale = powers(BASE_INVERSE, len(data) + 1)
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.total[end] - self.total[start]) * self.scale[start])
+
+
 class Words:
     """The words of some texts: hash, byte span and first word of each text."""
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray):
         """data: all bytes; bounds: byte offsets of the texts, one more than there are texts."""
-        inside = word_bytes[data]
-        # A word never runs on into the next text.
-        change = np.empty(len(data) + 1, bool)
-        change[0] = len(data) > 0 and inside[0]
-        change[1:-1] = inside[1:] & ~inside[:-1]
-        change[-1] = False
-        firsts = bounds[:-1][bounds[:-1] < len(data)]
-        change[firsts] = inside[firsts]
-        self.start = np.flatnonzero(change)
-        stop = np.empty(len(data) + 1, bool)
-        stop[0] = False
-        stop[1:-1] = inside[:-1] & ~inside[1:]
-        stop[-1] = len(data) > 0 and inside[-1]
-        lasts = bounds[1:][bounds[1:] > 0]
-        stop[lasts] = inside[lasts - 1]
-        self.end = np.flatnonzero(stop)
+        self.start, self.end = runs(data, bounds, word_bytes)
         self.first = np.searchsorted(self.start, bounds)  # of each text, and the total
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_TABLE[data] * powers(BASE, len(data)), out=total[1:])
-        self.hash = mix((total[self.end] - total[self.start]) * powers(BASE_INVERSE, len(data) + 1)[self.start])
+        self.hash = SpanHashes(data).of(self.start, self.end)
 
     @property
     def counts(self) -> np.ndarray:
