@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.message_rules import decode, flat_row
-from wattflow.operators import flows, imputation, models, topic_stats, zone_stats
+from wattflow.operators import flows, imputation, models, source_mix, topic_stats, zone_stats
 from wattflow.operators.ordered import carry, with_position
 from wattflow.plans import ingest, warehouse
+from wattflow.sources.stores import read_live
 from wattflow.sources.topic import read_topic
 
 
@@ -24,6 +25,12 @@ def _decoded(spark, d):
     return [(r, decode(bytes(r["value"]) if r["value"] is not None else None)) for r in rows]
 
 
+def test_grand_totals_have_a_row_without_readings(spark, sf001):
+    none = read_live(spark, sf001).where("false")
+    assert [tuple(r) for r in zone_stats.zone_day_rollup(none).collect()] == [("all", None, None, 0, 0)]
+    assert [tuple(r) for r in source_mix.mix_cube(none).collect()] == [(None, None, 0)]
+
+
 def test_ordered_carry_matches_plain_window(spark):
     # Made-up series: several zones, ties in time, NULL values, buckets of 10 seconds.
     rows = []

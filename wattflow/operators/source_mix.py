@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattflow import schemas as S
+from wattflow.operators.zone_stats import with_null_row
 from wattflow.session import use_utc
 from wattflow.sources.stores import read_live
 
@@ -70,12 +71,13 @@ def source_long_format(live: DataFrame) -> DataFrame:
 
 
 def mix_cube(live: DataFrame) -> DataFrame:
-    """Consumption by zone and source with every subtotal (NULL meaning 'all')."""
+    """Consumption by zone and source with every subtotal (NULL meaning 'all'); the grand total is always there."""
     kept = live.where(F.col("zone").isNotNull())
     sums = kept.groupBy("zone").agg(
         *[F.sum(F.col(c).cast("bigint")).alias(c) for c in S.CONS_COLUMNS])
     long = _unpivot(sums, ["zone"], {"consumption": "cons"}, "mw").drop("direction")
-    return (long.cube("zone", "source").agg(F.coalesce(F.sum("mw"), F.lit(0)).alias("mw"))
+    return (with_null_row(long).cube("zone", "source").agg(F.coalesce(F.sum("mw"), F.lit(0)).alias("mw"), F.grouping_id().alias("_g"))
+            .where("_g = 3 or zone is not null or source is not null")
             .select("zone", "source", "mw"))
 
 

@@ -78,13 +78,20 @@ def daily_zone_profile(live: DataFrame) -> DataFrame:
                  F.min_by("getdatadatetime", peak_rank).alias("peak_time")))
 
 
+def with_null_row(df: DataFrame) -> DataFrame:
+    """df and one row of nulls, which gives a grand total its row even without input."""
+    return df.unionByName(df.sparkSession.range(1).drop("id"), allowMissingColumns=True)
+
+
 def zone_day_rollup(live: DataFrame) -> DataFrame:
-    """Readings and consumption per zone and day, with zone subtotals and a grand total."""
+    """Readings and consumption per zone and day, with zone subtotals and a grand total, which is always there."""
     kept = live.where(F.col("zone").isNotNull() & F.col("getdatadatetime").isNotNull())
-    agg = (kept.rollup("zone", F.to_date("getdatadatetime").alias("day"))
-           .agg(F.count(F.lit(1)).alias("readings"),
+    rows = with_null_row(kept.select("zone", F.to_date("getdatadatetime").alias("day"), "consumption_total", F.lit(1).alias("reading")))
+    agg = (rows.rollup("zone", "day")
+           .agg(F.count("reading").alias("readings"),
                 F.coalesce(_sum_bigint("consumption_total"), F.lit(0)).alias("consumption_sum"),
-                F.grouping_id().alias("_g")))
+                F.grouping_id().alias("_g"))
+           .where("_g = 3 or zone is not null"))
     level = F.when(F.col("_g") == 0, "zone_day").when(F.col("_g") == 1, "zone").otherwise("all")
     return agg.select(level.alias("level"), "zone", "day", "readings", "consumption_sum")
 
