@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from wattflow.llm.spelling import shared_grams, unaffected_before, variants, vocabulary, runs
+from wattflow.llm.ordering import written
+from wattflow.llm.spelling import neighbours, shared_grams, unaffected_before, variants, vocabulary, runs
 
 
 def _one_edit(a, b):
@@ -54,6 +55,14 @@ def test_words_one_edit_apart_share_unaffected_grams():
     assert unaffected_before("^thean$", frequent)[:4] == [0, 0, 0, 3]  # ^t is frequent, so the first gram is ^th
 
 
+def test_lists_of_a_small_vocabulary_are_not_broadcast(spark):
+    """A vocabulary below the broadcast threshold has lists far above it."""
+    words = written(spark.createDataFrame([("unlikely", 20), ("unlikly", 2)], "word string, n bigint"), "words")
+    near = neighbours(words)
+    assert "BroadcastHashJoin" not in near._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(row) for row in near.collect()} == {("unlikely", "unlikly", 2), ("unlikly", "unlikely", 20)}
+
+
 def test_words_of_documents(spark):
     rows = [(1, "Ünlike UNLIKELY unlikely, 12unlikely34 short"), (2, None), (3, ""), (4, "Éclairées éclairées"), (5, "unlikely_unlikely")]
     df = spark.createDataFrame(rows, "doc_id bigint, text string")

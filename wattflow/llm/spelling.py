@@ -92,7 +92,11 @@ def shared_grams(word: str, frequent: set[str]) -> set[str]:
 
 
 def neighbours(words: DataFrame) -> DataFrame:
-    """word, near and near_n for all pairs of words (word, n) that are one edit apart, in both directions."""
+    """word, near and near_n for all pairs of words (word, n) that are one edit apart, in both directions.
+
+    The lists are some twenty times as large as the words they are estimated by, so
+    a merge join is asked for: they must not be broadcast through the driver.
+    """
     ship_package(words.sparkSession)
     frequent = frequent_grams(words)
 
@@ -106,7 +110,7 @@ def neighbours(words: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([lists.flatten(), part.column(0).take(rows), part.column(1).take(rows)], ["grams", "word", "n"])
 
     listed = words.select("word", "n").mapInArrow(index, "grams string, word string, n bigint").select(F.xxhash64("grams").alias("grams"), "word", "n")
-    other = listed.select("grams", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    other = listed.select("grams", F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge")
     return listed.join(other, "grams").where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)).select(
         "word", "near", "near_n").distinct()
 
@@ -119,7 +123,7 @@ def last_forms(forms: DataFrame, most: int) -> DataFrame:
     links = max(1, int(math.log(max(most, COMMONER), COMMONER)))
     roots = written(forms.select("word", F.col("form").alias("root")), "forms")
     for _ in range(math.ceil(math.log2(links + 1))):
-        following = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        following = roots.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         roots = written(roots.join(following, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "forms")
     return roots
 
@@ -134,12 +138,12 @@ def variants(words: DataFrame) -> DataFrame:
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     near = neighbours(words).groupBy("word").agg(F.count("*").alias("n_near"), best)
     enough = -F.col("best.less") >= COMMONER * F.col("n")
-    linked = written(words.join(near, "word", "left").select(
+    linked = written(words.join(near.hint("merge"), "word", "left").select(
         "word", F.when(enough, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0).cast("bigint")).alias("n_near"),
         F.when(enough, -F.col("best.less")).alias("form_n")), "variants")
     most = words.agg(F.max("n")).first()[0] or 0
     roots = last_forms(linked.where("form IS NOT NULL"), most)
-    return linked.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return linked.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def spelling_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
