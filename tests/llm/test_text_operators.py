@@ -86,6 +86,28 @@ def test_relational_bpe_equals_the_library(tokenizers):
     assert coder.decode(ids) == [t.encode() for t in texts]
 
 
+def test_new_words_are_split_together_and_merged_in_one_query(tokenizers, monkeypatch):
+    coder = byte_bpe.RelationalBpe(byte_bpe.read_ranks(f"{tokenizers}/byte_bpe_multi_50k.tiktoken"))
+    texts, split, asked = [_prose(seed, 300) for seed in range(3)], [], []
+    pattern, database = coder.pattern, coder.database
+
+    class Counted:
+        def findall(self, text):
+            split.append(text)
+            return pattern.findall(text)
+
+        def __getattr__(self, name):
+            if name in ("sql", "execute"):
+                asked.append(name)
+            return getattr(database, name)
+
+    coder.pattern = coder.database = Counted()
+    monkeypatch.setattr(byte_bpe, "DECODED", 7)  # texts are then decoded in several parts
+    ids = coder.encode(texts)
+    assert len(split) <= len(texts) + 1 and len(asked) == 1
+    assert coder.decode(ids) == [text.encode() for text in texts] and len(asked) == 2
+
+
 def test_encoding_keeps_other_columns(spark, tokenizers):
     df = _documents(spark, ODD).withColumn("ids", F.lit("clash"))
     got = _rows(byte_bpe.encode_documents(df, f"{tokenizers}/byte_bpe_multi_50k.tiktoken"))

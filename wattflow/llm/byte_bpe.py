@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding as relational queries.
 
 Each Spark task holds an in-process DuckDB table of the vocabulary's merges.  A
-recursive query starts with one row per byte of each new word and contracts, in
-every step, the leftmost pair of lowest rank of each word, until no pair can
-merge.  Words are remembered, so each is merged once per task.  Decoding joins
-token ids with their bytes and concatenates them in order.
+recursive query starts with the bytes of each new word and contracts, in every
+step, the leftmost pair of lowest rank of each word, until no pair can merge.
+Only the two pairs beside a contracted one are new, so only these are looked up.
+Words are remembered, so each is merged once per task.  Decoding selects the
+bytes of token ids from the vocabulary and concatenates them in order.
 
 Null texts count as empty and give no tokens.  Bytes of a token may end inside a
 character, so decoding returns bytes.  Texts of any length are cut into words
@@ -21,6 +22,7 @@ from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -37,31 +39,31 @@ REMEMBERED = 500_000
 #: Bytes of text that are encoded and decoded at a time; a longer text makes a slice of its own.
 SLICE = 1 << 20
 
-MERGE_WORDS_SQL = """
-WITH RECURSIVE steps(step, word, tokens) AS (
-    SELECT 0, word, list(token ORDER BY pos) FROM word_bytes GROUP BY word
+#: Tokens of one text that are decoded at a time.
+DECODED = 1 << 18
+#: Stands for the rank of two tokens that never merge.
+NEVER = 2**31 - 1
+
+#: ranks holds, for each token, the rank of the pair that it starts.
+MERGE_WORDS_SQL = f"""
+WITH RECURSIVE steps(word, tokens, ranks, best) AS (
+    SELECT word, tokens, ranks, list_min(ranks) FROM words
     UNION ALL
-    (WITH pairs AS (
-        SELECT word, unnest(tokens[:-2]) AS token, unnest(tokens[2:]) AS following,
-               generate_subscripts(tokens[:-2], 1) AS pos
-        FROM steps),
-     best AS (
-        SELECT word, min(merged::BIGINT * 4294967296 + pos) AS pick
-        FROM pairs JOIN merges ON token = left_token AND following = right_token
-        GROUP BY word)
-    SELECT step + 1, word,
-           tokens[:pick % 4294967296 - 1] || [(pick // 4294967296)::INTEGER] || tokens[pick % 4294967296 + 2:]
-    FROM steps JOIN best USING (word))
+    SELECT word, tokens, ranks, list_min(ranks)
+    FROM (
+        SELECT word, CASE WHEN pos > 1 THEN tokens[:pos - 1] ELSE [] END || [best] || tokens[pos + 2:] AS tokens,
+               CASE WHEN pos > 2 THEN ranks[:pos - 2] ELSE [] END
+               || CASE WHEN pos > 1 THEN [coalesce(a.merged, {NEVER}), coalesce(b.merged, {NEVER})] ELSE [coalesce(b.merged, {NEVER})] END
+               || ranks[pos + 2:] AS ranks
+        FROM (SELECT *, list_position(ranks, best) AS pos FROM steps WHERE best < {NEVER})
+        LEFT JOIN merges a ON a.pair = tokens[pos - 1]::BIGINT * 4294967296 + best
+        LEFT JOIN merges b ON b.pair = best::BIGINT * 4294967296 + tokens[pos + 2])
 )
-SELECT word, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS pos
-FROM (SELECT word, arg_max(tokens, step) AS tokens FROM steps GROUP BY word)
-ORDER BY word, pos
+SELECT word, tokens FROM steps WHERE best = {NEVER}
 """
 
 DECODE_SQL = """
-SELECT text, string_agg(characters, '' ORDER BY pos) AS characters
-FROM tokens JOIN vocabulary ON tokens.token = vocabulary.token
-GROUP BY text
+SELECT part, array_to_string(list_select(characters, places), '') FROM parts, vocabulary
 """
 
 
@@ -71,6 +73,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
+
+
 class RelationalBpe:
     """Encodes and decodes with an in-process DuckDB database."""
 
@@ -79,21 +85,26 @@ class RelationalBpe:
 
         self.ranks, self.pattern = ranks, regex.compile(pattern)
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes | None] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.spaced: set[str] = set()
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        merges = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
+        self.pairs = np.array([ranks.get(bytes([a, b]), NEVER) for a in range(256) for b in range(256)], np.int32).reshape(256, 256)
+        merges = [(ranks[token[:i]] << 32 | ranks[token[i:]], rank) for token, rank in ranks.items()
                   for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-        left, right, merged = np.array(merges, np.int32).reshape(-1, 3).T
+        pair, merged = np.array(merges, np.int64).reshape(-1, 2).T
         self.database = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
-        self._fill("merges", left_token=left, right_token=right, merged=merged)
+        self._fill("merges", pair=pair, merged=merged.astype(np.int32))
         # One character for each byte, so that parts of characters stay valid text.
-        self._fill("vocabulary", token=np.array(list(ranks.values()), np.int32),
-                   characters=[token.decode("latin-1") for token in ranks])
+        characters = [""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            characters[rank] = token.decode("latin-1")
+        self._fill("vocabulary", characters=[characters])
 
     def close(self) -> None:
         self.database.close()
         self.words.clear()
         self.pieces.clear()
+        self.spaced.clear()
 
     def _fill(self, name: str, **columns) -> None:
         self.database.register("given", pa.table(columns))
@@ -111,19 +122,27 @@ class RelationalBpe:
                 merged[word] = rank.to_bytes(4, "little")
         if not rest:
             return
-        lengths = np.array([len(raw) for _, raw in rest])
-        starts = np.cumsum(lengths) - lengths
-        self._fill("word_bytes", word=np.repeat(np.arange(len(rest), dtype=np.int32), lengths),
-                   pos=np.arange(lengths.sum()) - np.repeat(starts, lengths),
-                   token=self.single[np.frombuffer(b"".join(raw for _, raw in rest), np.uint8)])
-        out = self.database.execute(MERGE_WORDS_SQL).fetchnumpy()
-        ids = np.ascontiguousarray(out["token"], "<u4").tobytes()
-        ends = (np.cumsum(np.bincount(out["word"], minlength=len(rest))) * 4).tolist()
+        ends = np.cumsum([len(raw) for _, raw in rest])
+        data = np.frombuffer(b"".join(raw for _, raw in rest), np.uint8)
+        ranks = np.append(self.pairs[data[:-1], data[1:]], np.int32(NEVER))
+        ranks[ends - 1] = NEVER
+        out = self._ask(MERGE_WORDS_SQL, "words", word=np.arange(len(rest), dtype=np.int32),
+                        tokens=_lists(self.single[data], ends), ranks=_lists(ranks, ends))
+        tokens = out["tokens"].combine_chunks()
+        ids = tokens.flatten().to_numpy().astype("<u4").tobytes()
+        ends = (np.cumsum(pc.list_value_length(tokens).to_numpy()) * 4).tolist()
         begin = 0
-        for (word, _), end in zip(rest, ends):
-            merged[word] = ids[begin:end]
+        for i, end in zip(out["word"].to_pylist(), ends):
+            merged[rest[i][0]] = ids[begin:end]
             begin = end
 
+    def _ask(self, query: str, name: str, **columns) -> pa.Table:
+        """The result of a query that reads these columns as the table of that name."""
+        self.database.register(name, pa.table(columns))
+        out = self.database.sql(query).to_arrow_table()
+        self.database.unregister(name)
+        return out
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers.
 
@@ -131,42 +150,52 @@ class RelationalBpe:
         what follows it up to the next such space is split only once.  Texts
         with other runs of white space are split whole.
         """
-        for remembered in (self.words, self.pieces):
+        for remembered in (self.words, self.pieces, self.spaced):
             if len(remembered) > REMEMBERED:
                 remembered.clear()
         cut = [text.split(" ") for text in texts]
-        new = set().union(*(pieces[1:] for pieces in cut)) - self.pieces.keys()
-        split = {piece: None if EDGE_SPACE.search(piece) else self.pattern.findall(" " + piece) for piece in new}
-        self._merge(set().union(*(words for words in split.values() if words)))
-        self.pieces.update((piece, words and self._ids(words)) for piece, words in split.items())
-
-        heads, tails = [], []
-        for text, (first, *rest) in zip(texts, cut):
-            try:
-                tail = b"".join(map(self.pieces.__getitem__, rest))
-                whole = bool(rest) and EDGE_SPACE.search(first) is not None
-            except TypeError:  # a piece without ids of its own
-                whole = True
-            heads.append(self.pattern.findall(text if whole else first))
-            tails.append(b"" if whole else tail)
-        self._merge(set().union(*heads))
-        return [self._ids(head) + tail for head, tail in zip(heads, tails)]
+        split = self._split(set().union(*(pieces[1:] for pieces in cut)) - self.pieces.keys() - self.spaced)
+        heads = []
+        for text, pieces in zip(texts, cut):
+            first, *rest = pieces
+            if rest and (EDGE_SPACE.search(first) or not self.spaced.isdisjoint(rest)):
+                first = text
+                del pieces[1:]
+            heads.append(self.pattern.findall(first))
+        self._merge(set().union(*heads, *split.values()))
+        self.pieces.update((piece, self._ids(words)) for piece, words in split.items())
+        return [self._ids(head) + b"".join(map(self.pieces.__getitem__, pieces[1:])) for head, pieces in zip(heads, cut)]
+
+    def _split(self, pieces: set[str]) -> dict[str, list[str]]:
+        """The words of each piece that follows a single space; pieces that touch more white space are noted as spaced."""
+        plain = [piece for piece in pieces if piece.split() == [piece]]
+        # Without white space of their own, pieces are split together: each begins with the word that holds its space.
+        words = self.pattern.findall("".join([f" {piece}" for piece in plain]))
+        begins = [i for i, word in enumerate(words) if word[0] == " "]
+        split = {piece: words[begin:end] for piece, begin, end in zip(plain, begins, [*begins[1:], len(words)])}
+        for piece in pieces - split.keys():
+            if EDGE_SPACE.search(piece):
+                self.spaced.add(piece)
+            else:
+                split[piece] = self.pattern.findall(" " + piece)
+        return split
 
     def _ids(self, words: list[str]) -> bytes:
         return b"".join(map(self.words.__getitem__, words))
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each sequence of token ids stands for."""
-        lengths = np.array([len(ids) // 4 for ids in encoded], np.int64)
-        self.database.register("tokens", pa.table({
-            "text": np.repeat(np.arange(len(encoded), dtype=np.int32), lengths),
-            "pos": np.arange(lengths.sum(), dtype=np.int64),
-            "token": np.frombuffer(b"".join(encoded), "<i4")}))
-        decoded = [b""] * len(encoded)
-        for text, characters in self.database.execute(DECODE_SQL).fetchall():
-            decoded[text] = characters.encode("latin-1")
-        self.database.unregister("tokens")
-        return decoded
+        ends = np.cumsum([len(ids) // 4 for ids in encoded], dtype=np.int64)
+        tokens = np.frombuffer(b"".join(encoded), "<i4")
+        if not len(tokens):
+            return [b""] * len(encoded)
+        cuts = np.union1d(ends[ends > 0], np.arange(DECODED, len(tokens), DECODED))
+        out = self._ask(DECODE_SQL, "parts", part=np.arange(len(cuts)), places=_lists(tokens + 1, cuts))
+        parts = [b""] * len(cuts)
+        for part, characters in zip(*(column.to_pylist() for column in out.columns)):
+            parts[part] = characters.encode("latin-1")
+        last = np.searchsorted(cuts, ends, "right").tolist()
+        return [b"".join(parts[begin:end]) for begin, end in zip([0, *last], last)]
 
 
 def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
