@@ -320,6 +320,15 @@ def test_language_model_counts_and_predicts(spark):
     assert all(r.score < 0 for r in words.values())
 
 
+def test_language_model_searches_equal_ngrams_once(spark, monkeypatch):
+    model = language_model.train(_documents(spark, ["the cat sat on the mat", "the dog ran"]))
+    find, asked = elias_fano.Sequence.find, []
+    monkeypatch.setattr(elias_fano.Sequence, "find", lambda self, keys: asked.append(len(keys)) or find(self, keys))
+    tokens, counts = language_model._tokens(pa.array(["the cat sat", "the dog"] * 500))
+    p = model.log_probabilities(tokens, np.append(0, np.cumsum(counts)))[2].reshape(500, -1)
+    assert (p == p[0]).all() and sum(asked) < 50
+
+
 def test_language_model_knows_runs_of_three_seen_once(spark):
     model = language_model.train(_documents(spark, ["red fox runs", "blue fox sleeps", "blue cat runs", "red cat sleeps"]))
     got = _rows(language_model.score(_documents(spark, ["red fox runs", "red fox sleeps", "red fox cat"]), model))

@@ -11,6 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 
+#: 1 in every byte, and each byte's highest bit.
+ONES, HIGHEST = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+PAIRS, FOURS, EIGHTS = np.uint64(0x5555555555555555), np.uint64(0x3333333333333333), np.uint64(0x0F0F0F0F0F0F0F0F)
+#: Position of the one with a given number (second index) in a byte (first index).
+ONE_IN_BYTE = np.array([([i for i in range(8) if byte >> i & 1] + [0] * 8)[:8] for byte in range(256)], np.int64).ravel()
+
 
 def build(keys: np.ndarray) -> dict[str, np.ndarray]:
     """Arrays that hold keys: distinct, ascending, not negative, at least one."""
@@ -45,13 +51,17 @@ class Sequence:
     def _place(self, number: np.ndarray, before: np.ndarray, flip: np.uint64) -> np.ndarray:
         """Positions of the ones with these numbers, from 0, once the bits in flip are turned over."""
         word = np.searchsorted(before, number, "right") - 1
-        left = number - before[word]
-        bits, at = self.unary[word] ^ flip, np.zeros(len(word), np.int64)
-        for width in (32, 16, 8, 4, 2, 1):
-            part = np.bitwise_count((bits >> at.astype(np.uint64)) & np.uint64((1 << width) - 1)).astype(np.int64)
-            on = left >= part
-            left, at = np.where(on, left - part, left), at + on * width
-        return word * 64 + at
+        left = (number - before[word]).astype(np.uint64)
+        bits = self.unary[word] ^ flip
+        # In each byte, the ones up to its end: added in pairs, fours and eights, then along the word.
+        ones = bits - ((bits >> np.uint64(1)) & PAIRS)
+        ones = (ones & FOURS) + ((ones >> np.uint64(2)) & FOURS)
+        ones = ((ones + (ones >> np.uint64(4))) & EIGHTS) * ONES
+        # Bytes that end before the wanted one keep their highest bit.
+        at = np.bitwise_count(((left * ONES | HIGHEST) - ones) & HIGHEST).astype(np.uint64) << np.uint64(3)
+        left -= ((ones << np.uint64(8)) >> at) & np.uint64(255)
+        inside = ONE_IN_BYTE[(((bits >> at) & np.uint64(255)) << np.uint64(3)) | left]
+        return word * 64 + at.astype(np.int64) + inside
 
     def _zero(self, number: np.ndarray) -> np.ndarray:
         return self._place(number, self.zeros, np.uint64(2**64 - 1))
@@ -81,15 +91,13 @@ class Sequence:
         begin = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) - high + 1, 0)
         full = begin < end
         asked, wanted, begin, end = asked[full], wanted[full], begin[full], end[full] - 1
-        while len(asked):
-            done = begin == end
-            if done.any():
-                hit = self._low(begin[done]) == wanted[done]
-                out[asked[done][hit]] = begin[done][hit]
-                more = ~done
-                asked, wanted, begin, end = asked[more], wanted[more], begin[more], end[more]
-                continue
-            middle = (begin + end) >> 1
-            after = self._low(middle) < wanted
-            begin, end = np.where(after, middle + 1, begin), np.where(after, end, middle)
+        wide = np.flatnonzero(begin < end)
+        while len(wide):
+            first, last = begin[wide], end[wide]
+            middle = (first + last) >> 1
+            after = self._low(middle) < wanted[wide]
+            begin[wide], end[wide] = first, last = np.where(after, middle + 1, first), np.where(after, last, middle)
+            wide = wide[first < last]
+        hit = self._low(begin) == wanted
+        out[asked[hit]] = begin[hit]
         return out

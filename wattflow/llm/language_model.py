@@ -49,7 +49,7 @@ FREQUENT = 1_000_000
 LOG_STEPS = 3000
 END = np.int64(1)
 #: Tokens that a task counts or looks up at once.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 #: N-grams searched at once, so that what a search computes stays in the processor's cache.
 SEARCHED = 16_384
 SEQUENCES = ("contexts", "pointers", "successors")
@@ -203,6 +203,8 @@ class Grams(Level):
     def _split(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Part, number of the context in the part, and rank; frequent contexts have the first numbers in every part."""
         rank = self._rank(context)
+        if not len(self.spread):
+            return context % self.parts, context // self.parts, rank
         part = np.where(rank >= 0, context + word, context) % self.parts
         return part, np.where(rank >= 0, rank, len(self.spread) + context // self.parts), rank
 
@@ -233,26 +235,44 @@ class Grams(Level):
 
         A context or word of -1 is unknown. Unknown contexts leave everything.
         """
-        place, share, rest = np.full(len(context), -1, np.int64), np.zeros(len(context)), np.ones(len(context))
-        asked = np.argsort(context)  # neighbours in the level are then searched together
-        asked = asked[np.searchsorted(context[asked], 0):]
+        found = np.full(len(context), -1, np.int64), np.zeros(len(context)), np.ones(len(context))
+        asked = np.flatnonzero(context >= 0)
         part, local, rank = self._split(context[asked], word[asked])
-        for number, here in by_part(part, SEARCHED):
+        for number, here in by_part(part):
             if number not in self.files:
                 continue
-            file, before = self.open(number), self.files[number][1]
-            i = file["contexts"].find(local[here])
-            here, i = here[i >= 0], i[i >= 0]
-            rest[asked[here]] = _share(file["rest"][i])
-            known = word[asked[here]] >= 0
-            here, i = here[known], i[known]
-            begin, end = file["pointers"].at(i), file["pointers"].at(i + 1)
-            base = np.where(begin > 0, file["successors"].at(np.maximum(begin - 1, 0)), 0)
-            at = file["successors"].find(base + word[asked[here]] + 1)
-            hit = (at >= begin) & (at < end)
-            place[asked[here[hit]]] = before + at[hit]
-            share[asked[here[hit]]] = _share(file["share"][at[hit]])
-        rest[asked] = np.where(rank >= 0, self.spread_rest[rank] if len(self.spread) else 1.0, rest[asked])
+            keys = local[here] * (self.vocabulary + 1) + word[asked[here]] + 1
+            order = np.argsort(keys)  # equal n-grams are searched once, neighbours in the level together
+            keys, here = keys[order], asked[here[order]]
+            for cut in range(0, len(keys), SEARCHED):
+                some = keys[cut: cut + SEARCHED]
+                new = np.diff(some, prepend=-1) != 0
+                back = np.cumsum(new) - 1
+                for out, values in zip(found, self._search(number, *np.divmod(some[new], self.vocabulary + 1))):
+                    out[here[cut: cut + SEARCHED]] = values[back]
+        if len(self.spread):
+            found[2][asked] = np.where(rank >= 0, self.spread_rest[rank], found[2][asked])
+        return found
+
+    def _search(self, part: int, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What find returns, for ascending n-grams of one part: contexts by their numbers there, words from 1, 0 if unknown."""
+        place, share, rest = np.full(len(context), -1, np.int64), np.zeros(len(context)), np.ones(len(context))
+        file, before = self.open(part), self.files[part][1]
+        new = np.diff(context, prepend=-1) != 0
+        i = file["contexts"].find(context[new])
+        held = i >= 0
+        # For each n-gram the number of its context among those that the part holds, or -1.
+        of = np.where(held, np.cumsum(held) - 1, -1)[np.cumsum(new) - 1]
+        i, gram = i[held], np.flatnonzero(of >= 0)
+        rest[gram] = _share(file["rest"][i])[of[gram]]
+        begin, end = file["pointers"].at(i), file["pointers"].at(i + 1)
+        base = np.where(begin > 0, file["successors"].at(np.maximum(begin - 1, 0)), 0)
+        gram = gram[word[gram] > 0]
+        of = of[gram]
+        at = file["successors"].find(base[of] + word[gram])
+        hit = (at >= begin[of]) & (at < end[of])
+        place[gram[hit]] = before + at[hit]
+        share[gram[hit]] = _share(file["share"][at[hit]])
         return place, share, rest
 
 
