@@ -1,7 +1,12 @@
 """Physical-plan properties of the hot paths."""
 
+import datetime
+import re
+
+from wattflow import schemas as S
 from wattflow.operators import series, topic_stats, zone_stats
 from wattflow.plans.archive import archive_rows
+from wattflow.plans.keyed import keyed_rows
 from wattflow.sources.topic import read_topic
 
 
@@ -51,3 +56,13 @@ def test_sessions_and_ramps_shuffle_readings_as_they_are(spark, sf001):
     # Only the small table of edges reads the readings again, and only the result is unpivoted.
     assert ramps.count("FileScan parquet") == 2 and ramps.count("Generate inline") == 1
     assert ramps.index("Generate inline") < ramps.index("HashAggregate")
+
+
+def test_flattening_compiles(spark, capsys):
+    """The JVM compiles no method above 8,000 bytes; one that handles every message must stay below."""
+    moment = datetime.datetime(2025, 4, 1, tzinfo=datetime.timezone.utc)
+    topic = spark.createDataFrame([(None, b"{}", "readings", 0, 0, moment, 0)], S.TOPIC_SCHEMA)
+    for rows in (keyed_rows(topic)[0], archive_rows(topic)):
+        rows.explain("codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000

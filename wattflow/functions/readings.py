@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattflow import schemas as S
 from wattflow.functions.checks import fetch_time, int_text
-from wattflow.functions.messages import decoded_once, legacy_zoneid, message_text, number_as_sent, with_decoded
+from wattflow.functions.messages import legacy_zoneid, message_text, number_as_sent, with_decoded
 
 
 def flat_columns(m: Column, fetch_as: str = "text", zoneid: Column | None = None,
@@ -55,8 +55,16 @@ def flatten_messages(
     extra = [legacy_zoneid("value").alias("_zid")] if legacy else []
     x = topic.select(*keep, message_text("value").alias("_t"), *extra)
     x = with_decoded(x, list(keep) + (["_zid"] if legacy else []), "_t", S.message_schema(S.FLAT_MESSAGE_FIELDS))
-    zid = F.col("_zid") if legacy else None
-    flat = decoded_once(x, keep, flat_columns(F.col("_m"), fetch_as, zid, F.col("_t")))
+
+    def sent(m: Column) -> Column:
+        written = {f: number_as_sent(f, m.getField(f), F.col("_t")) for f in ("id", "zone", "GetDataDateTime")}
+        return F.struct(*[written.get(f, m.getField(f)).alias(f) for f in S.FLAT_MESSAGE_FIELDS])
+
+    # The generator keeps later filters above the decode, as in decoded_once.  The long expressions
+    # for text fields stand in a lambda and the map lookups behind the generator: in one generated
+    # method they would exceed the size up to which the JVM compiles, and run several times slower.
+    x = x.select(*keep, *(["_zid"] if legacy else []), F.inline(F.transform(F.array("_m"), sent)))
+    flat = x.select(*keep, *flat_columns(F.struct(*S.FLAT_MESSAGE_FIELDS), fetch_as, F.col("_zid") if legacy else None))
     return fill_counts(flat) if fill else flat
 
 
